@@ -1,0 +1,16 @@
+"""Reports show the employee ID as a number; the rows where it is none are listed beside them."""
+
+from pyspark.sql import DataFrame
+
+from cuadre.functions.text import id_number
+from cuadre.operators.shaping import project
+from cuadre.sources.reports import Report
+
+RAW_ID = "id_as_entered"
+ANNEX = "invalid_ids"
+
+
+def publish_with_invalid_ids(report: Report, rows: DataFrame, output: str | None) -> DataFrame:
+    """Publish a report and, as an annex, its rows whose `id_as_entered` is not a number."""
+    invalid = project(rows.filter(id_number(RAW_ID).isNull()), {RAW_ID: "CEDULA DIGITADA", **report.headings})
+    return report.publish(rows, output, annexes={ANNEX: invalid})
