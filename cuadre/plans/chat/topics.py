@@ -1,0 +1,174 @@
+"""What the chat can answer. To teach it a new question, add a topic here."""
+
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Topic:
+    """A family of questions and the figures that answer all of them.
+
+    `question` is a Java pattern for the whole question in upper case, without accents or question
+    marks. It may capture a `subject`, a row `count` and an `amount` that figures must exceed.
+    Instead of a captured subject, `period` can derive one from the time of asking, `recibida`.
+
+    `figures` is a SELECT over {table} placeholders that gives, for every subject (`asunto`),
+    its rows of `concepto` and `cifra`. `lead` opens the answer, with %s for the subject.
+    """
+
+    name: str
+    question: str
+    figures: str
+    lead: str
+    in_pesos: bool = True
+    period: str | None = None
+    largest_first: bool = True
+
+
+_SUBJECT = "(?<subject>[A-ZÑ0-9]+(?: [A-ZÑ0-9]+){0,5})"
+_AREA_NAME = "(?:(?:EL )?AREA )?(?<subject>[A-ZÑ0-9]+)"
+_AMOUNT = r"\$? ?(?<amount>(?:[0-9]{1,16}|[0-9]{1,3}(?:\.[0-9]{3}){1,4})(?:,[0-9]{1,2})?(?: MIL| MILLON| MILLONES)?)"
+_SHOW = "(?:DAME|MUESTRA|MUESTRAME|LISTA|CUALES SON)"
+_ADVANCES = "(?:ANTICIPOS|CONSIGNACIONES)"
+_REPORTS = "(?:INFORMES|LEGALIZACIONES)"
+_ABOVE = "(?:PASAN DE|SUPERAN|DE MAS DE|CON VALOR SUPERIOR A)"
+
+_ADVANCE_AREA = "upper(split_part(codigoconsignacion, '-', 1))"
+_CITY = "translate(upper(trim(ciudad)), 'ÁÉÍÓÚÜ', 'AEIOUU')"
+_CATEGORY = "nullif(upper(trim(categoria)), '')"
+_SPENT = "coalesce(valorconfactura, 0) + coalesce(valorsinfactura, 0)"
+_LINES = "{linealegalizacion} l JOIN {legalizacion} r ON l.legalizacion = r.codigo"
+_ADVANCED_PER_PERSON = (
+    f"SELECT {_ADVANCE_AREA} AS asunto, trim(empleado) AS cedula, sum(valor) AS recibido "
+    "FROM {consignacion} WHERE trim(empleado) <> '' GROUP BY 1, 2"
+)
+
+# Openings of requests that would change data; these are turned down before any topic is tried.
+CHANGE_REQUEST = r"(?:\A|\bY )(?:BORRA|ELIMINA|LIMPIA|APRUEBA|CAMBIA|ACTUALIZA|CREA|REHAZ|RESERVA|CORRE|DALE)\b"
+
+TOPICS = (
+    Topic(
+        "advanced_to_area",
+        "CUANTO SE (?:ANTICIPO|CONSIGNO) AL AREA (?<subject>[A-ZÑ0-9]+ EN [0-9]{4})",
+        f"SELECT {_ADVANCE_AREA} || ' EN ' || year(fechaaplicacion) AS asunto, 'total' AS concepto, "
+        "sum(valor) AS cifra FROM {consignacion} GROUP BY 1",
+        "Anticipos al área %s",
+    ),
+    Topic(
+        "costliest_reports",
+        f"{_SHOW} L[OA]S (?<count>[0-9]{{1,9}}) {_REPORTS} MAS CAR[OA]S (?:EN|DE) {_SUBJECT}",
+        f"SELECT {_CITY} AS asunto, codigolegalizacion AS concepto, valortotal AS cifra FROM {{legalizacion}}",
+        "Informes más caros en %s",
+    ),
+    Topic(
+        "spending_of_person",
+        "EN QUE GASTA (?:LA PERSONA|EL EMPLEADO|LA EMPLEADA) (?<subject>[A-Z0-9]+)",
+        f"SELECT upper(trim(empleado)) AS asunto, {_CATEGORY} AS concepto, sum({_SPENT}) AS cifra "
+        f"FROM {_LINES} GROUP BY 1, 2",
+        "Gastos de la persona %s por categoría",
+    ),
+    Topic(
+        "advances_above",
+        f"(?:QUE|{_SHOW} L[OA]S) {_ADVANCES} {_ABOVE} {_AMOUNT}",
+        "SELECT '' AS asunto, codigoconsignacion AS concepto, valor AS cifra FROM {consignacion}",
+        "Anticipos por encima de ese valor",
+    ),
+    Topic(
+        "reports_above",
+        f"(?:QUE|{_SHOW} L[OA]S) {_REPORTS} {_ABOVE} {_AMOUNT}",
+        f"SELECT '' AS asunto, codigolegalizacion AS concepto, sum({_SPENT}) AS cifra "
+        f"FROM {_LINES} GROUP BY codigo, codigolegalizacion",
+        "Legalizaciones por encima de ese valor",
+    ),
+    Topic(
+        "pending_reports",
+        f"CUANT[OA]S {_REPORTS} DE {_SUBJECT} (?:SIGUEN SIN APROBAR|ESTAN PENDIENTES)",
+        f"SELECT {_CITY} AS asunto, 'pendientes' AS concepto, count_if(upper(trim(estado)) = 'PENDIENTE') AS cifra "
+        "FROM {legalizacion} GROUP BY 1",
+        "Informes de %s",
+        in_pesos=False,
+    ),
+    Topic(
+        "never_reported",
+        f"QUIEN(?:ES)? DEL? {_AREA_NAME} RECIBI(?:O|ERON) DINERO Y NUNCA RINDI(?:O|ERON) CUENTAS",
+        f"SELECT asunto, cedula AS concepto, recibido AS cifra FROM ({_ADVANCED_PER_PERSON}) a "
+        "ANTI JOIN (SELECT DISTINCT trim(empleado) AS cedula FROM {legalizacion}) r USING (cedula)",
+        "Personas de %s con anticipos y sin legalizaciones",
+    ),
+    Topic(
+        "average_advance",
+        f"(?:CUAL ES EL )?PROMEDIO DE {_ADVANCES} POR (?:PERSONA|EMPLEADO) EN {_AREA_NAME}",
+        "SELECT asunto, 'promedio' AS concepto, round(avg(recibido), 2) AS cifra "
+        f"FROM ({_ADVANCED_PER_PERSON}) a GROUP BY 1",
+        "Anticipos por persona en %s",
+    ),
+    Topic(
+        "latest_report",
+        f"CUANDO CAMBIO ALGO EN {_AREA_NAME}",
+        "SELECT upper(split_part(codigolegalizacion, '-', 1)) AS asunto, CAST(max(fecha) AS STRING) AS concepto, "
+        "CAST(NULL AS INT) AS cifra FROM {legalizacion} GROUP BY 1",
+        "Última legalización registrada en %s",
+    ),
+    Topic(
+        "reports_this_month",
+        f"CUANT[OA]S {_REPORTS} HAY ESTE MES",
+        "SELECT date_format(fechaaplicacion, 'yyyy-MM') AS asunto, 'total' AS concepto, count(*) AS cifra "
+        "FROM {legalizacion} GROUP BY 1",
+        "Legalizaciones de %s",
+        in_pesos=False,
+        period="date_format(recibida, 'yyyy-MM')",
+    ),
+    Topic(
+        "advances_last_month",
+        f"{_SHOW} L[OA]S {_ADVANCES} DEL (?:ULTIMO MES|MES PASADO)",
+        "SELECT date_format(fechaaplicacion, 'yyyy-MM') AS asunto, codigoconsignacion AS concepto, valor AS cifra "
+        "FROM {consignacion}",
+        "Anticipos de %s",
+        period="date_format(add_months(recibida, -1), 'yyyy-MM')",
+    ),
+    Topic(
+        "report_trend",
+        f"(?:CUAL ES LA )?TENDENCIA DE {_REPORTS} EN LOS ULTIMOS (?:3|TRES) MESES",
+        "SELECT date_format(add_months(mes, atraso), 'yyyy-MM') AS asunto, date_format(mes, 'yyyy-MM') AS concepto, "
+        "cifra FROM (SELECT trunc(fechaaplicacion, 'month') AS mes, count(*) AS cifra FROM {legalizacion} GROUP BY 1) "
+        "LATERAL VIEW explode(array(0, 1, 2)) AS atraso",
+        "Legalizaciones por mes hasta %s",
+        in_pesos=False,
+        period="date_format(recibida, 'yyyy-MM')",
+        largest_first=False,
+    ),
+    Topic(
+        "spending_per_employee",
+        "(?:CUAL ES EL TOTAL DE |GENERA UN REPORTE DE )?GASTOS POR EMPLEADO(?: ORDENADO POR MONTO DESCENDENTE)?",
+        f"SELECT '' AS asunto, trim(empleado) AS concepto, sum({_SPENT}) AS cifra FROM {_LINES} GROUP BY 2",
+        "Gastos por empleado",
+    ),
+    Topic(
+        "highest_per_category",
+        f"(?:ANALIZA|{_SHOW}) LOS GASTOS MAS ALTOS POR CATEGORIA",
+        f"SELECT '' AS asunto, {_CATEGORY} AS concepto, max({_SPENT}) AS cifra FROM {_LINES} GROUP BY 2",
+        "Gasto más alto de cada categoría",
+    ),
+    Topic(
+        "most_advances_this_year",
+        f"(?:QUE EMPLEADO|QUIEN) TIENE MAS {_ADVANCES} ESTE A[NÑ]O",
+        "SELECT date_format(fechaaplicacion, 'yyyy') AS asunto, trim(empleado) AS concepto, count(*) AS cifra "
+        "FROM {consignacion} WHERE trim(empleado) <> '' GROUP BY 1, 2",
+        "Anticipos por empleado en %s",
+        in_pesos=False,
+        period="date_format(recibida, 'yyyy')",
+    ),
+    Topic(
+        "advance_count",
+        f"CUANT[OA]S {_ADVANCES} HAY(?: EN TOTAL)?",
+        "SELECT '' AS asunto, 'total' AS concepto, count(*) AS cifra FROM {consignacion}",
+        "Anticipos",
+        in_pesos=False,
+    ),
+    Topic(
+        "advances_per_area",
+        f"CUANT[OA]S {_ADVANCES} HAY POR AREA|(?:QUE|CUALES) AREAS HAN (?:PEDIDO|SOLICITADO) (?:{_ADVANCES}|VIATICOS)",
+        f"SELECT '' AS asunto, {_ADVANCE_AREA} AS concepto, count(*) AS cifra FROM {{consignacion}} GROUP BY 2",
+        "Anticipos por área",
+        in_pesos=False,
+    ),
+)
