@@ -3,29 +3,50 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.plans.workorders.sheets import PRIMARY_SHEET, SERVICE_SHEET
 from cuadre.sources.csv_grids import read_csv_grids
 from cuadre.sources.publication import Publication
 from cuadre.sources.schemas import CELLS
+from cuadre.sources.workbooks import read_workbook_grids
 from cuadre.sources.workspace import job_folder
 
 
 def _from_path(name: str, value: str) -> Column:
     """The value of the last `name=value` part of the file's path. A file without one stops the job."""
     found = F.regexp_extract("file", rf".*/{name}=({value})(?:\.(?i:csv|xls[xm])\z|/)", 1)
-    complaint = F.concat(F.lit(f"no {name}=... in the path "), "file")
-    return F.when(found != "", F.url_decode(F.replace(found, F.lit("+"), F.lit("%2B")))).otherwise(F.raise_error(complaint))
+    decoded = F.url_decode(F.replace(found, F.lit("+"), F.lit("%2B")))
+    return F.when(found != "", decoded).otherwise(F.raise_error(F.concat(F.lit(f"no {name}= in the path "), "file")))
 
 
-def _workbook() -> Column:
-    return _from_path("libro", "-?[0-9]+").cast("bigint").alias("libro")
+def _land(grids: DataFrame, sheet: Column, folder: str) -> DataFrame:
+    workbook = _from_path("libro", "-?[0-9]+").cast("bigint")
+    with Publication(grids.sparkSession, folder).replace() as edition:
+        return edition.write("rows", grids.select(workbook.alias("libro"), sheet.alias("hoja"), "row_idx", *CELLS))
 
 
-def sheet_file_landing(spark: SparkSession, source: str, output: str | None = None, *, separator: str = ",") -> DataFrame:
+def sheet_file_landing(
+    spark: SparkSession, source: str, output: str | None = None, *, separator: str = ","
+) -> DataFrame:
     """Land a folder of CSV exports, one file per sheet, as untyped rows that keep their file and position.
 
     A file's path says which sheet it is: `libro=7/hoja=BASE.csv` or `libro=7/hoja=BASE/ANY_NAME`.
     """
     grids = read_csv_grids(spark, source, separator)
-    rows = grids.select(_workbook(), _from_path("hoja", "[^/]+?").alias("hoja"), "row_idx", *CELLS)
-    with Publication(spark, job_folder(spark, output, "sheet_file_landing")).replace() as edition:
-        return edition.write("rows", rows)
+    return _land(grids, _from_path("hoja", "[^/]+?"), job_folder(spark, output, "sheet_file_landing"))
+
+
+def workbook_file_landing(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    primary_tab: str = PRIMARY_SHEET,
+    service_tab: str = SERVICE_SHEET,
+) -> DataFrame:
+    """Land the primary and after-sales tabs of a folder of Excel workbooks as untyped rows.
+
+    A file's path gives the workbook's number: `libro=7.xlsm` or `libro=7/ANY_NAME.xlsx`.
+    """
+    grids = read_workbook_grids(spark, source, [primary_tab, service_tab])
+    sheet = F.when(F.col("sheet") == primary_tab, PRIMARY_SHEET).otherwise(SERVICE_SHEET)
+    return _land(grids, sheet, job_folder(spark, output, "workbook_file_landing"))

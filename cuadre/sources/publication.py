@@ -12,6 +12,7 @@ are complete; readers take the latest published edition:
 Publishing creates one empty file and renames nothing, so it is atomic on object stores too.
 """
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from cuadre.session import run_together
 from cuadre.sources import files
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_PUBLISHED"
 _EDITION_NAME = re.compile(r"([0-9]{10})-[0-9a-f]{8}")
 
@@ -81,6 +84,13 @@ class Publication:
         """The edition that readers see, if any has been published."""
         return next(self.editions(), None)
 
+    def require_current(self) -> Edition:
+        """The edition that readers see; it is an error if there is none."""
+        current = self.current()
+        if current is None:
+            raise FileNotFoundError(f"nothing has been published in {self.path}")
+        return current
+
     def next_number(self) -> int:
         """The number that the next edition gets."""
         current = self.current()
@@ -88,10 +98,7 @@ class Publication:
 
     def read(self, table: str = "rows") -> DataFrame:
         """One table of the current edition."""
-        current = self.current()
-        if current is None:
-            raise FileNotFoundError(f"nothing has been published in {self.path}")
-        return current.read(table)
+        return self.require_current().read(table)
 
     @contextmanager
     def replace(self, number: int | None = None) -> Iterator[Edition]:
@@ -100,3 +107,4 @@ class Publication:
         edition = Edition(self.spark, f"{self.path}/{number:010d}-{uuid4().hex[:8]}", number)
         yield edition
         files.touch(self.spark, f"{edition.path}/{_MARKER}")
+        log.info("published %s", edition.path)

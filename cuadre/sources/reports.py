@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.money import total
@@ -60,12 +60,19 @@ class Report:
             return run_together(spark, write_body, *write_annexes)[0]
 
 
-def export_csv(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder of CSV files with a heading line, quoted as spreadsheets expect."""
-    rows.write.csv(
-        path,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+def export_csv(spark: SparkSession, source: str, output: str | None = None, *, table: str = "rows") -> DataFrame:
+    """Export a published table as CSV files for spreadsheet users; `source` is the job's output folder.
+
+    Taken in the order of their names, the files hold the rows in their published order.
+    """
+    rows = Publication(spark, source).read(table)
+    part = F.regexp_extract("_metadata.file_name", "[0-9]+", 0).cast("int")
+    with Publication(spark, job_folder(spark, output, "export_csv")).replace() as edition:
+        rows.orderBy(part, "_metadata.file_name", "_metadata.row_index").write.csv(
+            f"{edition.path}/{table}",
+            header=True,
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+    return rows

@@ -1,15 +1,18 @@
 """Read ERP tables by name, always with their declared schemas.
 
-A source is either a folder that holds `TABLE.parquet` (a file or a folder of files)
-or the JDBC URL of the ERP database.
+A source is either a folder that holds `TABLE.parquet` (a file or a folder of files) or the JDBC URL
+of the ERP database. To feed one job's result to the next, set `spark.cuadre.published.TABLE` to that
+job's output folder; the table is then read from the current edition there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.sources import database
+from cuadre.sources.publication import Publication
 from cuadre.sources.schemas import SCHEMAS, require_schema
 
 SOURCE_SETTING = "spark.cuadre.source"
+PUBLISHED_PREFIX = "spark.cuadre.published."
 
 
 def table_path(folder: str, table: str) -> str:
@@ -26,14 +29,19 @@ def source_location(spark: SparkSession, source: str | None) -> str:
 
 
 def read_table(spark: SparkSession, source: str | None, table: str, verify: bool = False) -> DataFrame:
-    """One table. With `verify`, stop at a missing or mistyped column before any row is read."""
-    location = source_location(spark, source)
-    if database.is_url(location):
+    """One table. With `verify`, stop at a missing or mistyped column of its files before any row is read."""
+    if published := spark.conf.get(PUBLISHED_PREFIX + table, None):
+        edition = Publication(spark, published).require_current()
+        path = f"{edition.path}/{table if table in edition.tables() else 'rows'}"
+        verify = True
+    elif database.is_url(location := source_location(spark, source)):
         return database.read_table(spark, location, table)
-    path = table_path(location, table)
+    else:
+        path = table_path(location, table)
     if verify:
         require_schema(table, spark.read.parquet(path).schema)
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    return rows.select(SCHEMAS[table].names) if published else rows
 
 
 def read_tables(spark: SparkSession, source: str | None, *tables: str) -> list[DataFrame]:

@@ -1,0 +1,118 @@
+"""Read Excel workbooks (.xlsx, .xlsm) as untyped grids.
+
+A workbook is a zip archive and cannot be split, so Spark deals out whole files. The format caps a
+sheet at 1,048,576 rows, and rows are streamed, so a task holds little more than the file's own bytes.
+"""
+
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Collection, Iterator
+from datetime import datetime, timedelta
+from decimal import Decimal
+from itertools import islice
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+from cuadre.sources.csv_grids import CELL_SCHEMA
+from cuadre.sources.schemas import CELLS
+
+ROWS_PER_BATCH = 10_000
+
+# The built-in number formats that show a date (ECMA-376, part 1, 18.8.30).
+DATE_FORMAT_IDS = ("14", "15", "16", "17", "22")
+
+
+class _Workbook:
+    """The parts of a workbook that give its cells their meaning: sheet names, shared texts and date styles."""
+
+    def __init__(self, content: bytes) -> None:
+        self.archive = zipfile.ZipFile(io.BytesIO(content))
+        book, styles = self._part("workbook.xml"), self._part("styles.xml")
+        targets = {link.get("Id"): link.get("Target") for link in self._part("_rels/workbook.xml.rels")}
+        self.sheets = {
+            sheet.get("name"): next(targets[value] for name, value in sheet.items() if name.endswith("}id"))
+            for sheet in book.iterfind("{*}sheets/*")
+        }
+        self.texts = [_rich_text(item) for item in self._part("sharedStrings.xml")]
+        date_formats = {*DATE_FORMAT_IDS} | {
+            custom.get("numFmtId")
+            for custom in styles.iterfind("{*}numFmts/*")
+            if re.search("[dy]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.get("formatCode")), re.IGNORECASE)
+        }
+        cell_styles = enumerate(styles.iterfind("{*}cellXfs/*"))
+        self.date_styles = {str(index) for index, style in cell_styles if style.get("numFmtId") in date_formats}
+        counts_from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
+        self.epoch = datetime(1904, 1, 1) if counts_from_1904 else datetime(1899, 12, 30)
+
+    def _part(self, name: str) -> ElementTree.Element:
+        present = f"xl/{name}" in self.archive.namelist()
+        return ElementTree.fromstring(self.archive.read(f"xl/{name}") if present else "<absent/>")
+
+    def rows(self, sheet: str) -> Iterator[list[str | None]]:
+        """A sheet's rows from the first one on, including the empty ones that the file leaves out."""
+        count = 0
+        with self.archive.open(posixpath.join("xl", self.sheets[sheet]).lstrip("/")) as stream:
+            for _, row in ElementTree.iterparse(stream):
+                if row.tag.endswith("}row"):
+                    number = int(row.get("r", count + 1))
+                    yield from [[None] * len(CELLS)] * (number - count - 1)
+                    yield self._cells(row)
+                    count = number
+                    row.clear()
+
+    def _cells(self, row: ElementTree.Element) -> list[str | None]:
+        cells, index = [None] * len(CELLS), -1
+        for cell in row.iterfind("{*}c"):
+            index = _column_index(cell.get("r")) if cell.get("r") else index + 1
+            if index < len(cells):
+                cells[index] = self._text(cell) or None
+        return cells
+
+    def _text(self, cell: ElementTree.Element) -> str | None:
+        """A cell as text. Numbers get a decimal comma, so that reading them as amounts cannot shift the point."""
+        kind, value = cell.get("t", "n"), cell.findtext("{*}v")
+        if kind == "inlineStr":
+            return "".join(map(_rich_text, cell.iterfind("{*}is")))
+        if not value or kind not in ("s", "n"):
+            return value
+        if kind == "s":
+            return self.texts[int(value)]
+        if cell.get("s", "0") in self.date_styles and 0 <= float(value) < (datetime.max - self.epoch).days:
+            return str(self.epoch + timedelta(seconds=round(float(value) * 86400))).removesuffix(" 00:00:00")
+        return format(Decimal(f"{float(value):.15g}"), "f").replace(".", ",")
+
+
+def _rich_text(item: ElementTree.Element) -> str:
+    return "".join(part.text or "" for path in ("{*}t", "{*}r/{*}t") for part in item.iterfind(path))
+
+
+def _column_index(address: str) -> int:
+    letters = address.rstrip("0123456789")
+    return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters))) - 1
+
+
+def read_workbook_grids(spark: SparkSession, folder: str, sheets: Collection[str]) -> DataFrame:
+    """The named sheets of every workbook under a folder: `file`, `sheet`, `row_idx` from 0 and the cells."""
+
+    def rows_of(files: Iterator[pd.DataFrame]) -> Iterator[list]:
+        for path, content in (file for batch in files for file in batch.itertuples(index=False)):
+            try:
+                workbook = _Workbook(content)
+                for sheet in workbook.sheets.keys() & set(sheets):
+                    yield from ([path, sheet, index, *cells] for index, cells in enumerate(workbook.rows(sheet)))
+            except (zipfile.BadZipFile, ElementTree.ParseError, LookupError) as error:
+                raise ValueError(f"{path} is not a readable workbook: {error}") from error
+
+    def in_batches(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = rows_of(files)
+        while batch := list(islice(rows, ROWS_PER_BATCH)):
+            yield pd.DataFrame(batch, columns=["file", "sheet", "row_idx", *CELLS])
+
+    # Excel keeps a lock file named ~$NAME beside every open workbook.
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="[!~]*.[xX][lL][sS][xXmM]")
+    schema = f"file string, sheet string, row_idx bigint, {CELL_SCHEMA}"
+    return files.select("path", "content").mapInPandas(in_batches, schema)
