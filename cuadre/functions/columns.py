@@ -1,4 +1,7 @@
-"""Let every function take a column or its name, as Spark's own functions do."""
+"""Ways to name columns and to write constants."""
+
+import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,10 +10,15 @@ ColumnOrName = Column | str
 
 
 def column(value: ColumnOrName) -> Column:
-    """The column itself, or the one of that name."""
+    """The column itself, or the one of that name, so that functions take both as Spark's own do."""
     return F.col(value) if isinstance(value, str) else value
 
 
-def quoted(name: str) -> Column:
-    """The column of exactly that name, also if it has dots or backticks in it, as headings do."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A reference to the column of exactly that name, also if it has dots or spaces in it, as headings do."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of texts, handed to the JVM in one piece rather than item by item."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")

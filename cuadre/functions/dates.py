@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cuadre.functions.columns import ColumnOrName, column
+from cuadre.functions.columns import ColumnOrName, column, text_array
 
 # Month names as the reports print them.
 SPANISH_MONTHS = (
@@ -35,7 +35,7 @@ def real_date(day: ColumnOrName, placeholders: tuple[date, ...] = PLACEHOLDER_DA
 
 def month_name(day: ColumnOrName, names: tuple[str, ...] = SPANISH_MONTHS) -> Column:
     """The name of the date's month."""
-    return F.get(F.lit(list(names)), F.month(day) - 1)
+    return F.get(text_array(names), F.month(day) - 1)
 
 
 def month_label(day: ColumnOrName) -> Column:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import quoted, text_array
 from cuadre.functions.text import snake_case
 from cuadre.operators.joins import lookup
 from cuadre.sources.schemas import CELLS
@@ -22,7 +23,7 @@ UNNAMED_COLUMN = "col"
 def sheet_grid(sheets: DataFrame, sheet: str, width: int = len(CELLS)) -> DataFrame:
     """The grid of one kind of sheet, cut to its first `width` cells."""
     rows = sheets.filter(F.col("hoja") == sheet)
-    return rows.select("libro", "row_idx", F.array(*CELLS[:width]).alias("cells"))
+    return rows.selectExpr("libro", "row_idx", f"array({', '.join(CELLS[:width])}) AS cells")
 
 
 def discover_headers(grid: DataFrame, keywords: Sequence[str], max_rows: int = 20, min_hits: int = 2) -> DataFrame:
@@ -44,30 +45,36 @@ def fixed_headers(grid: DataFrame, header_row: int) -> DataFrame:
     return grid.filter(F.col("row_idx") == header_row).toDF("libro", "header_row", "headings")
 
 
-def with_column_names(headers: DataFrame) -> DataFrame:
-    """Add `names`: the column name that each heading gives."""
-    return headers.withColumn("names", F.transform("headings", snake_case))
+def workbook_layouts(grid: DataFrame, headers: DataFrame, wanted: Sequence[str], key: str) -> DataFrame:
+    """One row per workbook, also without a header, that says where the wanted columns are.
 
-
-def absent_names(wanted: Sequence[str]) -> Column:
-    """The wanted columns that `names` lacks, sorted; all of them if there are no names."""
-    expected = F.lit(sorted(wanted))
-    return F.coalesce(F.array_except(expected, "names"), expected)
+    `places` holds each wanted column's cell index, or -1; the leftmost of repeated headings wins.
+    `missing_columns` lists the absent ones, and `loadable` says whether the `key` column is there.
+    """
+    named = headers.select("libro", "header_row", F.transform("headings", snake_case).alias("names"))
+    names = F.coalesce("names", F.array())
+    return (
+        grid.select("libro")
+        .distinct()
+        .join(named, "libro", "left")
+        .select(
+            "libro",
+            "header_row",
+            F.array_join(F.array_except(text_array(sorted(wanted)), names), ",").alias("missing_columns"),
+            (F.array_position(names, key) > 0).alias("loadable"),
+            F.transform(text_array(wanted), lambda name: F.array_position(names, name).cast("int") - 1).alias("places"),
+        )
+    )
 
 
-def named_rows(grid: DataFrame, headers: DataFrame, wanted: Sequence[str], required: str | None = None) -> DataFrame:
-    """The rows below each workbook's header, with one text column per wanted name.
+def named_rows(grid: DataFrame, layouts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows below each workbook's header, with the layouts' columns as text under the given names.
 
-    The leftmost of repeated headings wins and an absent one gives null. Workbooks without a header,
-    or without the `required` column, give no rows.
+    Pass layouts that have been written out. Spark then knows their size and, while they are small,
+    broadcasts them, so that the wide rows are not shuffled at all.
     """
-    headers = with_column_names(headers)
-    if required:
-        headers = headers.filter(F.array_contains("names", required))
-    places = F.transform(F.lit(list(wanted)), lambda name: (F.array_position("names", name) - 1).cast("int"))
-    layouts = headers.select("libro", "header_row", places.alias("places"))
-    rows = lookup(grid, layouts, "libro", "inner").filter(F.col("row_idx") > F.col("header_row"))
-    picks = [f"get(cells, places[{index}]) AS `{name}`" for index, name in enumerate(wanted)]
+    rows = lookup(grid, layouts, "libro", "inner").filter("row_idx > header_row")
+    picks = [f"get(cells, places[{index}]) AS {quoted(name)}" for index, name in enumerate(names)]
     return rows.selectExpr("libro", "row_idx", *picks)
 
 

@@ -28,14 +28,13 @@ def trace_to_root(nodes: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("depth"),
         money("amount").alias("path_total"),
     )
+    stretches, seen = materialize_and_measure(stretches, "chains", open=F.count("ahead"))
     open_before = None
-    while True:
-        stretches, seen = materialize_and_measure(stretches, "chains", open=F.count("ahead"))
-        # Depths have no gaps, so once a pass closes no stretch, only circles are left.
-        if seen["open"] in (0, open_before):
-            break
+    # Depths have no gaps, so once a pass closes no stretch, only circles are left.
+    while seen["open"] not in (0, open_before):
         open_before = seen["open"]
-        stretches = _extend_stretches(stretches)
+        extended, seen = materialize_and_measure(_extend_open(stretches), "chains", open=F.count("ahead"))
+        stretches = stretches.filter(~is_open).unionByName(extended)
     return stretches.select(
         "node",
         "parent",
@@ -44,11 +43,12 @@ def trace_to_root(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _extend_stretches(stretches: DataFrame) -> DataFrame:
+def _extend_open(stretches: DataFrame) -> DataFrame:
+    """Each open stretch, joined to the stretch that follows it."""
     following = stretches.select(
         F.col("node").alias("ahead"), F.struct("ahead", "root", "depth", "path_total").alias("following")
     )
-    extended = lookup(stretches, following, "ahead", "inner").select(
+    return lookup(stretches, following, "ahead", "inner").select(
         "node",
         "parent",
         "following.ahead",
@@ -56,7 +56,6 @@ def _extend_stretches(stretches: DataFrame) -> DataFrame:
         (F.col("depth") + 1 + F.col("following.depth")).alias("depth"),
         money(F.col("path_total") + F.col("following.path_total")).alias("path_total"),
     )
-    return stretches.filter(F.col("ahead").isNull()).unionByName(extended)
 
 
 def descendant_totals(nodes: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cuadre.functions.columns import ColumnOrName, column
+from cuadre.functions.columns import ColumnOrName, column, quoted
 
 SLICES_PER_PARTITION = 8
 MAX_CUTS = 30_000
@@ -49,6 +49,7 @@ def accumulate(
     order: Sequence[ColumnOrName],
     measures: Mapping[str, Measure],
     spread_like: DataFrame | None = None,
+    sort: bool = False,
 ) -> DataFrame:
     """Add each measure over the key's rows up to and including this row's place in the order.
 
@@ -57,6 +58,9 @@ def accumulate(
 
     Choosing the cut points reads the key and order columns twice, right away. If `rows` are costly
     to compute, pass a cheaper table with those columns and a similar spread as `spread_like`.
+
+    With `sort`, the slices are dealt out by range instead of by hash, so the same shuffle also leaves
+    the result sorted by the key, with nulls last, and then by the order.
     """
     is_cut, slice_number = _draw_cuts(rows if spread_like is None else spread_like, key, order)
     totals = _slice_totals(rows.filter(is_cut).withColumn("_cut_slice", slice_number), key, measures)
@@ -64,11 +68,16 @@ def accumulate(
     # Rows that equal a cut point form a slice in which all tie, so its closing value is theirs.
     # They need no window, which lets even a huge run of tied rows stay spread over many tasks.
     on_cut = F.col("_slice") % 2 == 1
-    within_slice = Window.partitionBy(*key, "_slice", "_spread").orderBy(*order)
-    local = (
-        rows.withColumn("_slice", F.when(is_cut, slice_number).otherwise(0))
-        .withColumn("_spread", F.when(on_cut, F.spark_partition_id()))
-        .withColumns({f"_local_{name}": m.aggregate(m.value).over(within_slice) for name, m in measures.items()})
+    sliced = rows.withColumn("_slice", F.when(is_cut, slice_number).otherwise(0))
+    sliced = sliced.withColumn("_spread", F.when(on_cut, F.spark_partition_id()))
+    parts = [*key, "_slice", "_spread"]
+    if sort:
+        sliced = sliced.withColumns({f"_no_{name}": F.isnull(name) for name in key})
+        parts = [*(part for name in key for part in (f"_no_{name}", name)), "_slice", "_spread"]
+        sliced = sliced.repartitionByRange(*parts)
+    within_slice = Window.partitionBy(*parts).orderBy(*order)
+    local = sliced.withColumns(
+        {f"_local_{name}": m.aggregate(m.value).over(within_slice) for name, m in measures.items()}
     )
     same_slice = (F.struct(*key) == F.col("_cut_key")) & (F.col("_slice") == F.col("_cut_slice"))
     results = [
@@ -91,7 +100,8 @@ def _draw_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName
     The cut points become literals of the plan, so a task that runs again cuts its rows alike.
     """
     position = F.struct(*(column(part).alias(f"p{index}") for index, part in enumerate([*key, *order])))
-    positions = rows.select(position.alias("position"), F.xxhash64(*key).alias("key_hash"))
+    hashed_key = f"xxhash64({', '.join(map(quoted, key))})"
+    positions = rows.select(position.alias("position"), F.expr(hashed_key).alias("key_hash"))
     share = min(1.0, _wanted_cuts(rows.sparkSession) / max(rows.count(), 1))
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     drawn = positions.sample(share, seed=0).select(F.to_json("position", exact_times), "key_hash").collect()
@@ -99,7 +109,8 @@ def _draw_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName
 
     array_type = ArrayType(positions.schema["position"].dataType)
     cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(key_hashes)}]"), array_type, exact_times))
-    is_cut = F.xxhash64(*key).isin(sorted(set(key_hashes.values())))
+    listed = ", ".join(f"{key_hash}L" for key_hash in sorted(set(key_hashes.values())))
+    is_cut = F.expr(f"{hashed_key} IN ({listed})") if listed else F.lit(False)
     return is_cut, _slice_number(position, cuts, len(key_hashes))
 
 

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuadre.functions.columns import quoted
@@ -11,17 +10,15 @@ from cuadre.functions.columns import quoted
 
 def project(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Keep the mapped columns, in the mapping's order and under their new names."""
-    return rows.select([quoted(name) for name in names]).toDF(*names.values())
+    return rows.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for old, new in names.items()))
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, order and types. Columns that the rows lack are null."""
-    present = set(rows.columns)
-    return rows.select(
-        [
-            (quoted(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType.simpleString())
-            .alias(field.name)
+    values = {name: quoted(name) for name in rows.columns}
+    return rows.selectExpr(
+        *(
+            f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
             for field in schema
-        ]
+        )
     )

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.operators.joins import lookup, with_new_key
+from cuadre.operators.shaping import conform
 
 
 def append_new(primary: DataFrame, secondary: DataFrame, key: str) -> DataFrame:
     """All primary rows, plus the secondary rows whose key the primary lacks, in the primary's columns."""
-    return primary.unionByName(with_new_key(secondary, primary, key).select(primary.columns))
+    return primary.unionByName(conform(with_new_key(secondary, primary, key), primary.schema))
 
 
 def upsert(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The table with all rows of each changed key replaced by that key's one row in `changes`."""
-    return lookup(table, changes.select(key), key, "left_anti").unionByName(changes.select(table.columns))
+    return lookup(table, changes.select(key), key, "left_anti").unionByName(conform(changes, table.schema))
 
 
 def snapshot_diff(new: DataFrame, old: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:

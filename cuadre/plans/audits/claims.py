@@ -12,6 +12,7 @@ from cuadre.operators.quantiles import nearest_rank, ranked_values
 from cuadre.plans.expenses.lines import read_reported_lines
 from cuadre.sources.schemas import LINES
 from cuadre.sources.tables import read_table
+from cuadre.sources.workspace import materialize
 
 # Tukey's outer fence: this many interquartile ranges above the third quartile.
 FENCE_RANGES = 3
@@ -42,7 +43,8 @@ def expense_outliers(spark: SparkSession, source: str) -> DataFrame:
     """Find the expense lines far above what is usual for their category, by its exact quartiles."""
     lines = (
         read_table(spark, source, LINES)
-        .select("legalizacion", "ot", "fecharealgasto", label("categoria").alias("categoria"), line_amount().alias("amount"))
+        .withColumns({"categoria": label("categoria"), "amount": line_amount()})
+        .select("legalizacion", "ot", "fecharealgasto", "categoria", "amount")
         .filter(F.col("amount") > 0)
     )
     lower, upper = nearest_rank(0.25), nearest_rank(0.75)
@@ -51,5 +53,6 @@ def expense_outliers(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("categoria")
         .agg(money(upper + FENCE_RANGES * (upper - lower)).alias("fence"))
     )
-    fenced = lookup(lines, fences, "categoria", "inner", null_safe=True)
+    # Once written, the fences have a known size, so Spark can broadcast them and leave the lines unshuffled.
+    fenced = lookup(lines, materialize(fences, "fences"), "categoria", "inner", null_safe=True)
     return fenced.filter(F.col("amount") > F.col("fence")).withColumn("amount", money("amount"))

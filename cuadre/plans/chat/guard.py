@@ -22,6 +22,15 @@ MAX_ROWS = 10_000
 TIME_LIMIT_SECONDS = 30.0
 TIME_LIMIT_SETTING = "spark.cuadre.statement.timeLimitSeconds"
 
+# Statements cannot name files or expand variables, quote names as the ERP database does,
+# and have their hot join keys split whatever shape their author gave them.
+STATEMENT_SETTINGS = {
+    "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.variable.substitute": "false",
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 # Spark functions that call into the JVM, and the clause that could spell their names out of pieces.
 _CODE_CALL = re.compile(r"(REFLECT|JAVA_METHOD|IDENTIFIER)\b", re.IGNORECASE)
 # Plan leaves that read no table: constants, and the names of the statement's own WITH clauses.
@@ -84,11 +93,8 @@ def guarded_sql(
 def _session_with_allowed_tables(spark: SparkSession, source: str) -> SparkSession:
     """A session with the caller's settings but none of the caller's views or functions."""
     session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+    for name, value in (spark.conf.getAll | STATEMENT_SETTINGS).items() - session.conf.getAll.items():
         session.conf.set(name, value)
-    session.conf.set("spark.sql.runSQLOnFiles", "false")
-    session.conf.set("spark.sql.variable.substitute", "false")
-    session.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
     for table in ALLOWED_TABLES:
         read_table(session, source, table).createTempView(table)
     return session

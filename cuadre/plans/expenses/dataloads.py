@@ -11,10 +11,9 @@ from cuadre.functions.text import id_number, non_blank
 from cuadre.operators.filters import between_midnights, where_equal
 from cuadre.operators.running import accumulate, running_sum
 from cuadre.parameters import Day
-from cuadre.plans.employee_ids import RAW_ID, publish_with_invalid_ids
 from cuadre.plans.expenses.lines import read_reported_lines
 from cuadre.session import run_together
-from cuadre.sources.reports import Report
+from cuadre.sources.reports import TYPED_ID, Report
 from cuadre.sources.workspace import materialize
 
 COST_DETAIL = Report(
@@ -28,6 +27,7 @@ COST_DETAIL = Report(
         "valor_ot": "VALOR OT",
     },
     order=("radicado", "ot_cc"),
+    numeric_id="documento_identidad",
 )
 COST_SUMMARY = Report(
     "work_order_cost_summary",
@@ -42,6 +42,7 @@ COST_SUMMARY = Report(
         "llave": "LLAVE",
     },
     order=("nombreempleado", "radicado"),
+    numeric_id="cedula",
 )
 DATALOAD = Report(
     "monthly_dataload",
@@ -70,8 +71,8 @@ def cost_detail(charges: DataFrame) -> DataFrame:
     return (
         charges.groupBy(*_CHARGE)
         .agg(whole_pesos(F.sum("amount")).alias("valor_ot"))
-        .toDF(RAW_ID, "radicado", "ot_cc", "centro_costo", "sub_centro", "valor_ot")
-        .withColumn("documento_identidad", id_number(RAW_ID))
+        .toDF(TYPED_ID, "radicado", "ot_cc", "centro_costo", "sub_centro", "valor_ot")
+        .withColumn("documento_identidad", id_number(TYPED_ID))
     )
 
 
@@ -81,12 +82,12 @@ def cost_summary(charges: DataFrame) -> DataFrame:
     return (
         charges.groupBy(*_CHARGE, "nombreempleado")
         .agg(whole_pesos(F.sum("amount")).alias("aprobado"))
-        .toDF(RAW_ID, "radicado", "ot_cc", "cc", "sub_centro", "nombreempleado", "aprobado")
+        .toDF(TYPED_ID, "radicado", "ot_cc", "cc", "sub_centro", "nombreempleado", "aprobado")
         .withColumns(
             {
                 "empleado": F.upper("nombreempleado"),
-                "cedula": id_number(RAW_ID),
-                "llave": F.concat(RAW_ID, dash, "ot_cc", dash, F.col("aprobado").cast("string")),
+                "cedula": id_number(TYPED_ID),
+                "llave": F.concat(TYPED_ID, dash, "ot_cc", dash, F.col("aprobado").cast("string")),
             }
         )
     )
@@ -110,13 +111,13 @@ def keyed_load(reported: DataFrame) -> DataFrame:
 def work_order_cost_detail(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the load of posted travel costs per employee, work order, cost centre and report."""
     charges = posted_order_charges(read_reported_lines(spark, source))
-    return publish_with_invalid_ids(COST_DETAIL, cost_detail(charges), output)
+    return COST_DETAIL.publish(cost_detail(charges), output)
 
 
 def work_order_cost_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the posted travel costs per work order with the employee's name and a matching key."""
     charges = posted_order_charges(read_reported_lines(spark, source))
-    return publish_with_invalid_ids(COST_SUMMARY, cost_summary(charges), output)
+    return COST_SUMMARY.publish(cost_summary(charges), output)
 
 
 def work_order_cost_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -125,7 +126,7 @@ def work_order_cost_refresh(spark: SparkSession, source: str, output: str | None
     charges = materialize(charges.groupBy(*_CHARGE, "nombreempleado").agg(F.sum("amount").alias("amount")), "charges")
 
     def refresh(report: Report, rows: DataFrame, amount: str) -> DataFrame:
-        return publish_with_invalid_ids(report, rows, output).agg(
+        return report.publish(rows, output).agg(
             F.lit(report.name).alias("report"),
             F.count("*").alias("row_count"),
             F.coalesce(F.sum(amount), F.lit(0)).alias("total"),

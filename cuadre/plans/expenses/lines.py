@@ -7,9 +7,9 @@ from cuadre.functions.dates import day_of, month_name
 from cuadre.functions.documents import area_of, cost_object, line_amount
 from cuadre.functions.money import money, or_zero, total, whole_pesos
 from cuadre.functions.text import id_number
+from cuadre.operators.joins import lookup
 from cuadre.operators.ordering import descending, sort_rows
-from cuadre.plans.employee_ids import RAW_ID, publish_with_invalid_ids
-from cuadre.sources.reports import Report
+from cuadre.sources.reports import TYPED_ID, Report
 from cuadre.sources.schemas import KNOWN_ORDERS, LINES, REPORTS
 from cuadre.sources.tables import read_table, read_tables
 
@@ -37,17 +37,14 @@ EXPENSE_LINES = Report(
         "area": "AREA",
         "diferencia": "DIFERENCIA",
     },
-    order=("fechaaplicacion",),
-    newest_first=True,
+    numeric_id="documento_identidad",
 )
 
 
 def reported_lines(lines: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each line that has a report, with the report's columns. `centrocosto` is the line's own.
-
-    Both sides come straight from their scans, so adaptive execution can split a huge report.
-    """
-    return lines.join(reports.drop("centrocosto"), F.col("legalizacion") == F.col("codigo"))
+    """Each line that has a report, with the report's columns. `centrocosto` is the line's own."""
+    joined = lookup(lines.withColumnRenamed("legalizacion", "codigo"), reports.drop("centrocosto"), "codigo", "inner")
+    return joined.withColumn("legalizacion", F.col("codigo"))
 
 
 def read_reported_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -63,13 +60,15 @@ def totals_per_report(lines: DataFrame) -> DataFrame:
 
 
 def described_lines(reported: DataFrame, known_orders: DataFrame) -> DataFrame:
-    """Reported lines with calendar fields, client and city; an order that is listed twice doubles its lines."""
+    """Reported lines, newest first, with calendar fields, client and city. An order listed twice doubles its lines.
+
+    A sort evaluates its input twice, once to choose its ranges, so the fields are derived after it.
+    """
     sites = known_orders.select(F.col("numero").alias("ot"), "cliente", F.col("ciudad").alias("site"))
     spent_on = day_of(F.coalesce("fecharealgasto", "fechaaplicacion"))
     approved = whole_pesos(line_amount())
-    return reported.join(sites, "ot", "left").select(
-        "fechaaplicacion",
-        F.col("empleado").alias(RAW_ID),
+    return sort_rows(reported.join(sites, "ot", "left"), *descending("fechaaplicacion")).select(
+        F.col("empleado").alias(TYPED_ID),
         day_of("fechaaplicacion").alias("fecha_entrega"),
         F.upper("nombreempleado").alias("nombre"),
         id_number("empleado").alias("documento_identidad"),
@@ -96,7 +95,7 @@ def described_lines(reported: DataFrame, known_orders: DataFrame) -> DataFrame:
 def expense_lines_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish every expense line with its report, calendar fields, work order, client and city."""
     lines = described_lines(read_reported_lines(spark, source), read_table(spark, source, KNOWN_ORDERS))
-    return publish_with_invalid_ids(EXPENSE_LINES, lines, output)
+    return EXPENSE_LINES.publish(lines, output)
 
 
 def expense_lines_short(spark: SparkSession, source: str) -> DataFrame:

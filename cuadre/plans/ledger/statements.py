@@ -1,6 +1,7 @@
 """Account statements: each employee's advances and expenses in time order, with a running balance.
 
-Filters apply before the balance is added up, so a filtered statement starts from zero.
+Filters apply before the balance is added up, so a filtered statement starts from zero. Every
+statement comes out sorted by account (null last), time and number.
 """
 
 from collections.abc import Mapping
@@ -55,7 +56,7 @@ def _layout(name: str, amounts: Mapping[str, str]) -> Report:
         "saldo": "SALDO",
         "observaciones": "OBSERVACIONES",
     }
-    return Report(name, headings, order=("cedula", "fecha_aplicacion", "codigo"), totals=tuple(amounts))
+    return Report(name, headings, totals=tuple(amounts))
 
 
 STATEMENT = _layout(
@@ -162,7 +163,7 @@ def _amounts_by_status() -> dict[str, Column]:
 
 def _with_balance(rows: DataFrame, amounts: Mapping[str, Column], spread_like: DataFrame | None = None) -> DataFrame:
     balance = {"saldo": running_sum(signed_amount())}
-    return accumulate(rows, ["empleado"], ["fechaaplicacion", "codigo"], balance, spread_like).select(
+    return accumulate(rows, ["empleado"], ["fechaaplicacion", "codigo"], balance, spread_like, sort=True).select(
         "codigo",
         F.col("fechaaplicacion").alias("fecha_aplicacion"),
         F.col("empleado").alias("cedula"),

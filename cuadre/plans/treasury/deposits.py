@@ -1,5 +1,7 @@
 """Treasury's reports of posted advances, the levy on them and the ones picked for payment."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,7 @@ from cuadre.functions.documents import ADVANCE, is_type, mentions_posted
 from cuadre.functions.money import levy, whole_pesos, with_levy
 from cuadre.functions.text import id_number
 from cuadre.operators.joins import mark_selected
-from cuadre.plans.employee_ids import RAW_ID, publish_with_invalid_ids
-from cuadre.sources.reports import Report
+from cuadre.sources.reports import TYPED_ID, Report
 from cuadre.sources.schemas import ADVANCES, LEDGER, PAYMENT_PICKS
 from cuadre.sources.tables import read_table, read_tables
 
@@ -25,11 +26,14 @@ _AMOUNTS = ("consignacion", "imp_4x1000", "total_consignacion")
 
 CONTRACT_LIST = Report("deposit_contract_list", _DEPOSIT)
 SIMPLE = Report(
-    "deposits_simple", _CALENDAR | _DEPOSIT, order=("fechaaplicacion",), newest_first=True, totals=("consignacion",)
-)
-WITH_LEVY = Report(
-    "deposits_with_levy", _CALENDAR | _DEPOSIT | _PAYMENT, order=("fechaaplicacion",), newest_first=True, totals=_AMOUNTS
+    "deposits_simple",
+    _CALENDAR | _DEPOSIT,
+    order=("fechaaplicacion",),
+    newest_first=True,
+    totals=("consignacion",),
+    numeric_id="cedula",
 )
+WITH_LEVY = replace(SIMPLE, name="deposits_with_levy", headings=_CALENDAR | _DEPOSIT | _PAYMENT, totals=_AMOUNTS)
 MARKED = Report(
     "deposits_marked_for_payment", {"codigo": "CODIGO", "fecha": "FECHA"} | _DEPOSIT | _PAYMENT, totals=_AMOUNTS
 )
@@ -64,7 +68,7 @@ def posted_deposits(ledger: DataFrame, advances: DataFrame) -> DataFrame:
             month_name("fechaaplicacion").alias("mes"),
             F.dayofmonth("fechaaplicacion").alias("dia"),
             day_of("fechaaplicacion").alias("fecha"),
-            F.col("empleado").alias(RAW_ID),
+            F.col("empleado").alias(TYPED_ID),
             id_number("empleado").alias("cedula"),
             F.col("name").alias("empleado"),
             F.col("numerodocumento").alias("contrato"),
@@ -81,19 +85,18 @@ def deposit_contract_list(spark: SparkSession, source: str, output: str | None =
 
 def deposits_simple(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish treasury's report of posted advances, newest first."""
-    return publish_with_invalid_ids(SIMPLE, posted_deposits(*read_tables(spark, source, LEDGER, ADVANCES)), output)
+    return SIMPLE.publish(posted_deposits(*read_tables(spark, source, LEDGER, ADVANCES)), output)
 
 
 def deposits_with_levy(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish treasury's report of posted advances with the 4-per-1000 levy and an empty payment mark."""
     deposits = posted_deposits(*read_tables(spark, source, LEDGER, ADVANCES))
     unmarked = deposits.withColumn("viatico_a_pagar", F.lit(None).cast("string"))
-    return publish_with_invalid_ids(WITH_LEVY, unmarked, output)
+    return WITH_LEVY.publish(unmarked, output)
 
 
 def deposits_marked_for_payment(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Publish the advances that treasury picked for payment; the annex `all_rows` has every row with its mark."""
+    """Publish the posted advances with treasury's payment marks; return and total only the marked ones."""
     ledger, advances, picks = read_tables(spark, source, LEDGER, ADVANCES, PAYMENT_PICKS)
     deposits = mark_selected(posted_deposits(ledger, advances), picks, "contrato", "viatico_a_pagar")
-    marked = deposits.filter(F.col("viatico_a_pagar") == 1)
-    return MARKED.publish(marked, output, annexes={"all_rows": MARKED.present(deposits)})
+    return MARKED.publish(deposits, output, shown=F.col("viatico_a_pagar") == 1)

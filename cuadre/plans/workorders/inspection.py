@@ -16,24 +16,28 @@ from cuadre.plans.workorders.sheets import (
     PRIMARY_SHEET,
     SERVICE_SHEET,
     primary_cells,
-    primary_checks,
     primary_grid,
     primary_headers,
+    primary_layouts,
     primary_orders,
     service_headers,
 )
 from cuadre.sources.schemas import ORDER_MASTER, SHEETS
-from cuadre.sources.tables import read_table, read_tables
+from cuadre.sources.tables import read_table
+from cuadre.sources.workspace import materialize
+
+
+def _read_with_layouts(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    sheets = read_table(spark, source, SHEETS)
+    return sheets, materialize(primary_layouts(sheets), "layouts")
 
 
 def sheet_header_check(spark: SparkSession, source: str) -> DataFrame:
     """Find each primary workbook's header row and report which expected columns it lacks."""
-    sheets = read_table(spark, source, SHEETS)
-    sizes = named_rows(primary_grid(sheets), primary_headers(sheets), ["orden"]).groupBy("libro").count()
-    return (
-        primary_checks(sheets)
-        .join(sizes, "libro", "left")
-        .select("libro", "header_row", or_zero("count").alias("data_rows"), "missing_columns", "loadable")
+    sheets, layouts = _read_with_layouts(spark, source)
+    sizes = named_rows(primary_grid(sheets), layouts, []).groupBy("libro").count()
+    return layouts.join(sizes, "libro", "left").select(
+        "libro", "header_row", or_zero("count").alias("data_rows"), "missing_columns", "loadable"
     )
 
 
@@ -52,7 +56,7 @@ def sheet_column_names(spark: SparkSession, source: str) -> DataFrame:
 def sheet_amount_audit(spark: SparkSession, source: str) -> DataFrame:
     """List the spreadsheet amounts that the load would lose or misread."""
     cells = (
-        primary_cells(read_table(spark, source, SHEETS), AMOUNT_COLUMNS)
+        primary_cells(*_read_with_layouts(spark, source))
         .unpivot(list(POSITION), list(AMOUNT_COLUMNS), "column_name", "cell")
         .filter(non_blank("cell"))
         .withColumn("parsed", parse_currency("cell"))
@@ -64,13 +68,13 @@ def sheet_amount_audit(spark: SparkSession, source: str) -> DataFrame:
 def work_order_sheet_profile(spark: SparkSession, source: str) -> DataFrame:
     """Column statistics of the cleaned primary spreadsheets."""
     text = [name for name in DATA_COLUMNS if name not in AMOUNT_COLUMNS]
-    return column_profile(primary_orders(read_table(spark, source, SHEETS)), AMOUNT_COLUMNS, text)
+    return column_profile(primary_orders(*_read_with_layouts(spark, source)), AMOUNT_COLUMNS, text)
 
 
 def work_order_status_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows of the cleaned primary spreadsheets per status, largest count first."""
     return (
-        primary_cells(read_table(spark, source, SHEETS), ("estado",))
+        primary_cells(*_read_with_layouts(spark, source))
         .groupBy("estado")
         .agg(F.count("*").alias("orders"))
         .orderBy(*descending("orders"), *ascending("estado"))
@@ -79,6 +83,6 @@ def work_order_status_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def work_order_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
     """Compare the primary spreadsheets with the loaded master: which orders are new, removed or changed."""
-    sheets, master = read_tables(spark, source, SHEETS, ORDER_MASTER)
-    differences = snapshot_diff(primary_orders(sheets), master, "orden", DATA_COLUMNS)
+    orders = primary_orders(*_read_with_layouts(spark, source))
+    differences = snapshot_diff(orders, read_table(spark, source, ORDER_MASTER), "orden", DATA_COLUMNS)
     return differences.withColumnsRenamed({"new_rows": "sheet_rows", "old_rows": "table_rows"})

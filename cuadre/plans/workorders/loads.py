@@ -11,7 +11,8 @@ from cuadre.functions.text import non_blank, trimmed_key
 from cuadre.operators.joins import mark_selected
 from cuadre.operators.ordering import descending, first_per_key
 from cuadre.operators.snapshots import append_new, upsert
-from cuadre.plans.workorders.sheets import POSITION, primary_checks, primary_orders, service_checks, service_orders
+from cuadre.plans.workorders.sheets import POSITION, primary_layouts, primary_orders, service_layouts, service_orders
+from cuadre.session import run_together
 from cuadre.sources import database
 from cuadre.sources.publication import Publication
 from cuadre.sources.schemas import ORDER_MASTER, SCHEMAS, SHEETS
@@ -23,14 +24,16 @@ def work_order_primary_load(spark: SparkSession, source: str, output: str | None
     """Load the primary spreadsheets alone, and report the workbooks with a missing header or column."""
     sheets = read_table(spark, source, SHEETS)
     with Publication(spark, job_folder(spark, output, "work_order_primary_load")).replace() as edition:
-        return edition.write_all(rows=primary_orders(sheets), primary_workbooks=primary_checks(sheets))["rows"]
+        layouts = edition.write("primary_workbooks", primary_layouts(sheets))
+        return edition.write("rows", primary_orders(sheets, layouts))
 
 
 def service_order_mapping(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Map the after-sales spreadsheets onto the master's columns, and report the headings that are missing."""
     sheets = read_table(spark, source, SHEETS)
     with Publication(spark, job_folder(spark, output, "service_order_mapping")).replace() as edition:
-        return edition.write_all(rows=service_orders(sheets), service_workbooks=service_checks(sheets))["rows"]
+        layouts = edition.write("service_workbooks", service_layouts(sheets))
+        return edition.write("rows", service_orders(sheets, layouts))
 
 
 def work_order_master_load(
@@ -41,11 +44,13 @@ def work_order_master_load(
     With `database_url`, the published master is also loaded into the ERP database.
     """
     sheets = read_table(spark, source, SHEETS)
-    merged = append_new(primary_orders(sheets).drop(*POSITION), service_orders(sheets), "orden")
     with Publication(spark, job_folder(spark, output, "work_order_master_load")).replace() as edition:
-        master = edition.write_all(
-            rows=merged, primary_workbooks=primary_checks(sheets), service_workbooks=service_checks(sheets)
-        )["rows"]
+        primary, service = run_together(
+            spark,
+            lambda: primary_orders(sheets, edition.write("primary_workbooks", primary_layouts(sheets))),
+            lambda: service_orders(sheets, edition.write("service_workbooks", service_layouts(sheets))),
+        )
+        master = edition.write("rows", append_new(primary.drop(*POSITION), service, "orden"))
         edition.write("counts", master.groupBy("fuente").agg(F.count("*").alias("row_count")))
     if database_url:
         database.replace_table(master, database_url, ORDER_MASTER)
@@ -62,8 +67,9 @@ def work_order_master_upsert(spark: SparkSession, source: str, output: str | Non
         with publication.replace() as edition:
             edition.write("rows", read_table(spark, source, ORDER_MASTER))
     master = publication.current().read("rows", SCHEMAS[ORDER_MASTER])
-    orders = primary_orders(read_table(spark, source, SHEETS))
+    sheets = read_table(spark, source, SHEETS)
     with publication.replace() as edition:
+        orders = primary_orders(sheets, edition.write("primary_workbooks", primary_layouts(sheets)))
         changes = edition.write_all(
             changes=first_per_key(orders.filter(non_blank("orden")), ["orden"], descending(*POSITION)),
             without_order=orders.filter(trimmed_key("orden").isNull()),

@@ -6,14 +6,7 @@ from pyspark.sql.types import StructType
 
 from cuadre.functions.money import parse_currency
 from cuadre.functions.text import digits_value
-from cuadre.operators.grids import (
-    absent_names,
-    discover_headers,
-    fixed_headers,
-    named_rows,
-    sheet_grid,
-    with_column_names,
-)
+from cuadre.operators.grids import discover_headers, fixed_headers, named_rows, sheet_grid, workbook_layouts
 from cuadre.operators.shaping import conform
 from cuadre.sources.schemas import ORDER_MASTER, SCHEMAS, SHEETS
 
@@ -74,22 +67,32 @@ def service_headers(sheets: DataFrame) -> DataFrame:
     return fixed_headers(service_grid(sheets), SERVICE_HEADER_ROW)
 
 
-def primary_cells(sheets: DataFrame, wanted: tuple[str, ...] = DATA_COLUMNS) -> DataFrame:
+def primary_layouts(sheets: DataFrame) -> DataFrame:
+    """Per primary workbook: its header row, the columns it lacks and whether it has order numbers."""
+    return workbook_layouts(primary_grid(sheets), primary_headers(sheets), DATA_COLUMNS, "orden")
+
+
+def service_layouts(sheets: DataFrame) -> DataFrame:
+    """Per after-sales workbook: its header row, the headings it lacks and whether it has order numbers."""
+    return workbook_layouts(service_grid(sheets), service_headers(sheets), list(SERVICE_COLUMNS), "numero_os")
+
+
+def primary_cells(sheets: DataFrame, layouts: DataFrame) -> DataFrame:
     """The data rows of the primary workbooks that have an order column, still as text."""
-    return named_rows(primary_grid(sheets), primary_headers(sheets), wanted, required="orden")
+    return named_rows(primary_grid(sheets), layouts.filter("loadable"), DATA_COLUMNS)
 
 
-def primary_orders(sheets: DataFrame) -> DataFrame:
+def primary_orders(sheets: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every primary data row with its position, in the master's columns."""
     amounts = {name: parse_currency(name) for name in AMOUNT_COLUMNS}
-    return primary_cells(sheets).withColumns({**amounts, "fuente": F.lit(PRIMARY_SOURCE)})
+    return primary_cells(sheets, layouts).withColumns({**amounts, "fuente": F.lit(PRIMARY_SOURCE)})
 
 
-def service_orders(sheets: DataFrame) -> DataFrame:
+def service_orders(sheets: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every after-sales data row with its position, in the master's columns."""
-    cells = named_rows(service_grid(sheets), service_headers(sheets), tuple(SERVICE_COLUMNS))
+    cells = named_rows(service_grid(sheets), layouts, list(SERVICE_COLUMNS.values()))
     codes = [F.when(digits_value("scc") == subcenter, code) for subcenter, code in ACCOUNTING_CODES.items()]
-    orders = cells.toDF(*POSITION, *SERVICE_COLUMNS.values()).withColumns(
+    orders = cells.withColumns(
         {
             "vr_contratado": parse_currency("vr_contratado"),
             "b": F.coalesce(*codes),
@@ -98,27 +101,3 @@ def service_orders(sheets: DataFrame) -> DataFrame:
         }
     )
     return conform(orders, SHEET_ORDER_SCHEMA)
-
-
-def _workbook_checks(grid: DataFrame, headers: DataFrame, wanted: tuple[str, ...], key_heading: str) -> DataFrame:
-    return (
-        grid.select("libro")
-        .distinct()
-        .join(with_column_names(headers), "libro", "left")
-        .select(
-            "libro",
-            "header_row",
-            F.array_join(absent_names(wanted), ",").alias("missing_columns"),
-            F.array_contains("names", key_heading).eqNullSafe(True).alias("loadable"),
-        )
-    )
-
-
-def primary_checks(sheets: DataFrame) -> DataFrame:
-    """Per primary workbook: its header row, the columns it lacks and whether it has order numbers."""
-    return _workbook_checks(primary_grid(sheets), primary_headers(sheets), DATA_COLUMNS, "orden")
-
-
-def service_checks(sheets: DataFrame) -> DataFrame:
-    """Per after-sales workbook: its header row, the headings it lacks and whether it has order numbers."""
-    return _workbook_checks(service_grid(sheets), service_headers(sheets), tuple(SERVICE_COLUMNS), "numero_os")

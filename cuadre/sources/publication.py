@@ -97,8 +97,9 @@ class Publication:
         return current.number + 1 if current else 1
 
     def read(self, table: str = "rows") -> DataFrame:
-        """One table of the current edition."""
-        return self.require_current().read(table)
+        """One table of the current edition, without the working columns, whose names start with `_`."""
+        rows = self.require_current().read(table)
+        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
     @contextmanager
     def replace(self, number: int | None = None) -> Iterator[Edition]:

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +9,20 @@ from pyspark.sql import functions as F
 from cuadre.functions.money import total
 from cuadre.operators.ordering import ascending, descending, sort_rows
 from cuadre.operators.shaping import project
-from cuadre.session import run_together
 from cuadre.sources.publication import Publication
 from cuadre.sources.workspace import job_folder
 
+# Reports that show the employee ID as a number get it as it was typed in this column.
+TYPED_ID = "_typed_id"
+
 
 @dataclass(frozen=True)
 class Report:
     """The layout of a report.
 
     `headings` maps the columns that are shown to their headings, in order. `order` may also name
-    columns that are not shown. Nulls sort as the greatest value: last, or first if `newest_first`.
+    columns that are not shown; without it, rows are written as they come. Nulls sort as the greatest
+    value: last, or first if `newest_first`. `numeric_id` names the column that shows the ID as a number.
     """
 
     name: str
@@ -28,36 +30,40 @@ class Report:
     order: Sequence[str] = ()
     newest_first: bool = False
     totals: Sequence[str] = ()
-
-    def present(self, rows: DataFrame) -> DataFrame:
-        """The rows in the report's order and under its headings."""
-        direction = descending if self.newest_first else ascending
-        return project(sort_rows(rows, *direction(*self.order)) if self.order else rows, self.headings)
+    numeric_id: str | None = None
 
     def publish(
-        self,
-        rows: DataFrame,
-        output: str | None,
-        annexes: Mapping[str, DataFrame] | None = None,
-        captions: Sequence[Column] = (),
+        self, rows: DataFrame, output: str | None, captions: Sequence[Column] = (), shown: Column | None = None
     ) -> DataFrame:
         """Replace the published report and return its rows as read back, under their column names.
 
-        The edition holds the table `rows`, one row of `totals` (with `captions` in front) taken from
-        what was written, and one table for each of the `annexes`.
+        The edition holds the table `rows`, one row of `totals` with `captions` in front, and the
+        `invalid_ids`: the rows whose ID is not a number. The last two are taken from what was written,
+        so the report is computed once. Like a filter on a sheet, `shown` narrows the totals and the
+        returned rows, while all rows are kept.
         """
-        spark = rows.sparkSession
+        spark, stored = rows.sparkSession, dict(self.headings)
+        if self.numeric_id:
+            rows = rows.withColumn(TYPED_ID, F.when(F.isnull(self.numeric_id), F.col(TYPED_ID)))
+            stored[TYPED_ID] = TYPED_ID
+        if self.order:
+            rows = sort_rows(rows, *(descending if self.newest_first else ascending)(*self.order))
         with Publication(spark, job_folder(spark, output, self.name)).replace() as edition:
+            written = edition.write("rows", project(rows, stored)).toDF(*stored)
+            if shown is not None:
+                written = written.filter(shown)
+            edition.write_all(**self._annexes(written, captions))
+        return written.drop(TYPED_ID)
 
-            def write_body() -> DataFrame:
-                written = edition.write("rows", self.present(rows)).toDF(*self.headings)
-                if self.totals:
-                    sums = [total(name).alias(self.headings[name]) for name in self.totals]
-                    edition.write("totals", written.agg(*captions, F.count("*").alias("FILAS"), *sums))
-                return written
-
-            write_annexes = [partial(edition.write, name, annex) for name, annex in (annexes or {}).items()]
-            return run_together(spark, write_body, *write_annexes)[0]
+    def _annexes(self, written: DataFrame, captions: Sequence[Column]) -> dict[str, DataFrame]:
+        annexes = {}
+        if self.totals:
+            sums = [total(name).alias(self.headings[name]) for name in self.totals]
+            annexes["totals"] = written.agg(*captions, F.count("*").alias("FILAS"), *sums)
+        if self.numeric_id:
+            invalid = written.filter(F.isnull(self.numeric_id))
+            annexes["invalid_ids"] = project(invalid, {TYPED_ID: "CEDULA DIGITADA", **self.headings})
+        return annexes
 
 
 def export_csv(spark: SparkSession, source: str, output: str | None = None, *, table: str = "rows") -> DataFrame:

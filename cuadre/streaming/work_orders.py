@@ -10,9 +10,10 @@ from cuadre.functions.text import non_blank
 from cuadre.operators.joins import lookup, with_new_key
 from cuadre.operators.ordering import ascending, first_per_key
 from cuadre.operators.shaping import conform
-from cuadre.plans.workorders.sheets import MASTER_COLUMNS, POSITION, SHEET_ORDER_SCHEMA, service_orders
+from cuadre.plans.workorders.sheets import MASTER_COLUMNS, POSITION, SHEET_ORDER_SCHEMA, service_layouts, service_orders
 from cuadre.session import run_together
 from cuadre.sources.publication import Publication
+from cuadre.sources.workspace import materialize
 from cuadre.streaming.runtime import StreamJob
 from cuadre.streaming.upserts import UpsertTable
 
@@ -102,7 +103,8 @@ class NewServiceOrders(StreamJob):
     def apply_batch(self, sheets: DataFrame, batch_id: int) -> None:
         """Merge the batch's orders that the original master lacks. Number 0 is taken by the master's copy."""
         table = self._table()
-        orders = first_per_key(service_orders(sheets).filter(non_blank("orden")), ["orden"], ascending(*POSITION))
+        rows = service_orders(sheets, materialize(service_layouts(sheets), "layouts"))
+        orders = first_per_key(rows.filter(non_blank("orden")), ["orden"], ascending(*POSITION))
         table.upsert(with_new_key(orders, table.read().filter(F.col("libro").isNull()), "orden"), batch_id + 1)
 
     def read(self) -> DataFrame:
