@@ -74,8 +74,9 @@ def named_rows(grid: DataFrame, layouts: DataFrame, names: Sequence[str]) -> Dat
     broadcasts them, so that the wide rows are not shuffled at all.
     """
     rows = lookup(grid, layouts, "libro", "inner").filter("row_idx > header_row")
-    picks = [f"get(cells, places[{index}]) AS {quoted(name)}" for index, name in enumerate(names)]
-    return rows.selectExpr("libro", "row_idx", *picks)
+    # One loop picks all cells. Spelled out per column, the generated method is too long for the JVM to compile.
+    picked = rows.selectExpr("libro", "row_idx", "transform(places, place -> get(cells, place)) AS picked")
+    return picked.selectExpr("libro", "row_idx", *(f"get(picked, {at}) AS {quoted(name)}" for at, name in enumerate(names)))
 
 
 def unique_column_names(headings: Column) -> Column:
