@@ -76,7 +76,8 @@ def named_rows(grid: DataFrame, layouts: DataFrame, names: Sequence[str]) -> Dat
     rows = lookup(grid, layouts, "libro", "inner").filter("row_idx > header_row")
     # One loop picks all cells. Spelled out per column, the generated method is too long for the JVM to compile.
     picked = rows.selectExpr("libro", "row_idx", "transform(places, place -> get(cells, place)) AS picked")
-    return picked.selectExpr("libro", "row_idx", *(f"get(picked, {at}) AS {quoted(name)}" for at, name in enumerate(names)))
+    columns = [f"get(picked, {index}) AS {quoted(name)}" for index, name in enumerate(names)]
+    return picked.selectExpr("libro", "row_idx", *columns)
 
 
 def unique_column_names(headings: Column) -> Column:

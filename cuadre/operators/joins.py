@@ -31,6 +31,19 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def with_details(rows: DataFrame, details: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
+    """A left join in which the hot key may be on the side of the `details`.
+
+    Spark cannot split the optional side of an outer join. So each key without details gets one row of
+    nulls, which makes the join an inner one, and that can be split on both sides. If `rows` are costly
+    to compute, `keys_from` can be a cheaper table that has at least their keys.
+    """
+    keys = (rows if keys_from is None else keys_from).select(key).distinct()
+    present = details.filter(F.col(key).isNotNull())
+    fillers = keys.join(present.select(key).distinct(), key, "left_anti")
+    return lookup(rows, present.unionByName(fillers, allowMissingColumns=True), key, "inner", null_safe=True)
+
+
 def with_known_key(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in `known`, however often."""
     return lookup(rows, known.select(key).distinct(), key, "left_semi")

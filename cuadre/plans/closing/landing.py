@@ -31,7 +31,7 @@ def route_rows(rows: DataFrame) -> DataFrame:
 
 def _land(edition: Edition, table: str, rows: DataFrame) -> DataFrame:
     written = edition.write(table, route_rows(rows), partition_by=["zone", "destination"])
-    return written.select(F.lit(table).alias("table_name"), "destination", F.col(CONTROL_AMOUNTS[table]).alias("amount"))
+    return written.selectExpr(f"'{table}' AS table_name", "destination", f"{CONTROL_AMOUNTS[table]} AS amount")
 
 
 def erp_table_landing(spark: SparkSession, source: str | None = None, output: str | None = None) -> DataFrame:

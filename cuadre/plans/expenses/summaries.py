@@ -114,19 +114,20 @@ def cost_center_subtotals(spark: SparkSession, source: str) -> DataFrame:
         F.sum("valorsinfactura").alias("without_invoice"),
     )
     posted = reported_lines(per_report, reports.filter(has_status(POSTED)))
-    figures = [
-        or_zero(F.sum("line_count")).alias("line_count"),
-        F.count_distinct("codigo").alias("reports"),
-        total("with_invoice").alias("with_invoice"),
-        total("without_invoice").alias("without_invoice"),
-    ]
-    centers = ["centrocosto", "subcentrocosto"]
-    tier = F.when(F.grouping("subcentrocosto") == 1, "center").otherwise("subcenter")
-    subtotals = posted.groupingSets([centers, centers[:1]], *centers).agg(tier.alias("tier"), *figures)
-    # A rollup has no row at all for an empty table, so the grand total is an aggregate of its own.
-    grand_total = posted.agg(F.lit("all").alias("tier"), *figures)
-    return subtotals.unionByName(grand_total, allowMissingColumns=True).select(
-        "tier", *centers, "line_count", "reports", "with_invoice", "without_invoice"
+    # A rollup of no rows has no grand total, so one row of nulls goes in, and the groups of it alone come out.
+    padded = posted.unionByName(spark.range(1, numPartitions=1), allowMissingColumns=True)
+    tier = F.when(F.grouping_id() == 0, "subcenter").when(F.grouping_id() == 1, "center").otherwise("all")
+    return (
+        padded.rollup("centrocosto", "subcentrocosto")
+        .agg(
+            tier.alias("tier"),
+            or_zero(F.sum("line_count")).alias("line_count"),
+            F.count_distinct("codigo").alias("reports"),
+            total("with_invoice").alias("with_invoice"),
+            total("without_invoice").alias("without_invoice"),
+        )
+        .filter((F.col("line_count") > 0) | (F.col("tier") == "all"))
+        .select("tier", "centrocosto", "subcentrocosto", "line_count", "reports", "with_invoice", "without_invoice")
     )
 
 

@@ -23,7 +23,7 @@ from cuadre.functions.documents import (
 )
 from cuadre.functions.money import money, total
 from cuadre.operators.filters import where_equal, where_matches, within_days
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import lookup, with_details
 from cuadre.operators.running import accumulate, running_sum
 from cuadre.parameters import YEAR_END, YEAR_START, Day, parse_optional_day
 from cuadre.plans.ledger.entries import documents
@@ -33,6 +33,7 @@ from cuadre.sources.tables import read_tables
 
 EARLIEST_DAY = "1900-01-01"
 DOCUMENT_KEY = ("fechaaplicacion", "empleado", "numerodocumento", "tipodocumento")
+DOCUMENT_TEXTS = ("nombreempleado", "observaciones")
 
 # The amount columns of the statement by status, and the documents that each one holds.
 STATUS_COLUMNS = {
@@ -109,11 +110,10 @@ def line_statement(
     entries = selection.by_account_and_days(ledger)
     described = entries
     for side, table, code in (("advance", advances, "codigoconsignacion"), ("report", reports, "codigolegalizacion")):
-        texts = F.struct("nombreempleado", "observaciones").alias(side)
-        described = lookup(described, table.select(F.col(code).alias("numerodocumento"), texts), "numerodocumento")
+        texts = table.select(F.col(code).alias("numerodocumento"), F.struct(*DOCUMENT_TEXTS).alias(side))
+        described = with_details(described, texts, "numerodocumento", keys_from=entries)
     described = described.select(
-        *entries.columns,
-        *(F.coalesce(f"advance.{text}", f"report.{text}").alias(text) for text in ("nombreempleado", "observaciones")),
+        *entries.columns, *(F.coalesce(f"advance.{text}", f"report.{text}").alias(text) for text in DOCUMENT_TEXTS)
     )
     return _with_balance(selection.by_name(described), _amounts_by_type(), spread_like=entries)
 
@@ -150,7 +150,7 @@ def _descriptions(all_documents: DataFrame) -> DataFrame:
         greatest = [F.max(F.when(is_type(kind), F.col(text))) for kind in (ADVANCE, EXPENSE)]
         return F.coalesce(*greatest).alias(text)
 
-    return all_documents.groupBy("numerodocumento").agg(preferred("nombreempleado"), preferred("observaciones"))
+    return all_documents.groupBy("numerodocumento").agg(*map(preferred, DOCUMENT_TEXTS))
 
 
 def _amounts_by_type() -> dict[str, Column]:

@@ -80,6 +80,7 @@ def expense_category_model(
         if model is not None:
             model.save(f"{edition.path}/model")
             model = PipelineModel.load(f"{edition.path}/model")
-        predictions = edition.write("rows", predict_categories(model, lines.filter("NOT is_example").drop("is_example")))
+        others = lines.filter("NOT is_example").drop("is_example")
+        predictions = edition.write("rows", predict_categories(model, others))
         edition.write("accuracy", accuracy_per_category(predictions))
         return predictions

@@ -4,6 +4,8 @@ One area's months are too noisy to show a season, so the season and the growth a
 areas together, and each area supplies only its level:
 
     forecast(area, month) = level(area) * season(month)
+
+A past month is known by its `age`, the years before the forecast year, and its number in the calendar.
 """
 
 from collections.abc import Mapping
@@ -46,8 +48,9 @@ def monthly_advances(advances: DataFrame) -> DataFrame:
 
 def _growth(amounts: Mapping[tuple[int, int], float], trust: float) -> float:
     """The yearly growth factor, from the months that are also known a year earlier."""
-    pairs = [(amount, amounts[age + 1, month]) for (age, month), amount in amounts.items() if (age + 1, month) in amounts]
-    later, earlier = sum(pair[0] for pair in pairs), sum(pair[1] for pair in pairs)
+    comparable = [(age, month) for age, month in amounts if (age + 1, month) in amounts]
+    later = sum(amounts[age, month] for age, month in comparable)
+    earlier = sum(amounts[age + 1, month] for age, month in comparable)
     observed = min(max(later / earlier, GROWTH_RANGE[0]), GROWTH_RANGE[1]) if earlier > 0 else 1.0
     return 1 + (observed - 1) * GROWTH_DAMPING * trust
 
@@ -88,12 +91,15 @@ def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
     )
 
 
-def deposit_demand_forecast(spark: SparkSession, source: str, output: str | None = None, *, year: int = 2026) -> DataFrame:
+def deposit_demand_forecast(
+    spark: SparkSession, source: str, output: str | None = None, *, year: int = 2026
+) -> DataFrame:
     """Forecast each area's monthly advances for a year from the years before it, for treasury's cash planning.
 
     The edition also holds the summed `errors` of this forecast and of a twelfth of last year's total.
     """
-    forecast = forecast_year(materialize(monthly_advances(read_table(spark, source, ADVANCES)), "monthly-advances"), year)
+    monthly = materialize(monthly_advances(read_table(spark, source, ADVANCES)), "monthly-advances")
+    forecast = forecast_year(monthly, year)
     errors = forecast.agg(
         *(F.sum(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error") for name in ("forecast", "flat"))
     )

@@ -70,8 +70,8 @@ def distances_to_mean(members: DataFrame, means: DataFrame) -> DataFrame:
         )
     )
     unused = F.when(F.col("used") < F.col("categories"), F.col("length") - F.col("covered"))
-    distance = F.sqrt(F.col("gap") + F.greatest(unused, F.lit(0.0)))
-    return lookup(used, lengths, "segment", "inner").select("cedula", "line_count", "segment", distance.alias("distance"))
+    distance = F.sqrt(F.col("gap") + F.greatest(unused, F.lit(0.0))).alias("distance")
+    return lookup(used, lengths, "segment", "inner").select("cedula", "line_count", "segment", distance)
 
 
 def traveller_segments(spark: SparkSession, source: str, output: str | None = None, *, segments: int = 4) -> DataFrame:

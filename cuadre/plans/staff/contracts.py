@@ -36,9 +36,8 @@ def current_contracts(employees: DataFrame, contracts: DataFrame) -> DataFrame:
     records = first_per_key(employees, ["nrocedula"], descending("codigo")).select(
         "nrocedula", "nombre", "viaticante", "baseviaticos", F.trim("nrocedula").alias("person")
     )
-    return records.join(latest.select("person", "estado", *job), "person").select(
-        "nrocedula", "nombre", "cargo", "area", "estado", "ciudadcontratacion", "viaticante", "baseviaticos", "centrocosto"
-    )
+    shown = "nrocedula nombre cargo area estado ciudadcontratacion viaticante baseviaticos centrocosto".split()
+    return records.join(latest.select("person", "estado", *job), "person").select(shown)
 
 
 def expiries(employees: DataFrame, contracts: DataFrame, as_of: date, notice_days: int) -> DataFrame:

@@ -12,11 +12,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.functions.columns import quoted
 from cuadre.functions.dates import PLACEHOLDER_DATES, completed_years, real_date, whole_seconds
 from cuadre.functions.money import or_zero
 from cuadre.functions.text import decimal_from_text, id_number, normalized, yes_no
 from cuadre.operators.filters import where_matches
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import lookup, with_details
 from cuadre.parameters import YEAR_END, Day, parse_day
 from cuadre.plans.staff.contracts import NOTICE_DAYS
 from cuadre.plans.staff.layouts import ESTABLISHMENT_FIELDS, HISTORY_FIELDS
@@ -114,7 +115,8 @@ def establishment(
     gets_letter = F.col("contract_estado") == "Activo"
     if renewal_company:
         gets_letter &= normalized("contract_empresa") == normalized(F.lit(renewal_company))
-    joined = lookup(lookup(lookup(employee, first_starts, "person"), contract, "person"), benefit, "number").withColumns(
+    terms = with_details(contract, benefit, "number")
+    joined = with_details(lookup(employee, first_starts, "person"), terms, "person").withColumns(
         {
             **{f"benefit_{name}": yes_no(f"benefit_{name}") for name in BENEFIT_FLAGS},
             "derived_status": staff_status(F.col("benefit_estado"), F.col("contract_estado")),
@@ -151,8 +153,8 @@ def contract_history(employees: DataFrame, contracts: DataFrame, benefits: DataF
     )
     # The contract number is not shown here, so two contracts on equal terms are one row.
     terms = lookup(contract, benefit, "number", "inner").drop("number").distinct()
-    joined = lookup(terms, employee, "person", "inner")
-    return _in_layout(joined.withColumn("derived_age", completed_years("employee_fechanacimiento", as_of)), HISTORY_FIELDS)
+    aged = employee.withColumn("derived_age", completed_years("employee_fechanacimiento", as_of))
+    return _in_layout(lookup(terms, aged, "person", "inner"), HISTORY_FIELDS)
 
 
 def _shown(
@@ -160,12 +162,14 @@ def _shown(
 ) -> DataFrame:
     """A table's distinct join keys and shown fields, the latter named TABLE_COLUMN."""
     names = dict.fromkeys(field.removeprefix(f"{table}.") for field in fields.values() if field.startswith(f"{table}."))
-    shown = rows.select(*keys.values(), *(cleaned.get(name, name) for name in names))
-    return shown.toDF(*keys, *(f"{table}_{name}" for name in names)).distinct()
+    shown = [f"{name} AS {table}_{name}" for name in names]
+    return rows.withColumns({**keys, **cleaned}).selectExpr(*keys, *shown).distinct()
 
 
 def _in_layout(joined: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    return joined.selectExpr(*(f"{field.replace('.', '_')} AS `{column_name(title)}`" for title, field in fields.items()))
+    return joined.selectExpr(
+        *(f"{field.replace('.', '_')} AS {quoted(column_name(heading))}" for heading, field in fields.items())
+    )
 
 
 def _read_establishment(spark: SparkSession, source: str, as_of: Day, renewal_company: str | None) -> DataFrame:

@@ -12,7 +12,6 @@ from cuadre.plans.ledger.entries import personal_balances
 from cuadre.plans.staff.records import latest_records
 from cuadre.sources.schemas import EMPLOYEES, LEDGER
 from cuadre.sources.tables import read_table, read_tables
-from cuadre.sources.workspace import materialize
 
 IDENTIFIERS = ("nrocedula", "correopersonal", "telefono")
 
@@ -38,11 +37,10 @@ def chains_of_command(employees: DataFrame) -> DataFrame:
 def team_balances(employees: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per manager, their own advance balance and that of everyone below them."""
     balances = personal_balances(ledger).select(F.col("cedula").alias("node"), "saldo")
-    people = reporting_lines(employees).join(balances, "node", "left")
-    people = materialize(people.select("node", "parent", or_zero("saldo").alias("amount")), "people")
+    people = reporting_lines(employees)
     managers = people.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("direct_reports"))
     return (
-        descendant_totals(people)
+        descendant_totals(people.join(balances, "node", "left").withColumn("amount", or_zero("saldo")))
         .join(managers, "node")
         .select(
             F.col("node").alias("cedula"),

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 from cuadre.plans.sql import DISTINCT_LEDGER, SIGNED, id_number, key, real_date, total
-from cuadre.plans.staff.establishment import BENEFIT_AMOUNTS, column_name
+from cuadre.plans.staff.establishment import BENEFIT_AMOUNTS, BENEFIT_FLAGS, column_name
 from cuadre.plans.staff.layouts import ESTABLISHMENT_FIELDS, HISTORY_FIELDS
 
 
@@ -17,7 +17,7 @@ def _select_list(fields: Mapping[str, str], computed: Mapping[str, str]) -> str:
     return ", ".join(f'{computed.get(field, field)} AS "{column_name(heading)}"' for heading, field in fields.items())
 
 
-_FLAGS = ("employee.viaticante", "contract.pazysalvo", "benefit.autorizacionrodamiento", "benefit.autorizacionhorasextras")
+_FLAGS = ("employee.viaticante", "contract.pazysalvo", *(f"benefit.{name}" for name in BENEFIT_FLAGS))
 _COMPUTED_IN_BOTH = {
     **{flag: f"if({flag}, 'SI', 'NO')" for flag in _FLAGS},
     "employee.hora": "string_split(employee.hora, '.')[1]",

@@ -130,7 +130,8 @@ WORK_ORDER_LINEAGE_SQL = f"""
 WITH RECURSIVE links AS (
     SELECT {key("orden")} AS node, {key("orden_vieja_nueva")} AS replaced FROM basegeneralcostos WHERE node IS NOT NULL
 ), orders AS (
-    SELECT node AS orden, min(replaced) FILTER (replaced <> node AND replaced IN (SELECT node FROM links)) AS predecessor,
+    SELECT node AS orden,
+           min(replaced) FILTER (replaced <> node AND replaced IN (SELECT node FROM links)) AS predecessor,
            (SELECT ifnull(sum({LINE_AMOUNT}), 0) FROM linealegalizacion l WHERE trim(l.ot, ' ') = node) AS spent
     FROM links GROUP BY node
 ), descent AS (

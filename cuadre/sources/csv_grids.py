@@ -26,7 +26,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def number_records(lines: DataFrame) -> DataFrame:
-    """Join lines into records: `file`, `row_idx` from 0, and the record's `text`."""
+    """Join lines into records: `file`, `row_idx` from 0, and the record's `text`. Unpaired quotes are an error."""
     quotes = F.octet_length("text") - F.octet_length(F.replace(F.col("text"), F.lit('"')))
     so_far = Window.partitionBy("file", "block").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
     in_block = (
@@ -36,10 +36,14 @@ def number_records(lines: DataFrame) -> DataFrame:
     )
     starts = F.when(F.col("in_quotes") == 1, F.col("odd_starts")).otherwise(F.col("line") - F.col("odd_starts"))
     earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = earlier_blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_quotes = F.when(
+        F.sum("odd").over(whole_file) % 2 == 0, F.coalesce(F.sum("odd").over(earlier_blocks), F.lit(0)) % 2
+    ).otherwise(F.raise_error(F.concat(F.lit("a quote is never closed in "), "file")))
     blocks = (
         in_block.groupBy("file", "block")
         .agg(F.sum("odd").alias("odd"), F.max("line").alias("line"), F.sum("odd_before").alias("odd_starts"))
-        .withColumn("in_quotes", F.coalesce(F.sum("odd").over(earlier_blocks), F.lit(0)) % 2)
+        .withColumn("in_quotes", in_quotes)
         .select("file", "block", "in_quotes", F.coalesce(F.sum(starts).over(earlier_blocks), F.lit(0)).alias("before"))
     )
     numbered = in_block.join(blocks, ["file", "block"]).withColumn("row_idx", F.col("before") + starts - 1)

@@ -29,9 +29,9 @@ class LedgerLanding(StreamJob):
     """Append arriving ledger entries to a monthly table exactly once, setting unusable ones aside."""
 
     def start(self, entries: DataFrame) -> list[StreamingQuery]:
-        judged = entries.withColumn("reason", unusable_reason())
-        usable = first_deliveries(judged.filter(F.col("reason").isNull()).drop("reason"))
-        unusable = first_deliveries(judged.filter(F.col("reason").isNotNull()))
+        checked = entries.withColumn("reason", unusable_reason())
+        usable = first_deliveries(checked.filter(F.col("reason").isNull()).drop("reason"))
+        unusable = first_deliveries(checked.filter(F.col("reason").isNotNull()))
         # Few files per month, while a month that takes most of a batch is still written by many tasks.
         by_period = usable.withColumn("period", month_label("fechaaplicacion")).repartition(
             "period", F.shiftright("codigo", _BLOCK_BITS)
@@ -81,7 +81,8 @@ class DailyLedgerTotals(StreamJob):
     def start(self, entries: DataFrame) -> list[StreamingQuery]:
         totals = (
             first_deliveries(entries.filter(F.col("fechaaplicacion").isNotNull()))
-            .groupBy(day_of("fechaaplicacion").alias("fecha"), area_of("numerodocumento").alias("area"), "tipodocumento")
+            .withColumns({"fecha": day_of("fechaaplicacion"), "area": area_of("numerodocumento")})
+            .groupBy("fecha", "area", "tipodocumento")
             .agg(F.count("*").alias("entries"), total("valor").alias("amount"))
         )
         return [self.launch("totals", totals.writeStream.outputMode("update").foreachBatch(self._table().upsert))]

@@ -25,8 +25,8 @@ def test_listings_are_newest_first_with_undated_rows_on_top(spark, rough_source,
 def test_line_keys_sort_as_text(spark, source_of, output):
     source = source_of(legalizacion=[report(1, code="R")], linealegalizacion=[line(1, ot=ot) for ot in "abcdefghijk"])
     dataloads.monthly_dataload(spark, source, output)
-    rows = published(spark, output, "monthly_dataload")
-    assert [(row["LLAVE"], row["OT-CC"]) for row in rows[:4]] == [("R-1", "a"), ("R-10", "j"), ("R-11", "k"), ("R-2", "b")]
+    keys = [(row["LLAVE"], row["OT-CC"]) for row in published(spark, output, "monthly_dataload")]
+    assert keys[:4] == [("R-1", "a"), ("R-10", "j"), ("R-11", "k"), ("R-2", "b")]
 
 
 def test_period_load_ends_as_its_last_day_begins(spark, source_of):

@@ -46,8 +46,8 @@ def test_five_documents_in_three_statuses(spark, source_of, output):
 
 def test_ties_share_a_balance_and_every_status_moves_it(spark, source_of):
     source = source_of(consignacion=[advance(1, 100), advance(2, 10, estado="RECHAZADO")], legalizacion=[report(1, 40)])
-    rows = statements.account_statement_by_status(spark, source)
-    assert sorted(values(rows, "codigo", "consignacion_contabilizado", "saldo")) == [(1, 0, 60), (1, 100, 60), (2, 0, 70)]
+    rows = statements.account_statement_by_status(spark, source).select("codigo", "consignacion_contabilizado", "saldo")
+    assert sorted(rows.collect()) == [(1, 0, 60), (1, 100, 60), (2, 0, 70)]
 
 
 @pytest.mark.parametrize("job", STATEMENT_JOBS)

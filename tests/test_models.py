@@ -35,7 +35,8 @@ def test_rejected_reports_rank_above_accepted_ones(spark, sample_tables, output)
 
 
 def test_the_status_of_scored_reports_does_not_move_their_risk(spark, rough_source, source_of):
-    reports = [row | {"estado": "RECHAZADO"} if is_held_out(row) else row for row in rows_of(rough_source, "legalizacion")]
+    reports = rows_of(rough_source, "legalizacion")
+    reports = [row | {"estado": "RECHAZADO"} if is_held_out(row) else row for row in reports]
     changed = source_of(legalizacion=reports, linealegalizacion=rows_of(rough_source, "linealegalizacion"))
     risks = [values(report_rejection_model(spark, source), "codigo", "risk") for source in (rough_source, changed)]
     assert len(risks[0]) == sum(map(is_held_out, reports))
@@ -84,7 +85,8 @@ def test_forecast_against_a_twelfth_of_last_year(spark, sample_tables, output, s
 def test_later_advances_do_not_move_the_forecast(spark, sample_tables, source_of):
     source = sample_tables("sf0.001")
     past_only = source_of(consignacion=[row for row in rows_of(source, "consignacion") if not is_held_out(row)])
-    assert_same_rows(*(deposit_demand_forecast(spark, tables).drop("actual").collect() for tables in (source, past_only)))
+    forecasts = [deposit_demand_forecast(spark, tables).drop("actual").collect() for tables in (source, past_only)]
+    assert_same_rows(*forecasts)
 
 
 @pytest.mark.parametrize("tables", ["realistic", "rough"])
@@ -107,7 +109,9 @@ def test_segments_and_distances(spark, sample_tables, rough_source, output, tabl
         assert ((profiles - means) ** 2).sum() <= 0.5 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
-@pytest.mark.parametrize("job", [report_rejection_model, expense_category_model, deposit_demand_forecast, traveller_segments])
+@pytest.mark.parametrize(
+    "job", [report_rejection_model, expense_category_model, deposit_demand_forecast, traveller_segments]
+)
 def test_empty_tables_give_empty_results(spark, source_of, job):
     assert job(spark, source_of()).isEmpty()
 

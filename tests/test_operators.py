@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from cuadre.operators.components import connected_components, link_by_shared_value
 from cuadre.operators.hierarchy import descendant_totals, trace_to_root
 from cuadre.operators.intervals import best_covering
-from cuadre.operators.joins import lookup, mark_selected, with_known_key, with_new_key
+from cuadre.operators.joins import lookup, mark_selected, with_details, with_known_key, with_new_key
 from cuadre.operators.ordering import ascending, descending, sort_rows, top_per_key
 from cuadre.operators.quantiles import interpolated, nearest_rank, ranked_values
 from cuadre.operators.running import accumulate, running_max, running_sum
@@ -32,8 +32,8 @@ def frame(spark, schema, rows):
 
 
 def largest_share(rows):
-    sizes = values(rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max(rows.columns[-1])), "*", "n")
-    return max(size[-1] for size in sizes) / sum(size[-1] for size in sizes)
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
 
 
 @pytest.mark.parametrize("sort", [False, True])
@@ -92,7 +92,7 @@ def test_top_rows_per_key_are_cut_before_the_shuffle(spark, capsys):
     assert "2, Partial" in capsys.readouterr().out
 
 
-def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, capsys):
+def test_spark_splits_a_hot_key_of_these_joins_where_a_plain_join_does_not(spark, capsys):
     rows = spark.range(0, 200_000, 1, 16).selectExpr("if(id % 4 > 0, 0, id) AS key", "sha1(string(id)) AS filler")
     table = spark.range(0, 1000, 1, 4).groupBy(F.expr("id div 2 AS key")).count()
     small_cluster = {
@@ -111,6 +111,8 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, ca
     with temporary_settings(spark, small_cluster):
         assert is_split(lookup(rows, table, "key"))
         assert not is_split(rows.join(table, "key", "left"))
+        assert is_split(with_details(table, rows, "key"))
+        assert not is_split(lookup(table, rows, "key"))
 
 
 def test_lookup_refuses_keys_of_different_types(spark):
@@ -123,6 +125,8 @@ def test_key_lists_with_nulls_and_repeats(spark):
     listed = frame(spark, "key string", [("a",), ("a",), ("z",), (None,)])
     assert values(with_known_key(rows, listed, "key"), "key") == ["a", "a"]
     assert values(with_new_key(rows, listed, "key"), "key") == ["b"]
+    detailed = with_details(rows, listed.withColumn("detail", F.lit(1)), "key").collect()
+    assert_same_rows(detailed, [("a", 1)] * 4 + [("b", None), (None, None)])
     marked = mark_selected(rows, listed, "key", "mark").collect()
     assert_same_rows(marked, [("a", 1), ("a", 1), ("b", None), (None, None)])
 
@@ -139,9 +143,9 @@ def test_quantiles_are_exact(spark):
     rows = [(key, value) for key, numbers in groups.items() for value in [*numbers, None]]
     ranked = ranked_values(frame(spark, "key string, x double", rows), ["key"], "x")
     shares = [0.1, 0.25, 0.5, 0.75, 1.0]
-    found = ranked.groupBy("key").agg(F.array(*map(nearest_rank, shares)), F.array(*map(interpolated, shares))).collect()
-    assert len(found) == len(groups)
-    for key, by_rank, by_interpolation in found:
+    found = ranked.groupBy("key").agg(F.array(*map(nearest_rank, shares)), F.array(*map(interpolated, shares)))
+    assert found.count() == len(groups)
+    for key, by_rank, by_interpolation in found.collect():
         ordered = sorted(groups[key])
         assert by_rank == [ordered[math.ceil(len(ordered) * share) - 1] for share in shares]
         assert by_interpolation == pytest.approx(np.quantile(ordered, shares))
@@ -217,5 +221,8 @@ def test_best_covering_interval_equals_trying_all(spark):
         frame(spark, "key string, first_day date, last_day date, candidate int", intervals),
         "key",
     )
-    covering = {(key, day): [c for k, first, last, c in intervals if k == key and first <= day <= last] for key, day in days}
+    covering = {
+        (key, day): [candidate for owner, first, last, candidate in intervals if owner == key and first <= day <= last]
+        for key, day in days
+    }
     assert_same_rows(found.collect(), [(*probe, max(best)) for probe, best in covering.items() if best])

@@ -13,7 +13,8 @@ from tests.compare import assert_same_rows
 from tests.tables import values
 
 # Made-up cells that are hard on a CSV reader.
-AWKWARD = ["", " a ", "007", ",", '"', '""', '",\n"', "\\", '\\"', "a\nb\n\nc", "\r", "x\r\n", "#", "NULL", "ñ😀", "\t", ";"]
+AWKWARD = ["", " a ", "007", ",", '"', '""', '",\n"', "\\", '\\"', "#", "NULL", "ñ😀", "\t", ";"]
+AWKWARD += ["a\nb\n\nc", "\r", "x\r\n"]
 
 
 def padded(cells):
@@ -50,6 +51,13 @@ def test_a_file_whose_path_names_no_workbook_stops_the_landing(spark, tmp_path):
         landing.sheet_file_landing(spark, str(tmp_path))
 
 
+def test_an_unclosed_quote_stops_the_landing(spark, tmp_path):
+    (tmp_path / "libro=1").mkdir()
+    (tmp_path / "libro=1/hoja=BASE.csv").write_text('a,"cut off\nb,c\n')
+    with pytest.raises(Exception, match="a quote is never closed in .*hoja=BASE.csv"):
+        landing.sheet_file_landing(spark, str(tmp_path))
+
+
 def test_landed_files_feed_the_load(spark, tmp_path, source_of, output):
     write_csv(tmp_path / "in/libro=1/hoja=BASE.csv", [["ORDEN", "VR. CONTRATADO"], ["5", "$ 1,5"]], delimiter=";")
     landing.sheet_file_landing(spark, str(tmp_path / "in"), output, separator=";")
@@ -69,7 +77,8 @@ WORKBOOK_PARTS = {
     "xl/sharedStrings.xml": f"<sst {MAIN}><si><t>ORDEN</t></si><si><r><t> a</t></r><r><t>ñ </t></r></si></sst>",
     "xl/styles.xml": f"""<styleSheet {MAIN}><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/>
         <numFmt numFmtId="165" formatCode="[Red]#,##0&quot; días&quot;"/></numFmts>
-        <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
+        <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
+        </styleSheet>""",
     "xl/worksheets/sheet1.xml": f"<worksheet {MAIN}><sheetData><row><c><v>1</v></c></row></sheetData></worksheet>",
     "xl/worksheets/sheet2.xml": f"""<worksheet {MAIN}><sheetData>
         <row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c><c r="AK2"><v>9</v></c></row>

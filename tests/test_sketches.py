@@ -23,7 +23,8 @@ def source(request, rough_source, source_of):
         legalizacion=[report(1, ciudad=" cali")],
         linealegalizacion=[line(1, f"{random.lognormvariate(10, 2):.2f}", ot=order) for order in orders],
         transaccionviaticos=[
-            entry(n, f"202{n % 2}-0{n % 3 + 1}-01", "C", 1, empleado=str(random.randrange(50_000))) for n in range(80_000)
+            entry(n, f"202{n % 2}-0{n % 3 + 1}-01", "C", 1, empleado=str(random.randrange(50_000)))
+            for n in range(80_000)
         ],
     )
 

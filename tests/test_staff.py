@@ -87,7 +87,8 @@ def test_lookup_of_one_id_prefers_the_dated_contract(spark, source):
 
 
 def test_notice_period_includes_its_last_day(spark, source):
-    assert values(contracts.hr_expiry_notices(spark, source, day="2023-01-31"), "kind", "days_left") == [("contract", 35)]
+    notices = contracts.hr_expiry_notices(spark, source, day="2023-01-31")
+    assert values(notices, "kind", "days_left") == [("contract", 35)]
     assert contracts.hr_expiry_notices(spark, source, day="2023-01-30").isEmpty()
 
 
@@ -98,5 +99,6 @@ def test_overlapping_contracts_count_a_person_once(spark, source_of):
             contract("K2", "1", "2026-02-10", fecharetiro="2026-03-30"),
         ]
     )
-    months = workforce.monthly_headcount(spark, source, first_month="2026-01", last_month="2026-04").orderBy("month_end")
-    assert values(months, "headcount", "starters", "leavers") == [(1, 0, 0), (1, 1, 1), (0, 0, 1), (0, 0, 0)]
+    months = workforce.monthly_headcount(spark, source, first_month="2026-01", last_month="2026-04")
+    figures = values(months.orderBy("month_end"), "headcount", "starters", "leavers")
+    assert figures == [(1, 0, 0), (1, 1, 1), (0, 0, 1), (0, 0, 0)]

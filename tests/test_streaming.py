@@ -144,7 +144,8 @@ def test_snapshots_bound_what_a_reader_merges(spark, output):
     table = UpsertTable(spark, output, "key bigint, value int", latest_wins("key"), snapshot_every=3)
     assert table.read().collect() == []
     for batch_id in (0, 1, 2, 2, 3, 3):
-        table.upsert(spark.range(batch_id, batch_id + 2, 1, 1).selectExpr("id AS key", f"{batch_id} AS value"), batch_id)
+        changes = spark.range(batch_id, batch_id + 2, 1, 1).selectExpr("id AS key", f"{batch_id} AS value")
+        table.upsert(changes, batch_id)
     assert sorted(table.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
     assert sorted({Path(file).parent.name for file in table.read().inputFiles()}) == ["changes", "snapshot"]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2

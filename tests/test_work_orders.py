@@ -80,7 +80,8 @@ def test_upsert_twice_changes_nothing(spark, source, output):
 
 
 def test_headings_that_collide_after_cleaning_get_suffixes(spark, source):
-    names = values(inspection.sheet_column_names(spark, source).filter("libro = 1").orderBy("cell_index"), "column_name")
+    layout = inspection.sheet_column_names(spark, source).filter("libro = 1")
+    names = values(layout.orderBy("cell_index"), "column_name")
     assert names[:9] == ["op", "orden", "vr_contratado", "orden_1", "ubicaci_n", "a_b", "a_b_1", "col", "col_1"]
 
 
