@@ -1,24 +1,24 @@
 """Group employees into kinds of traveller by the mix of expense categories that they report."""
 
-from functools import partial
+from itertools import combinations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.text import label, trimmed_key
 from cuadre.operators.joins import lookup
 from cuadre.operators.ordering import ascending, descending
 from cuadre.plans.expenses.lines import read_reported_lines
-from cuadre.session import run_together
 from cuadre.sources.publication import Publication
 from cuadre.sources.workspace import job_folder, materialize
 
 # Segments are found on this many of the most widely used categories. Means and distances use them all.
 MAX_DIMENSIONS = 256
-# K-means can settle on a poor split, so the best of several starts is kept.
-STARTS = 3
+# How many small clusters k-means finds for each segment that is wanted.
+CLUSTERS_PER_SEGMENT = 8
 
 
 def category_shares(reported: DataFrame) -> DataFrame:
@@ -30,18 +30,46 @@ def category_shares(reported: DataFrame) -> DataFrame:
     return shares.select("cedula", "line_count", "categoria", (F.col("count") / F.col("line_count")).alias("share"))
 
 
-def assign_segments(shares: DataFrame, segments: int) -> DataFrame:
-    """Each employee's `segment`, found by k-means on their shares."""
+def merge_centers(centers: list[np.ndarray], sizes: list[int], wanted: int) -> list[list[float]]:
+    """Merge clusters two at a time, always the two that add the least variance (Ward's rule)."""
+    clusters = [(center, size) for center, size in zip(centers, sizes) if size]
+
+    def added_variance(pair: tuple[int, int]) -> float:
+        (left, left_size), (right, right_size) = (clusters[index] for index in pair)
+        return left_size * right_size / (left_size + right_size) * np.sum((left - right) ** 2)
+
+    while len(clusters) > wanted:
+        closest = min(combinations(range(len(clusters)), 2), key=added_variance)
+        points, weights = zip(*(clusters.pop(index) for index in reversed(closest)))
+        clusters.append((np.average(points, axis=0, weights=weights), sum(weights)))
+    return [center.tolist() for center, _ in sorted(clusters, key=lambda cluster: -cluster[1])]
+
+
+def _nearest(centers: list[list[float]]) -> Column:
+    def squared_distance(center: list[float]) -> Column:
+        gaps = F.zip_with("profile", F.lit(center), lambda share, mean: share - mean)
+        return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
+
+    ranked = [F.struct(squared_distance(center), F.lit(index).alias("segment")) for index, center in enumerate(centers)]
+    return F.array_min(F.array(ranked))["segment"]
+
+
+def assign_segments(shares: DataFrame, segments: int, seed: int = 0) -> DataFrame:
+    """Each employee's `segment`; the largest is number 0.
+
+    Asked for four clusters outright, k-means often spends one on a few employees with a single line.
+    So it finds many small clusters, their centres are merged, and everyone goes to the nearest result.
+    """
     usage = shares.groupBy("categoria").count().orderBy(*descending("count"), *ascending("categoria"))
     categories = [row.categoria for row in usage.take(MAX_DIMENSIONS)]
     if not categories:
         return shares.select("cedula", F.lit(0).alias("segment"))
     coordinates = [F.max(F.when(F.col("categoria") == name, F.col("share")).otherwise(0.0)) for name in categories]
     profiles = materialize(shares.groupBy("cedula").agg(F.array(coordinates).alias("profile")), "profiles")
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    starts = [KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment") for seed in range(STARTS)]
-    models = run_together(shares.sparkSession, *(partial(start.fit, points) for start in starts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).select("cedula", "segment")
+    points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
+    model = KMeans(k=CLUSTERS_PER_SEGMENT * segments, maxIter=5, seed=seed).fit(points)
+    centers = merge_centers(model.clusterCenters(), model.summary.clusterSizes, segments)
+    return profiles.select("cedula", _nearest(centers).alias("segment"))
 
 
 def mean_profiles(members: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from cuadre.plans import sql
 from cuadre.plans.models.categories import expense_category_model
 from cuadre.plans.models.forecast import deposit_demand_forecast
 from cuadre.plans.models.rejection import report_rejection_model
-from cuadre.plans.models.segments import traveller_segments
+from cuadre.plans.models.segments import merge_centers, traveller_segments
 from tests.compare import assert_same_rows, connect
 from tests.tables import advance, line, published, report, values
 
@@ -109,6 +109,11 @@ def test_segments_and_distances(spark, sample_tables, rough_source, output, tabl
         assert ((profiles - means) ** 2).sum() <= 0.5 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_a_tiny_distant_cluster_is_merged_before_two_large_ones():
+    centers = [np.array([place]) for place in (0.0, 1.0, 4.0, 9.0)]
+    assert merge_centers(centers, [200, 99, 1, 0], 2) == [[0.0], [pytest.approx(1.03)]]
+
+
 @pytest.mark.parametrize(
     "job", [report_rejection_model, expense_category_model, deposit_demand_forecast, traveller_segments]
 )
