@@ -42,11 +42,13 @@ def assert_same_rows(found: list, expected: list) -> None:
     assert len(found) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
-    """The same column names, types and rows as the statement gives on the source's tables."""
+def assert_matches_sql(result: DataFrame, sql: str, source: str) -> int:
+    """The same column names, types and rows as the statement gives on the source's tables; returns how many."""
     with connect(source) as connection:
         expected = connection.sql(sql)
         types = [str(column_type).lower() for column_type in expected.types]
         declared = [(name, _SPARK_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
         assert result.dtypes == declared, f"{set(result.dtypes) ^ set(declared)}"
-        assert_same_rows(result.collect(), expected.fetchall())
+        rows = result.collect()
+        assert_same_rows(rows, expected.fetchall())
+    return len(rows)

@@ -19,6 +19,12 @@ AMOUNT_CELLS = ["$ 1.234.567,89", "1500.5", " 2.000 ", "-$ 7,5", "1,2,3", "12d",
 STATUSES = ["CONTABILIZADO"] * 4 + [" Contabilizado ", "contabilizado", "NO CONTABILIZADO", "EN FIRME", "pendiente "]
 STAFF_STATUSES = ["Activo", "Activo", "Terminado", "Terminado", "Inactivo", "activo", "Activo ", "A", "", " "]
 
+# Made-up chat statements, some of them destructive; they are only ever screened.
+STATEMENTS = [
+    *("SELECT 1", " \n```SQL\n select * from Legalizacion\n```\t", "``````", "```sql```select 1```", "```", "", "hola"),
+    *("select updated_at, drop from consignacion", "SELECT * FROM pg_tables", "SELECT 1 ```\n;", "DELETE FROM x"),
+]
+
 BY_TYPE = {
     "string": ["a", "B", "b ", "ñ", ""],
     "bigint": [1, 2, 3],
@@ -47,17 +53,12 @@ BY_COLUMN = {
     "contrato.estado beneficio.estado": STAFF_STATUSES,
     "correopersonal telefono": [*(f"v{number}" for number in range(150)), " V1", "", " "],
     "legalizacion": [1] * 20 + list(range(1, 70)),
+    "tipodocumento": ["CONSIGNACION", "LEGALIZACION"] * 4 + ["AJUSTE", "consignacion", "LEGALIZACION "],
+    "sentencia": STATEMENTS,
     "hora": ["08:00:00", "08:00:00.5"],
 }
 SIZES = {"transaccionviaticos": 400, "linealegalizacion": 300, "establecimiento": 30, "contrato": 45, "otviaticos": 15}
 
-# Made-up chat statements, some of them destructive; they are only ever screened.
-STATEMENTS = [
-    *("SELECT 1", " \n```SQL\n select * from Legalizacion\n```\t", "``````", "```sql```select 1```", "```", "", "hola"),
-    *("select updated_at, drop from consignacion", "SELECT * FROM pg_tables", "SELECT 1 ```\n;", "DELETE FROM x"),
-]
-BY_COLUMN["sentencia"] = STATEMENTS
-
 PRIMARY_HEADINGS = ["OP", "Orden ", "ORDEN", "VR. CONTRATADO", "Cajas\nMenores", "UBICACIÓN", "UBICACION", "Estado"]
 SERVICE_HEADINGS = ["NUMERO OS", "Cliente", "CLIENTE", "Subc. Costos", "CC", "ciudad", "Valor presupuestado"]
 STRAY_HEADINGS = [None, None, " nan", "%", "A B", "A_B", "a b 1", "col_1"]

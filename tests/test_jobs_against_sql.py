@@ -23,10 +23,17 @@ STATEMENTS["guarded_sql"] = STATEMENTS.pop("invoiced_per_report_and_category")
 
 
 @pytest.fixture(scope="module", params=["realistic", "rough", "empty"])
-def source(request, sample_tables, rough_source, source_of):
-    return {"realistic": sample_tables("sf0.01"), "rough": rough_source, "empty": source_of()}[request.param]
+def tables(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def source(tables, sample_tables, rough_source, source_of):
+    return {"realistic": sample_tables("sf0.01"), "rough": rough_source, "empty": source_of()}[tables]
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_sql(spark, source, job):
-    assert_matches_sql(JOBS[job](spark, source), STATEMENTS[job], source)
+def test_job_matches_its_sql(spark, tables, source, job):
+    result = JOBS[job](spark, source)
+    row_count = assert_matches_sql(result, STATEMENTS[job], source)
+    assert row_count > 0 or tables == "empty", "these tables give the job nothing to get wrong"
