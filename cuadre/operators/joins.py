@@ -36,11 +36,18 @@ def with_details(rows: DataFrame, details: DataFrame, key: str, keys_from: DataF
 
     Spark cannot split the optional side of an outer join. So each key without details gets one row of
     nulls, which makes the join an inner one, and that can be split on both sides. If `rows` are costly
-    to compute, `keys_from` can be a cheaper table that has at least their keys.
+    to compute, `keys_from` can be a cheaper table that has at least their non-null keys.
     """
-    keys = (rows if keys_from is None else keys_from).select(key).distinct()
     present = details.filter(F.col(key).isNotNull())
-    fillers = keys.join(present.select(key).distinct(), key, "left_anti")
+    wanted = (rows if keys_from is None else keys_from).select(key).union(rows.sparkSession.sql("SELECT NULL"))
+    fillers = (
+        wanted.withColumn("_present", F.lit(False))
+        .union(present.select(key, F.lit(True)))
+        .groupBy(key)
+        .agg(F.max("_present").alias("_present"))
+        .filter("NOT _present")
+        .select(key)
+    )
     return lookup(rows, present.unionByName(fillers, allowMissingColumns=True), key, "inner", null_safe=True)
 
 

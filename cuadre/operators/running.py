@@ -24,6 +24,8 @@ from cuadre.functions.columns import ColumnOrName, column, quoted
 SLICES_PER_PARTITION = 8
 MAX_CUTS = 30_000
 
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 class Measure(NamedTuple):
     """What to accumulate: a value, its aggregate, and how two partial results combine."""
@@ -62,14 +64,13 @@ def accumulate(
     With `sort`, the slices are dealt out by range instead of by hash, so the same shuffle also leaves
     the result sorted by the key, with nulls last, and then by the order.
     """
-    is_cut, slice_number = _draw_cuts(rows if spread_like is None else spread_like, key, order)
-    totals = _slice_totals(rows.filter(is_cut).withColumn("_cut_slice", slice_number), key, measures)
+    cuts = _CutPoints(rows if spread_like is None else spread_like, key, order)
+    totals = _slice_totals(cuts.assign_slices(rows.filter(cuts.key_is_cut)), key, measures)
 
     # Rows that equal a cut point form a slice in which all tie, so its closing value is theirs.
     # They need no window, which lets even a huge run of tied rows stay spread over many tasks.
     on_cut = F.col("_slice") % 2 == 1
-    sliced = rows.withColumn("_slice", F.when(is_cut, slice_number).otherwise(0))
-    sliced = sliced.withColumn("_spread", F.when(on_cut, F.spark_partition_id()))
+    sliced = cuts.assign_slices(rows).withColumn("_spread", F.when(on_cut, F.spark_partition_id()))
     parts = [*key, "_slice", "_spread"]
     if sort:
         sliced = sliced.withColumns({f"_no_{name}": F.isnull(name) for name in key})
@@ -94,40 +95,47 @@ def _wanted_cuts(spark: SparkSession) -> int:
     return min(SLICES_PER_PARTITION * partitions, MAX_CUTS * 9 // 10)
 
 
-def _draw_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> tuple[Column, Column]:
-    """Draw at most `MAX_CUTS` cut points; return whether a row's key has one, and the row's slice number.
+class _CutPoints:
+    """At most `MAX_CUTS` positions drawn from a table. They are literals of the plan, so retried tasks cut alike."""
 
-    The cut points become literals of the plan, so a task that runs again cuts its rows alike.
-    """
-    position = F.struct(*(column(part).alias(f"p{index}") for index, part in enumerate([*key, *order])))
-    hashed_key = f"xxhash64({', '.join(map(quoted, key))})"
-    positions = rows.select(position.alias("position"), F.expr(hashed_key).alias("key_hash"))
-    share = min(1.0, _wanted_cuts(rows.sparkSession) / max(rows.count(), 1))
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    drawn = positions.sample(share, seed=0).select(F.to_json("position", exact_times), "key_hash").collect()
-    key_hashes = dict(drawn[:MAX_CUTS])
-
-    array_type = ArrayType(positions.schema["position"].dataType)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(key_hashes)}]"), array_type, exact_times))
-    listed = ", ".join(f"{key_hash}L" for key_hash in sorted(set(key_hashes.values())))
-    is_cut = F.expr(f"{hashed_key} IN ({listed})") if listed else F.lit(False)
-    return is_cut, _slice_number(position, cuts, len(key_hashes))
-
-
-def _slice_number(position: Column, cuts: Column, cut_count: int) -> Column:
-    """Twice the number of cut points below the position, by binary search, plus 1 if it is one of them."""
-    steps = F.lit([2**bit for bit in reversed(range(max(cut_count, 1).bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(F.get(cuts, below + step - 1) < position, below + step).otherwise(below),
-        lambda below: 2 * below + F.get(cuts, below).eqNullSafe(position).cast("int"),
-    )
+    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> None:
+        self.position = F.struct(*(column(part).alias(f"p{index}") for index, part in enumerate([*key, *order])))
+        hashed_key = f"xxhash64({', '.join(map(quoted, key))})"
+        positions = rows.select(self.position.alias("position"), F.expr(hashed_key).alias("key_hash"))
+        share = min(1.0, _wanted_cuts(rows.sparkSession) / max(rows.count(), 1))
+        drawn = positions.sample(share, seed=0).orderBy("position").limit(MAX_CUTS)
+        key_hashes = dict(drawn.select(F.to_json("position", _EXACT_TIMES), "key_hash").collect())
+
+        listed = ", ".join(f"{key_hash}L" for key_hash in sorted(set(key_hashes.values())))
+        self.key_is_cut = F.expr(f"{hashed_key} IN ({listed})") if listed else F.lit(False)
+
+        def as_array(texts: list[str]) -> Column:
+            array_type = ArrayType(positions.schema["position"].dataType)
+            return F.from_json(F.lit(f"[{','.join(texts)}]"), array_type)
+
+        # The levels of a binary search tree: the middle point, then the two quarter points, and so on.
+        points = list(key_hashes)
+        steps = [2**bit for bit in reversed(range(len(points).bit_length()))]
+        self.levels = [as_array(points[step - 1 :: 2 * step]) for step in steps]
+        self.points = as_array(points)
+
+    def assign_slices(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`: twice the number of cut points below the row, plus 1 if it is one; 0 for uncut keys.
+
+        The search takes one projection per level, which keeps it in generated code. Its result passes
+        through a one-row generator, or the optimizer would trace it back, inlining every level into the next.
+        """
+        here, node = F.col("_position"), F.col("_slice")
+        rows = rows.withColumns({"_position": F.when(self.key_is_cut, self.position), "_slice": F.lit(0)})
+        for level in self.levels:
+            rows = rows.withColumn("_slice", 2 * node + F.when(here > F.get(level, node), 1).otherwise(0))
+        is_point = F.when(here == F.get(self.points, node), 1).otherwise(0)
+        return rows.withColumn("_slice", F.explode(F.array(2 * node + is_point))).drop("_position")
 
 
 def _slice_totals(cut_rows: DataFrame, key: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     """Each measure before and after every slice of the keys that are cut: at most 3 x `MAX_CUTS` rows."""
-    per_slice = cut_rows.groupBy(*key, "_cut_slice").agg(
+    per_slice = cut_rows.groupBy(*key, F.col("_slice").alias("_cut_slice")).agg(
         *(m.aggregate(m.value).alias(name) for name, m in measures.items())
     )
     slices = Window.partitionBy(*key).orderBy("_cut_slice")

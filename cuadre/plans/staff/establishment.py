@@ -115,8 +115,10 @@ def establishment(
     gets_letter = F.col("contract_estado") == "Activo"
     if renewal_company:
         gets_letter &= normalized("contract_empresa") == normalized(F.lit(renewal_company))
-    terms = with_details(contract, benefit, "number")
-    joined = with_details(lookup(employee, first_starts, "person"), terms, "person").withColumns(
+    people = employees.select(F.trim("nrocedula").alias("person"))
+    numbers = contracts.select(F.trim("numerocontrato").alias("number"))
+    employed = with_details(lookup(employee, first_starts, "person"), contract, "person", keys_from=people)
+    joined = with_details(employed, benefit, "number", keys_from=numbers).withColumns(
         {
             **{f"benefit_{name}": yes_no(f"benefit_{name}") for name in BENEFIT_FLAGS},
             "derived_status": staff_status(F.col("benefit_estado"), F.col("contract_estado")),

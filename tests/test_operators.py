@@ -76,6 +76,16 @@ def test_one_key_with_all_rows_is_spread_over_the_tasks(spark, place, sort):
         assert largest_share(accumulate(rows, ["key"], ["place"], {"n": running_sum(F.lit(1))}, sort=sort)) < 0.3
 
 
+def test_the_plan_stays_small_with_the_cut_points_of_a_large_cluster(spark, capsys):
+    rows = spark.range(0, 100_000, 1, 4).selectExpr("id % 2 AS key", "id")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        counted = accumulate(rows, ["key"], ["id"], {"n": running_sum(F.lit(1))})
+    wrong = counted.filter("NOT n <=> id div 2 + 1")
+    wrong.explain()
+    assert len(capsys.readouterr().out) < 2_000_000
+    assert wrong.count() == 0
+
+
 def test_sort_spreads_ties_and_puts_null_as_the_greatest_value(spark):
     tied = spark.range(0, 6400, 1, 32).selectExpr("id div 6000 AS key")
     with temporary_settings(spark, NO_COALESCING):
