@@ -1,6 +1,6 @@
 """Every job that can be run by name."""
 
-from cuadre.plans.audits import claims, links, reconciliation
+from cuadre.plans.audits import claims, links, reconciliation, staff_numbers
 from cuadre.plans.chat import answers, guard, preview, screening
 from cuadre.plans.closing import landing as table_landing
 from cuadre.plans.closing import month_end
@@ -83,6 +83,7 @@ _JOBS = (
     reconciliation.ledger_document_reconciliation,
     reconciliation.report_total_vs_lines,
     links.link_integrity_audit,
+    staff_numbers.staff_number_audit,
     claims.duplicate_expense_claims,
     claims.expense_outliers,
     table_landing.erp_table_landing,

@@ -19,7 +19,7 @@ from cuadre.plans.chat.guard import StatementError
 from cuadre.session import build_session
 from cuadre.sources.publication import Publication
 from cuadre.sources.tables import SOURCE_SETTING, source_location
-from cuadre.sources.workspace import OUTPUT_SETTING, job_folder
+from cuadre.sources.workspace import OUTPUT_SETTING, job_folder, scratch_scope
 
 log = logging.getLogger("cuadre")
 
@@ -92,9 +92,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     started = time.monotonic()
     try:
         spark = build_session(f"cuadre {given.job}", settings=dict(given.conf))
-        result = run_job(spark, given.job, given.source, given.output, **options)
-        if given.show:
-            result.show(given.show, truncate=False, vertical=given.job == "ask")
+        with scratch_scope(spark):
+            result = run_job(spark, given.job, given.source, given.output, **options)
+            if given.show:
+                result.show(given.show, truncate=False, vertical=given.job == "ask")
     except Exception as error:
         log.error("%s failed: %s", given.job, error, exc_info=not isinstance(error, (ValueError, StatementError)))
         return 1

@@ -1,6 +1,7 @@
 """The audits in plain DuckDB SQL."""
 
-from cuadre.plans.sql import CATEGORY, LINE_AMOUNT, REPORTED_LINES, is_posted, key, total
+from cuadre.plans.sql import CATEGORY, LINE_AMOUNT, REPORTED_LINES, id_number, is_posted, key, number, total
+from cuadre.plans.staff.records import ACCOUNT_NUMBERS, BENEFIT_AMOUNTS
 
 LEDGER_DOCUMENT_RECONCILIATION_SQL = f"""
 WITH stated AS (
@@ -73,3 +74,14 @@ LINK_INTEGRITY_AUDIT_SQL = " UNION ALL ".join(
         _link("benefit_contract", "beneficio", "contrato", "contrato", "numerocontrato"),
     ]
 )
+
+STAFF_NUMBER_AUDIT_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{name}' AS column_name, {name} AS value, count(*) AS row_count
+        FROM {table} WHERE {key(name)} IS NOT NULL AND {parsed} IS NULL GROUP BY {name}"""
+    for table, name, parsed in (
+        *(("establecimiento", name, id_number(name)) for name in ("nrocedula", "nrohijos")),
+        *(("contrato", name, number(name, 30, 0)) for name in ACCOUNT_NUMBERS),
+        ("contrato", "riesgoarl", number("riesgoarl", 12, 6)),
+        *(("beneficio", name, number(name)) for name in BENEFIT_AMOUNTS),
+    )
+)

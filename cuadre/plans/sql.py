@@ -14,6 +14,13 @@ def id_number(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, ' *[0-9]{{1,18}} *') THEN trim({text})::BIGINT END"
 
 
+def number(text: str, digits: int = 16, decimals: int = 2) -> str:
+    """A number held as text, or null."""
+    fraction = rf"(\.[0-9]{{1,{decimals}}})?" if decimals else ""
+    return f"""CASE WHEN regexp_full_match({text}, ' *-?[0-9]{{1,{digits}}}{fraction} *')
+               THEN trim({text})::DECIMAL({digits + decimals},{decimals}) END"""
+
+
 def key(text: str) -> str:
     """Trimmed text, null if blank."""
     return f"nullif(trim({text}, ' '), '')"

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from cuadre.functions.columns import quoted
 from cuadre.functions.dates import PLACEHOLDER_DATES, completed_years, real_date, whole_seconds
 from cuadre.functions.money import or_zero
-from cuadre.functions.text import decimal_from_text, id_number, normalized, yes_no
+from cuadre.functions.text import normalized, yes_no
 from cuadre.operators.filters import where_matches
 from cuadre.operators.joins import lookup, with_details
 from cuadre.parameters import YEAR_END, Day, parse_day
 from cuadre.plans.staff.contracts import NOTICE_DAYS
 from cuadre.plans.staff.layouts import ESTABLISHMENT_FIELDS, HISTORY_FIELDS
+from cuadre.plans.staff.records import read_numbers
 from cuadre.sources.reports import Report
 from cuadre.sources.schemas import BENEFITS, CONTRACTS, EMPLOYEES
 from cuadre.sources.tables import read_tables
@@ -29,16 +30,6 @@ from cuadre.sources.tables import read_tables
 ACTIVE = "A"
 RETIRED = "RET"
 
-BENEFIT_AMOUNTS = (
-    "salario",
-    "auxilioalimentacionmensual",
-    "auxilioalimentacionquincenal",
-    "auxiliovivienda",
-    "rodamiento",
-    "baserodamiento",
-    "valormaximobono",
-    "capacidadendeudamiento",
-)
 BENEFIT_FLAGS = ("autorizacionrodamiento", "autorizacionhorasextras")
 
 
@@ -78,8 +69,7 @@ def establishment(
         ESTABLISHMENT_FIELDS,
         keys={"person": F.trim("nrocedula")},
         cleaned={
-            "nrocedula": id_number("nrocedula"),
-            "nrohijos": id_number("nrohijos"),
+            **read_numbers(EMPLOYEES),
             "viaticante": yes_no("viaticante"),
             "baseviaticos": or_zero("baseviaticos"),
             "hora": whole_seconds("hora"),
@@ -91,9 +81,8 @@ def establishment(
         ESTABLISHMENT_FIELDS,
         keys={"person": F.trim("establecimiento"), "number": F.trim("numerocontrato")},
         cleaned={
+            **read_numbers(CONTRACTS),
             "numerocontrato": F.trim("numerocontrato"),
-            **{name: decimal_from_text(name, 30, 0) for name in ("cuenta", "tipocontable", "cuentanomina")},
-            "riesgoarl": decimal_from_text("riesgoarl", 12, 6),
             "fechainicioetapaproductiva": real_date("fechainicioetapaproductiva", PLACEHOLDER_DATES[:1]),
             "fecharetiro": real_date("fecharetiro"),
         },
@@ -104,8 +93,8 @@ def establishment(
         ESTABLISHMENT_FIELDS,
         keys={"number": F.trim("contrato")},
         cleaned={
+            **read_numbers(BENEFITS),
             "contrato": F.trim("contrato"),
-            **{name: decimal_from_text(name) for name in BENEFIT_AMOUNTS},
             **{name: F.coalesce(name, F.lit(False)) for name in BENEFIT_FLAGS},
         },
     )

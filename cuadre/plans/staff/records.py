@@ -1,10 +1,40 @@
 """Views of the staff tables that several reports share."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.text import trimmed_key
+from cuadre.functions.text import decimal_from_text, id_number, trimmed_key
 from cuadre.operators.ordering import descending, first_per_key
+from cuadre.sources.schemas import BENEFITS, CONTRACTS, EMPLOYEES
+
+BENEFIT_AMOUNTS = (
+    "salario",
+    "auxilioalimentacionmensual",
+    "auxilioalimentacionquincenal",
+    "auxiliovivienda",
+    "rodamiento",
+    "baserodamiento",
+    "valormaximobono",
+    "capacidadendeudamiento",
+)
+ACCOUNT_NUMBERS = ("cuenta", "tipocontable", "cuentanomina")
+
+# The columns in which the staff system holds numbers as text, and how each is read.
+TEXT_NUMBERS = {
+    EMPLOYEES: dict.fromkeys(("nrocedula", "nrohijos"), id_number),
+    CONTRACTS: {
+        **dict.fromkeys(ACCOUNT_NUMBERS, partial(decimal_from_text, digits=30, decimals=0)),
+        "riesgoarl": partial(decimal_from_text, digits=12, decimals=6),
+    },
+    BENEFITS: dict.fromkeys(BENEFIT_AMOUNTS, decimal_from_text),
+}
+
+
+def read_numbers(table: str) -> dict[str, Column]:
+    """A staff table's number columns as numbers, null where the text is blank or junk."""
+    return {name: read(name) for name, read in TEXT_NUMBERS[table].items()}
 
 
 def is_active() -> Column:

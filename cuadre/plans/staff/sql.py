@@ -2,15 +2,10 @@
 
 from collections.abc import Mapping
 
-from cuadre.plans.sql import DISTINCT_LEDGER, SIGNED, id_number, key, real_date, total
-from cuadre.plans.staff.establishment import BENEFIT_AMOUNTS, BENEFIT_FLAGS, column_name
+from cuadre.plans.sql import DISTINCT_LEDGER, SIGNED, id_number, key, number, real_date, total
+from cuadre.plans.staff.establishment import BENEFIT_FLAGS, column_name
 from cuadre.plans.staff.layouts import ESTABLISHMENT_FIELDS, HISTORY_FIELDS
-
-
-def _number(text: str, digits: int = 16, decimals: int = 2) -> str:
-    fraction = rf"(\.[0-9]{{1,{decimals}}})?" if decimals else ""
-    return f"""CASE WHEN regexp_full_match({text}, ' *-?[0-9]{{1,{digits}}}{fraction} *')
-               THEN trim({text})::DECIMAL({digits + decimals},{decimals}) END"""
+from cuadre.plans.staff.records import BENEFIT_AMOUNTS
 
 
 def _select_list(fields: Mapping[str, str], computed: Mapping[str, str]) -> str:
@@ -27,9 +22,9 @@ _COMPUTED_IN_ESTABLISHMENT = {
     **_COMPUTED_IN_BOTH,
     **{field: id_number(field) for field in ("employee.nrocedula", "employee.nrohijos")},
     **{field: f"trim({field}, ' ')" for field in ("contract.numerocontrato", "benefit.contrato")},
-    **{field: _number(field, 30, 0) for field in ("contract.cuenta", "contract.tipocontable", "contract.cuentanomina")},
-    **{f"benefit.{name}": _number(f"benefit.{name}") for name in BENEFIT_AMOUNTS},
-    "contract.riesgoarl": _number("contract.riesgoarl", 12, 6),
+    **{field: number(field, 30, 0) for field in ("contract.cuenta", "contract.tipocontable", "contract.cuentanomina")},
+    **{f"benefit.{name}": number(f"benefit.{name}") for name in BENEFIT_AMOUNTS},
+    "contract.riesgoarl": number("contract.riesgoarl", 12, 6),
     "contract.fechainicioetapaproductiva": "nullif(contract.fechainicioetapaproductiva, DATE '1900-01-01')",
     "contract.fecharetiro": real_date("contract.fecharetiro"),
     "employee.baseviaticos": "ifnull(employee.baseviaticos, 0)",
@@ -117,8 +112,8 @@ _PAY = ("salario", "auxilioalimentacionmensual", "auxiliovivienda", "rodamiento"
 
 PAYROLL_COST_BY_AREA_SQL = f"""
 SELECT empresa, area, moneda, count(DISTINCT number) AS contracts,
-       {", ".join(f"{total(_number('b.' + name))} AS {name}" for name in _PAY)},
-       count(*) - count({_number("b.salario")}) AS without_salary
+       {", ".join(f"{total(number('b.' + name))} AS {name}" for name in _PAY)},
+       count(*) - count({number("b.salario")}) AS without_salary
 FROM (SELECT DISTINCT {key("numerocontrato")} AS number, upper(trim(empresa, ' ')) AS empresa,
                       upper(trim(area, ' ')) AS area
       FROM contrato WHERE estado = 'Activo')

@@ -1,22 +1,24 @@
 """The few file-system calls that DataFrames do not offer, on any store that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path within it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    store, location = _open(spark, path)
+    store, location = locate(spark, path)
     return store.exists(location)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, sorted; none if the folder is not there."""
-    store, location = _open(spark, path)
+    store, location = locate(spark, path)
     if not store.exists(location):
         return []
     return sorted(status.getPath().getName() for status in store.listStatus(location))
@@ -24,5 +26,5 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file that must not exist yet."""
-    store, location = _open(spark, path)
+    store, location = locate(spark, path)
     store.create(location, False).close()

@@ -15,6 +15,15 @@ from cuadre.sources.workspace import job_folder
 # Reports that show the employee ID as a number get it as it was typed in this column.
 TYPED_ID = "_typed_id"
 
+# CSV as spreadsheets read it, with every text kept as it is.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 @dataclass(frozen=True)
 class Report:
@@ -73,12 +82,7 @@ def export_csv(spark: SparkSession, source: str, output: str | None = None, *, t
     """
     rows = Publication(spark, source).read(table)
     part = F.regexp_extract("_metadata.file_name", "[0-9]+", 0).cast("int")
+    in_order = rows.orderBy(part, "_metadata.file_name", "_metadata.row_index")
     with Publication(spark, job_folder(spark, output, "export_csv")).replace() as edition:
-        rows.orderBy(part, "_metadata.file_name", "_metadata.row_index").write.csv(
-            f"{edition.path}/{table}",
-            header=True,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+        in_order.write.options(**CSV_OPTIONS).csv(f"{edition.path}/{table}")
     return rows

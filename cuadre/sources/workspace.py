@@ -1,18 +1,25 @@
 """Where jobs keep their results and their intermediate tables.
 
 Intermediate tables go to the shared folder named by `spark.checkpoint.dir`, so they outlive
-any executor. Nothing here deletes; give that folder an expiry rule.
+any executor.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from cuadre.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OUTPUT_SETTING = "spark.cuadre.output"
 
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -40,11 +47,29 @@ def job_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return f"{str(root).rstrip('/')}/{job}" if root else scratch_folder(spark, job)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the `with` block, delete the tables that `materialize` wrote inside it, and nothing else.
+
+    Results that are still lazy may read those tables, so write or show them within the block.
+    """
+    written: list[str] = []
+    token = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(token)
+        for path in written:
+            store, location = files.locate(spark, path)
+            store.delete(location, True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a scratch table and read them from there, which cuts their lineage."""
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path)
+    _written_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -13,7 +13,7 @@ from cuadre.operators.shaping import conform
 from cuadre.plans.workorders.sheets import MASTER_COLUMNS, POSITION, SHEET_ORDER_SCHEMA, service_layouts, service_orders
 from cuadre.session import run_together
 from cuadre.sources.publication import Publication
-from cuadre.sources.workspace import materialize
+from cuadre.sources.workspace import materialize, scratch_scope
 from cuadre.streaming.runtime import StreamJob
 from cuadre.streaming.upserts import UpsertTable
 
@@ -103,9 +103,12 @@ class NewServiceOrders(StreamJob):
     def apply_batch(self, sheets: DataFrame, batch_id: int) -> None:
         """Merge the batch's orders that the original master lacks. Number 0 is taken by the master's copy."""
         table = self._table()
-        rows = service_orders(sheets, materialize(service_layouts(sheets), "layouts"))
-        orders = first_per_key(rows.filter(non_blank("orden")), ["orden"], ascending(*POSITION))
-        table.upsert(with_new_key(orders, table.read().filter(F.col("libro").isNull()), "orden"), batch_id + 1)
+        with scratch_scope(self.spark):
+            rows = service_orders(sheets, materialize(service_layouts(sheets), "layouts")).filter(non_blank("orden"))
+            orders = materialize(first_per_key(rows, ["orden"], ascending(*POSITION)), "service-orders")
+            # Narrowing the master to the batch's orders first spares a shuffle of all its keys.
+            known = table.read().filter(F.col("libro").isNull()).join(orders.select("orden"), "orden", "left_semi")
+            table.upsert(with_new_key(orders, known, "orden"), batch_id + 1)
 
     def read(self) -> DataFrame:
         """The added orders, each with the workbook and row that it came from."""

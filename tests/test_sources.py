@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from cuadre.plans.workorders.loads import work_order_master_load
-from cuadre.session import temporary_settings
-from cuadre.sources import database, workspace
+from cuadre.session import run_together, temporary_settings
+from cuadre.sources import database, files, workspace
 from cuadre.sources.publication import Publication
 from cuadre.sources.schemas import LEDGER, SCHEMAS
 from cuadre.sources.tables import read_table
@@ -42,6 +42,19 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(workspace.shared_folder(spark) in file for file in rows.inputFiles())
 
 
+def test_a_scope_removes_only_the_tables_written_inside_it(spark):
+    def scratch_file():
+        return workspace.materialize(spark.range(1), "numbers").inputFiles()[0]
+
+    before = scratch_file()
+    with workspace.scratch_scope(spark):
+        inside = [scratch_file(), *run_together(spark, scratch_file)]
+        with Publication(spark, workspace.job_folder(spark, None, "result")).replace() as edition:
+            result = edition.write("rows", spark.range(1))
+    assert [files.exists(spark, path) for path in (before, *inside)] == [True, False, False]
+    assert result.count() == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://cluster.invalid:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
