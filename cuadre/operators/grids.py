@@ -5,7 +5,7 @@ Every workbook may lay its columns out differently, so a layout is data, joined
 rather than a schema that would need one job per workbook.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,16 +67,18 @@ def workbook_layouts(grid: DataFrame, headers: DataFrame, wanted: Sequence[str],
     )
 
 
-def named_rows(grid: DataFrame, layouts: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows below each workbook's header, with the layouts' columns as text under the given names.
+def named_rows(grid: DataFrame, layouts: DataFrame, names: Mapping[int, str]) -> DataFrame:
+    """The rows below each workbook's header, as text; `names` picks columns by their index in `places`.
 
     Pass layouts that have been written out. Spark then knows their size and, while they are small,
     broadcasts them, so that the wide rows are not shuffled at all.
     """
-    rows = lookup(grid, layouts, "libro", "inner").filter("row_idx > header_row")
+    places = F.expr(f"array({', '.join(f'places[{index}]' for index in names)})")
+    picks = layouts.select("libro", "header_row", places.alias("places"))
+    rows = lookup(grid, picks, "libro", "inner").filter("row_idx > header_row")
     # One loop picks all cells. Spelled out per column, the generated method is too long for the JVM to compile.
     picked = rows.selectExpr("libro", "row_idx", "transform(places, place -> get(cells, place)) AS picked")
-    columns = [f"get(picked, {index}) AS {quoted(name)}" for index, name in enumerate(names)]
+    columns = [f"get(picked, {index}) AS {quoted(name)}" for index, name in enumerate(names.values())]
     return picked.selectExpr("libro", "row_idx", *columns)
 
 

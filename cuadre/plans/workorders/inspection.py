@@ -35,7 +35,7 @@ def _read_with_layouts(spark: SparkSession, source: str) -> tuple[DataFrame, Dat
 def sheet_header_check(spark: SparkSession, source: str) -> DataFrame:
     """Find each primary workbook's header row and report which expected columns it lacks."""
     sheets, layouts = _read_with_layouts(spark, source)
-    sizes = named_rows(primary_grid(sheets), layouts, []).groupBy("libro").count()
+    sizes = named_rows(primary_grid(sheets), layouts, {}).groupBy("libro").count()
     return layouts.join(sizes, "libro", "left").select(
         "libro", "header_row", or_zero("count").alias("data_rows"), "missing_columns", "loadable"
     )
@@ -56,7 +56,7 @@ def sheet_column_names(spark: SparkSession, source: str) -> DataFrame:
 def sheet_amount_audit(spark: SparkSession, source: str) -> DataFrame:
     """List the spreadsheet amounts that the load would lose or misread."""
     cells = (
-        primary_cells(*_read_with_layouts(spark, source))
+        primary_cells(*_read_with_layouts(spark, source), AMOUNT_COLUMNS)
         .unpivot(list(POSITION), list(AMOUNT_COLUMNS), "column_name", "cell")
         .filter(non_blank("cell"))
         .withColumn("parsed", parse_currency("cell"))
@@ -74,7 +74,7 @@ def work_order_sheet_profile(spark: SparkSession, source: str) -> DataFrame:
 def work_order_status_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows of the cleaned primary spreadsheets per status, largest count first."""
     return (
-        primary_cells(*_read_with_layouts(spark, source))
+        primary_cells(*_read_with_layouts(spark, source), ["estado"])
         .groupBy("estado")
         .agg(F.count("*").alias("orders"))
         .orderBy(*descending("orders"), *ascending("estado"))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.text import non_blank, trimmed_key
-from cuadre.operators.joins import mark_selected
+from cuadre.operators.joins import mark_selected, with_new_key
 from cuadre.operators.ordering import descending, first_per_key
-from cuadre.operators.snapshots import append_new, upsert
+from cuadre.operators.snapshots import upsert
 from cuadre.plans.workorders.sheets import POSITION, primary_layouts, primary_orders, service_layouts, service_orders
 from cuadre.session import run_together
 from cuadre.sources import database
@@ -50,7 +50,9 @@ def work_order_master_load(
             lambda: primary_orders(sheets, edition.write("primary_workbooks", primary_layouts(sheets))),
             lambda: service_orders(sheets, edition.write("service_workbooks", service_layouts(sheets))),
         )
-        master = edition.write("rows", append_new(primary.drop(*POSITION), service, "orden"))
+        # The known order numbers come from the written rows: one column, instead of cleaning the sheets again.
+        loaded = edition.write("rows", primary.drop(*POSITION))
+        master = edition.extend("rows", with_new_key(service.drop(*POSITION), loaded, "orden"))
         edition.write("counts", master.groupBy("fuente").agg(F.count("*").alias("row_count")))
     if database_url:
         database.replace_table(master, database_url, ORDER_MASTER)

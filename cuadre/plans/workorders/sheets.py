@@ -1,5 +1,7 @@
 """Clean the two kinds of work-order spreadsheet into the master's columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -77,9 +79,10 @@ def service_layouts(sheets: DataFrame) -> DataFrame:
     return workbook_layouts(service_grid(sheets), service_headers(sheets), list(SERVICE_COLUMNS), "numero_os")
 
 
-def primary_cells(sheets: DataFrame, layouts: DataFrame) -> DataFrame:
+def primary_cells(sheets: DataFrame, layouts: DataFrame, wanted: Sequence[str] = DATA_COLUMNS) -> DataFrame:
     """The data rows of the primary workbooks that have an order column, still as text."""
-    return named_rows(primary_grid(sheets), layouts.filter("loadable"), DATA_COLUMNS)
+    names = {DATA_COLUMNS.index(name): name for name in wanted}
+    return named_rows(primary_grid(sheets), layouts.filter("loadable"), names)
 
 
 def primary_orders(sheets: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -90,7 +93,7 @@ def primary_orders(sheets: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def service_orders(sheets: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every after-sales data row with its position, in the master's columns."""
-    cells = named_rows(service_grid(sheets), layouts, list(SERVICE_COLUMNS.values()))
+    cells = named_rows(service_grid(sheets), layouts, dict(enumerate(SERVICE_COLUMNS.values())))
     codes = [F.when(digits_value("scc") == subcenter, code) for subcenter, code in ACCOUNTING_CODES.items()]
     orders = cells.withColumns(
         {

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM's own case tables map Spanish text alike and save three seconds of start-up per JVM.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Lets a task keep a sketch per area and month in memory instead of sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

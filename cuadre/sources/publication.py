@@ -49,6 +49,11 @@ class Edition:
         balanced.write.parquet(f"{self.path}/{table}", partitionBy=list(partition_by) or None)
         return self.read(table, rows.schema)
 
+    def extend(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table of an edition that is not yet published, and return the whole table."""
+        rows.write.parquet(f"{self.path}/{table}", mode="append")
+        return self.read(table, rows.schema)
+
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Write independent tables side by side and return them as read back."""
         writes = [partial(self.write, table, rows) for table, rows in tables.items()]

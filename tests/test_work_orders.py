@@ -63,7 +63,7 @@ def test_a_failed_load_leaves_the_previous_master_and_a_rerun_doubles_nothing(sp
     before = published(spark, output, "work_order_master_load")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
         failure = F.raise_error("disk full").cast("string")
-        patch.setattr(loads, "append_new", lambda primary, *_: primary.withColumn("op", failure))
+        patch.setattr(loads, "with_new_key", lambda service, *_: service.withColumn("op", failure))
         loads.work_order_master_load(spark, source, output)
     assert published(spark, output, "work_order_master_load") == before
     assert loads.work_order_master_load(spark, source, output).count() == len(before)
