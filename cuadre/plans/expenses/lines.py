@@ -7,11 +7,11 @@ from cuadre.functions.dates import day_of, month_name
 from cuadre.functions.documents import area_of, cost_object, line_amount
 from cuadre.functions.money import money, or_zero, total, whole_pesos
 from cuadre.functions.text import id_number
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import lookup, with_details
 from cuadre.operators.ordering import descending, sort_rows
 from cuadre.sources.reports import TYPED_ID, Report
 from cuadre.sources.schemas import KNOWN_ORDERS, LINES, REPORTS
-from cuadre.sources.tables import read_table, read_tables
+from cuadre.sources.tables import read_tables
 
 EXPENSE_LINES = Report(
     "expense_lines_report",
@@ -59,7 +59,7 @@ def totals_per_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def described_lines(reported: DataFrame, known_orders: DataFrame) -> DataFrame:
+def described_lines(lines: DataFrame, reports: DataFrame, known_orders: DataFrame) -> DataFrame:
     """Reported lines, newest first, with calendar fields, client and city. An order listed twice doubles its lines.
 
     A sort evaluates its input twice, once to choose its ranges, so the fields are derived after it.
@@ -67,7 +67,8 @@ def described_lines(reported: DataFrame, known_orders: DataFrame) -> DataFrame:
     sites = known_orders.select(F.col("numero").alias("ot"), "cliente", F.col("ciudad").alias("site"))
     spent_on = day_of(F.coalesce("fecharealgasto", "fechaaplicacion"))
     approved = whole_pesos(line_amount())
-    return sort_rows(reported.join(sites, "ot", "left"), *descending("fechaaplicacion")).select(
+    located = with_details(reported_lines(lines, reports), sites, "ot", keys_from=lines)
+    return sort_rows(located, *descending("fechaaplicacion")).select(
         F.col("empleado").alias(TYPED_ID),
         day_of("fechaaplicacion").alias("fecha_entrega"),
         F.upper("nombreempleado").alias("nombre"),
@@ -94,7 +95,7 @@ def described_lines(reported: DataFrame, known_orders: DataFrame) -> DataFrame:
 
 def expense_lines_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish every expense line with its report, calendar fields, work order, client and city."""
-    lines = described_lines(read_reported_lines(spark, source), read_table(spark, source, KNOWN_ORDERS))
+    lines = described_lines(*read_tables(spark, source, LINES, REPORTS, KNOWN_ORDERS))
     return EXPENSE_LINES.publish(lines, output)
 
 

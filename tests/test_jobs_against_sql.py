@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives that result: on realistic, on rough and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cuadre.catalog import JOBS
@@ -28,12 +30,19 @@ def tables(request):
 
 
 @pytest.fixture(scope="module")
-def source(tables, sample_tables, rough_source, source_of):
-    return {"realistic": sample_tables("sf0.01"), "rough": rough_source, "empty": source_of()}[tables]
+def comparisons(request, spark, tables, sample_tables, rough_source, source_of):
+    """The selected jobs' comparisons, run a few at a time because one small job leaves most cores idle."""
+    source = {"realistic": sample_tables("sf0.01"), "rough": rough_source, "empty": source_of()}[tables]
+    selected = {item.callspec.params["job"] for item in request.session.items if item.module is request.module}
+
+    def compare(job):
+        return assert_matches_sql(JOBS[job](spark, source), STATEMENTS[job], source)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {job: pool.submit(compare, job) for job in STATEMENTS if job in selected}
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_sql(spark, tables, source, job):
-    result = JOBS[job](spark, source)
-    row_count = assert_matches_sql(result, STATEMENTS[job], source)
+def test_job_matches_its_sql(tables, comparisons, job):
+    row_count = comparisons[job].result()
     assert row_count > 0 or tables == "empty", "these tables give the job nothing to get wrong"
