@@ -1,5 +1,9 @@
 """The jobs that follow the ledger. Each counts a `codigo` once, however late a repeat arrives."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,8 +25,18 @@ _BLOCK_BITS = 20
 
 
 def first_deliveries(entries: DataFrame) -> DataFrame:
-    """The entries whose `codigo` has not been seen before. The state holds only those numbers."""
-    return entries.dropDuplicates(["codigo"])
+    """The entries whose `codigo` has not been seen before. The state holds only those numbers.
+
+    Streaming de-duplication has no map-side step, so a flood of copies of one entry would meet in one
+    task. Each Arrow batch therefore sheds its own copies before the shuffle.
+    """
+
+    def shed_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch["codigo"], return_index=True)
+            yield batch.take(first_places)
+
+    return entries.mapInArrow(shed_copies, entries.schema).dropDuplicates(["codigo"])
 
 
 class LedgerLanding(StreamJob):
@@ -103,8 +117,8 @@ class DepositLevyFeed(StreamJob):
 
     def start(self, entries: DataFrame, advances: DataFrame) -> list[StreamingQuery]:
         names = posted_advance_names(advances).groupBy("numerodocumento").agg(F.max("name").alias("name"))
-        posted = entries.filter(is_type(ADVANCE)).join(materialize(names, "posted-advances"), "numerodocumento")
-        feed = first_deliveries(posted).select(
+        deposits = first_deliveries(entries.filter(is_type(ADVANCE)))
+        feed = deposits.join(materialize(names, "posted-advances"), "numerodocumento").select(
             "codigo",
             day_of("fechaaplicacion").alias("fecha"),
             F.col("empleado").alias("cedula"),
