@@ -63,7 +63,11 @@ def classify_values(ends: DataFrame) -> DataFrame:
 def link_integrity_audit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count blank, dangling and ambiguous references per link, and publish the faulty values to be checked."""
     ends = reduce(DataFrame.unionByName, (_link_ends(spark, source, name, link) for name, link in LINKS.items()))
-    values = materialize(classify_values(ends), "link-values")
+    is_faulty = F.col("state").isin("dangling", "ambiguous")
+    # Sound values are only counted, so what is written grows with the faults and not with the tables.
+    details = [F.when(is_faulty, F.col(name)).alias(name) for name in ("value", "target_rows")]
+    findings = classify_values(ends).groupBy("link", "state", *details).agg(F.sum("row_count").alias("row_count"))
+    values = materialize(findings, "link-values")
     every_link = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(LINKS))).alias("link"))
     counts = (
         values.unionByName(every_link, allowMissingColumns=True)
@@ -74,5 +78,4 @@ def link_integrity_audit(spark: SparkSession, source: str, output: str | None =
         )
     )
     with Publication(spark, job_folder(spark, output, "link_integrity_audit")).replace() as edition:
-        faulty = values.filter(F.col("state").isin("dangling", "ambiguous"))
-        return edition.write_all(rows=counts, faulty_values=faulty)["rows"]
+        return edition.write_all(rows=counts, faulty_values=values.filter(is_faulty))["rows"]

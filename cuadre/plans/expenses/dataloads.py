@@ -16,6 +16,7 @@ from cuadre.session import run_together
 from cuadre.sources.reports import TYPED_ID, Report
 from cuadre.sources.workspace import materialize
 
+# The columns, headings and order that the accounting system expects of each load.
 COST_DETAIL = Report(
     "work_order_cost_detail",
     {

@@ -13,6 +13,7 @@ from cuadre.sources.reports import TYPED_ID, Report
 from cuadre.sources.schemas import KNOWN_ORDERS, LINES, REPORTS
 from cuadre.sources.tables import read_tables
 
+# The listing's columns and the headings that its readers know them by.
 EXPENSE_LINES = Report(
     "expense_lines_report",
     {

@@ -30,6 +30,7 @@ from cuadre.plans.ledger.entries import documents
 from cuadre.sources.reports import Report
 from cuadre.sources.schemas import ADVANCES, LEDGER, REPORTS
 from cuadre.sources.tables import read_tables
+from cuadre.sources.workspace import materialize
 
 EARLIEST_DAY = "1900-01-01"
 DOCUMENT_KEY = ("fechaaplicacion", "empleado", "numerodocumento", "tipodocumento")
@@ -60,6 +61,7 @@ def _layout(name: str, amounts: Mapping[str, str]) -> Report:
     return Report(name, headings, totals=tuple(amounts))
 
 
+# The statements' headings, as their readers' workbooks expect them.
 STATEMENT = _layout(
     "account_statement", {"valor_consignacion": "VALOR CONSIGNACION", "valor_legalizacion": "VALOR LEGALIZACION"}
 )
@@ -88,6 +90,13 @@ class Selection:
         """Apply the filters that need no name. Undated rows never belong to a statement."""
         return within_days(where_equal(rows, "empleado", self.employee), self.since or EARLIEST_DAY, self.until)
 
+    def documents_behind(self, entries: DataFrame, all_documents: DataFrame) -> DataFrame:
+        """The documents that the entries may refer to. One account's codes filter them before any shuffle."""
+        if not self.employee:
+            return all_documents
+        codes = materialize(entries.select("numerodocumento").distinct(), "document-codes")
+        return lookup(all_documents, codes, "numerodocumento", "left_semi")
+
     def by_name(self, rows: DataFrame) -> DataFrame:
         """Apply the name search."""
         return where_matches(rows, "nombreempleado", self.name)
@@ -98,8 +107,9 @@ def document_statement(
 ) -> DataFrame:
     """The ledger with its entries merged per document. Repeated document codes add no rows."""
     entries = selection.by_account_and_days(ledger)
+    related = selection.documents_behind(entries, documents(advances, reports))
     merged = entries.groupBy(*DOCUMENT_KEY).agg(F.min("codigo").alias("codigo"), money(F.sum("valor")).alias("valor"))
-    described = lookup(merged, _descriptions(documents(advances, reports)), "numerodocumento")
+    described = lookup(merged, _descriptions(related), "numerodocumento")
     return _with_balance(selection.by_name(described), _amounts_by_type(), spread_like=entries)
 
 
@@ -108,9 +118,10 @@ def line_statement(
 ) -> DataFrame:
     """Every ledger entry, once per advance and report that bear its code, so repeated codes multiply it."""
     entries = selection.by_account_and_days(ledger)
+    related = selection.documents_behind(entries, documents(advances, reports))
     described = entries
-    for side, table, code in (("advance", advances, "codigoconsignacion"), ("report", reports, "codigolegalizacion")):
-        texts = table.select(F.col(code).alias("numerodocumento"), F.struct(*DOCUMENT_TEXTS).alias(side))
+    for side, kind in (("advance", ADVANCE), ("report", EXPENSE)):
+        texts = related.filter(is_type(kind)).select("numerodocumento", F.struct(*DOCUMENT_TEXTS).alias(side))
         described = with_details(described, texts, "numerodocumento", keys_from=entries)
     described = described.select(
         *entries.columns, *(F.coalesce(f"advance.{text}", f"report.{text}").alias(text) for text in DOCUMENT_TEXTS)

@@ -10,12 +10,23 @@ from cuadre.sources.schemas import CELLS
 from cuadre.sources.workbooks import read_workbook_grids
 from cuadre.sources.workspace import job_folder
 
+# How Spark and Hive spell an empty value in a folder name.
+EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
 
 def _from_path(name: str, value: str) -> Column:
-    """The value of the last `name=value` part of the file's path. A file without one stops the job."""
-    found = F.regexp_extract("file", rf".*/{name}=({value})(?:\.(?i:csv|xls[xm])\z|/)", 1)
-    decoded = F.url_decode(F.replace(found, F.lit("+"), F.lit("%2B")))
-    return F.when(found != "", decoded).otherwise(F.raise_error(F.concat(F.lit(f"no {name}= in the path "), "file")))
+    """The value of the last `name=value` part of the file's path. A file without one stops the job.
+
+    The value is percent-escaped once as part of a URL, and may be once more as a partition folder's name.
+    """
+    found = F.regexp_extract(F.substring_index("file", f"/{name}=", -1), rf"\A({value})(?:\.(?i:csv|xls[xm])\z|/)", 1)
+    missing = F.raise_error(F.concat(F.lit(f"no {name}= in the path "), "file"))
+    is_named = F.col("file").contains(f"/{name}=") & (found != "")
+    return F.when(is_named, F.replace(_unescaped(_unescaped(found)), F.lit(EMPTY_VALUE))).otherwise(missing)
 
 
 def _land(grids: DataFrame, sheet: Column, folder: str) -> DataFrame:

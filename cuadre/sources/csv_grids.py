@@ -7,10 +7,12 @@ before it is even. Each block counts its record starts for both cases; a running
 blocks then tells each block which case applies and how many records lie before it.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cuadre.functions.money import or_zero
 from cuadre.sources.schemas import CELLS
+from cuadre.sources.workspace import materialize
 
 CELL_SCHEMA = ", ".join(f"{cell} string" for cell in CELLS)
 
@@ -25,36 +27,58 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def number_records(lines: DataFrame) -> DataFrame:
-    """Join lines into records: `file`, `row_idx` from 0, and the record's `text`. Unpaired quotes are an error."""
+def _count_within_blocks(lines: DataFrame) -> DataFrame:
+    """Add to each line what its own block can tell.
+
+    `odd` is the parity of its quotes and `odd_before` that of the quotes before it. `line` counts the
+    lines so far, and `odd_starts` those among them that had an odd number of quotes before them.
+    """
     quotes = F.octet_length("text") - F.octet_length(F.replace(F.col("text"), F.lit('"')))
     so_far = Window.partitionBy("file", "block").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
-    in_block = (
+    return (
         lines.withColumn("odd", quotes % 2)
         .withColumns({"line": F.count("*").over(so_far), "odd_before": (F.sum("odd").over(so_far) - F.col("odd")) % 2})
         .withColumn("odd_starts", F.sum("odd_before").over(so_far))
+        .drop("order")
     )
-    starts = F.when(F.col("in_quotes") == 1, F.col("odd_starts")).otherwise(F.col("line") - F.col("odd_starts"))
-    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = earlier_blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_quotes = F.when(
-        F.sum("odd").over(whole_file) % 2 == 0, F.coalesce(F.sum("odd").over(earlier_blocks), F.lit(0)) % 2
-    ).otherwise(F.raise_error(F.concat(F.lit("a quote is never closed in "), "file")))
-    blocks = (
-        in_block.groupBy("file", "block")
-        .agg(F.sum("odd").alias("odd"), F.max("line").alias("line"), F.sum("odd_before").alias("odd_starts"))
-        .withColumn("in_quotes", in_quotes)
-        .select("file", "block", "in_quotes", F.coalesce(F.sum(starts).over(earlier_blocks), F.lit(0)).alias("before"))
+
+
+def _records_started() -> Column:
+    return F.when(F.col("in_quotes") == 1, F.col("odd_starts")).otherwise(F.col("line") - F.col("odd_starts"))
+
+
+def _block_offsets(counted: DataFrame) -> DataFrame:
+    """Per block, whether it begins `in_quotes`, and how many records start `before` it."""
+    in_file = Window.partitionBy("file").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    is_balanced = F.sum("odd").over(in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) % 2 == 0
+    unbalanced = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file"))
+    return (
+        counted.groupBy("file", "block")
+        .agg(F.sum("odd").alias("odd"), F.max("line").alias("line"), F.max("odd_starts").alias("odd_starts"))
+        .withColumn("in_quotes", F.when(is_balanced, or_zero(F.sum("odd").over(earlier)) % 2).otherwise(unbalanced))
+        .select("file", "block", "in_quotes", or_zero(F.sum(_records_started()).over(earlier)).alias("before"))
+    )
+
+
+def number_records(lines: DataFrame) -> DataFrame:
+    """Join lines into records: `file`, `row_idx` from 0, and the record's `text`. Unpaired quotes are an error.
+
+    The lines are read only once, because a second reading could be split into other blocks.
+    """
+    counted = materialize(_count_within_blocks(lines), "csv-lines")
+    numbered = counted.join(materialize(_block_offsets(counted), "csv-blocks"), ["file", "block"]).withColumn(
+        "row_idx", F.col("before") + _records_started() - 1
     )
-    numbered = in_block.join(blocks, ["file", "block"]).withColumn("row_idx", F.col("before") + starts - 1)
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    return numbered.groupBy("file", "row_idx").agg(F.array_join(pieces["text"], "\n").alias("text"))
+    is_whole_record = (F.col("odd_before") == F.col("in_quotes")) & (F.col("odd") == 0)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"], "\n")
+    joined = numbered.filter(~is_whole_record).groupBy("file", "row_idx").agg(text.alias("text"))
+    return numbered.filter(is_whole_record).select(joined.columns).union(joined)
 
 
 def parse_records(records: DataFrame, separator: str = ",") -> DataFrame:
     """Split records into text cells. Empty and missing cells are null; all others stay verbatim."""
-    text = F.regexp_replace("text", r"\r\z", "")
-    cells = F.from_csv(text, CELL_SCHEMA, {"sep": separator, "escape": '"'})
+    cells = F.from_csv(F.rtrim("text", F.lit("\r")), CELL_SCHEMA, {"sep": separator, "escape": '"'})
     return records.select("file", "row_idx", cells.alias("cells")).select("file", "row_idx", "cells.*")
 
 
