@@ -23,6 +23,10 @@ class Topic:
     period: str | None = None
     largest_first: bool = True
 
+    def captures(self, group: str) -> bool:
+        """Whether the question has a group of that name."""
+        return f"(?<{group}>" in self.question
+
 
 _SUBJECT = "(?<subject>[A-ZÑ0-9]+(?: [A-ZÑ0-9]+){0,5})"
 _AREA_NAME = "(?:(?:EL )?AREA )?(?<subject>[A-ZÑ0-9]+)"
