@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType
 
 from cuadre.functions.columns import ColumnOrName, column, quoted
 
+# Several slices per task even out their random sizes. The cap bounds what is collected and broadcast.
 SLICES_PER_PARTITION = 8
 MAX_CUTS = 30_000
 
@@ -65,12 +66,13 @@ def accumulate(
     the result sorted by the key, with nulls last, and then by the order.
     """
     cuts = _CutPoints(rows if spread_like is None else spread_like, key, order)
-    totals = _slice_totals(cuts.assign_slices(rows.filter(cuts.key_is_cut)), key, measures)
+    sliced = cuts.assign_slices(rows)
+    totals = _slice_totals(sliced.filter(cuts.key_is_cut), key, measures)
 
     # Rows that equal a cut point form a slice in which all tie, so its closing value is theirs.
     # They need no window, which lets even a huge run of tied rows stay spread over many tasks.
     on_cut = F.col("_slice") % 2 == 1
-    sliced = cuts.assign_slices(rows).withColumn("_spread", F.when(on_cut, F.spark_partition_id()))
+    sliced = sliced.withColumn("_spread", F.when(on_cut, F.spark_partition_id()))
     parts = [*key, "_slice", "_spread"]
     if sort:
         sliced = sliced.withColumns({f"_no_{name}": F.isnull(name) for name in key})
@@ -91,6 +93,7 @@ def accumulate(
 
 
 def _wanted_cuts(spark: SparkSession) -> int:
+    """How many points to aim for, leaving the random draw room to overshoot below the cap."""
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return min(SLICES_PER_PARTITION * partitions, MAX_CUTS * 9 // 10)
 

@@ -34,8 +34,9 @@ BENEFIT_FLAGS = ("autorizacionrodamiento", "autorizacionhorasextras")
 
 
 def column_name(heading: str) -> str:
-    """The name under which a heading's column is returned: A.R.L is arl, MES CUMPLEAÑOS is mes_cumpleanos."""
-    return "_".join(re.findall("[a-z0-9]+", heading.lower().replace(".", "").replace("ñ", "n")))
+    """A heading as a name that needs no quoting: A.R.L is arl, 1A FECHA INGRESO is primera_fecha_ingreso."""
+    spelled = heading.lower().replace(".", "").replace("ñ", "n").replace("1a ", "primera ")
+    return "_".join(re.findall("[a-z0-9]+", spelled))
 
 
 ESTABLISHMENT = Report(
@@ -95,6 +96,7 @@ def establishment(
         cleaned={
             **read_numbers(BENEFITS),
             "contrato": F.trim("contrato"),
+            # Spelled out only after the join, so that a contract without benefits also reads NO.
             **{name: F.coalesce(name, F.lit(False)) for name in BENEFIT_FLAGS},
         },
     )
@@ -164,6 +166,7 @@ def _in_layout(joined: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 
 
 def _read_establishment(spark: SparkSession, source: str, as_of: Day, renewal_company: str | None) -> DataFrame:
+    """The report's rows, with `contract_age` to sort the latest contract first and undated ones last."""
     day = parse_day(as_of)
     rows = establishment(*read_tables(spark, source, EMPLOYEES, CONTRACTS, BENEFITS), day, renewal_company)
     return rows.withColumn("contract_age", F.datediff(F.lit(day), "fecha_ultimo_ingreso"))
