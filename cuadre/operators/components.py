@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.operators.joins import lookup
-from cuadre.sources.workspace import materialize
+from cuadre.sources.workspace import discard, materialize
 
 
 def link_by_shared_value(rows: DataFrame, node: str, value: Sequence[str]) -> DataFrame:
@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.distinct(), "edges")
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)), "edges")
+        discard(earlier)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

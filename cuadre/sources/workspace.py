@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OUTPUT_SETTING = "spark.cuadre.output"
 
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @cache
@@ -60,8 +62,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _written_in_scope.reset(token)
         for path in written:
-            store, location = files.locate(spark, path)
-            store.delete(location, True)
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, scratch_path: str) -> None:
+    store, location = files.locate(spark, scratch_path)
+    store.delete(location, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -70,7 +76,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path)
     _written_in_scope.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _scratch_paths[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete scratch tables that nothing will read again. Each must be a result of `materialize` itself."""
+    for table in tables:
+        _remove(table.sparkSession, _scratch_paths.pop(table))
 
 
 def materialize_and_measure(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict]:
