@@ -64,9 +64,9 @@ def repeated_spans(
     return spans
 
 
-def deduplicate_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
+def deduplicate_bytes(documents: DataFrame, length: int = 100, **work_sizes: int) -> DataFrame:
     """Every document: `doc_id`, `n_bytes`, the `spans` of `repeated_spans`, and the `kept` bytes around them."""
-    spans = repeated_spans(documents, length)
+    spans = repeated_spans(documents, length, **work_sizes)
     data = F.col("text").cast("binary")
     return (
         document_texts(documents)
@@ -80,14 +80,14 @@ def deduplicate_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
     )
 
 
-def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 100, **work_sizes: int) -> DataFrame:
     """Every document with all its columns, and with `text` cleared of the spans of `repeated_spans`.
 
     A character that a span covers in part goes as a whole. A text that only repeats others becomes empty, and a null
     one stays null.
     """
     rows = whole_documents(documents).alias("document")
-    found = repeated_spans(documents, length).alias("found")
+    found = repeated_spans(documents, length, **work_sizes).alias("found")
     text = F.col("document.text")
     cleared = _without_spans(text.cast("binary"), F.col("found.spans"), whole_characters=True).cast("string")
     row = F.struct("document.*").withField("text", F.when(text.isNotNull(), cleared))
