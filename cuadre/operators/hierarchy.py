@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.money import money, or_zero
 from cuadre.operators.joins import lookup
-from cuadre.sources.workspace import materialize_and_measure
+from cuadre.sources.workspace import discard, materialize_and_measure
 
 
 def trace_to_root(nodes: DataFrame) -> DataFrame:
@@ -76,15 +76,16 @@ def descendant_totals(nodes: DataFrame) -> DataFrame:
         F.lit(True).alias("least_changed"),
         F.col("node").alias("circle"),
     )
-    reached, reached_before = F.col("reached"), None
+    reached, reached_before, finished_with = F.col("reached"), None, []
     while True:
         state, seen = materialize_and_measure(
             state, "subtrees", reached=F.count_if(reached), unsettled=F.count_if(reached & F.col("least_changed"))
         )
+        discard(*finished_with)
         # When longer jumps stop reaching fewer nodes, those still reached are exactly the circles.
         if seen["reached"] == 0 or (seen["reached"] == reached_before and seen["unsettled"] == 0):
             break
-        reached_before = seen["reached"]
+        reached_before, finished_with = seen["reached"], [state]
         state = _double_subtrees(state)
 
     on_circle = state.withColumn("circle", F.when(reached, F.col("circle")))
@@ -108,7 +109,7 @@ def _double_subtrees(state: DataFrame) -> DataFrame:
         .groupBy(F.col("ahead").alias("node"))
         .agg(F.sum("size").alias("size_below"), F.sum("total").alias("total_below"))
     )
-    return lookup(lookup(state, from_below, "node"), above, "ahead").select(
+    return lookup(state.join(from_below, "node", "left"), above, "ahead").select(
         "node",
         "amount",
         "above.ahead",

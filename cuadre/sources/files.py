@@ -3,6 +3,8 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path within it."""
@@ -24,7 +26,38 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(location))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file that must not exist yet."""
+def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file that must not exist yet."""
     store, location = locate(spark, path)
-    store.create(location, False).close()
+    stream = store.create(location, False)
+    stream.write(content)
+    stream.close()
+
+
+def read(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    store, location = locate(spark, path)
+    stream = store.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def claim(path: str) -> None:
+    """Record a folder that this run has made under a new name. Nothing else can be removed."""
+    _made_in_this_run.add(path)
+
+
+def is_own(path: str) -> bool:
+    """Whether this run made the folder and has not removed it."""
+    return path in _made_in_this_run
+
+
+def remove_own(spark: SparkSession, path: str, first: str | None = None) -> None:
+    """Delete a folder if this run made it, beginning with its file `first`."""
+    if is_own(path):
+        for part in [f"{path}/{first}", path] if first else [path]:
+            store, location = locate(spark, part)
+            store.delete(location, True)
+        _made_in_this_run.discard(path)

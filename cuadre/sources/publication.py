@@ -28,6 +28,9 @@ from cuadre.sources import files
 
 log = logging.getLogger(__name__)
 
+# An edition with a table of this name adds to the editions before it instead of replacing them.
+CHANGES = "changes"
+
 _MARKER = "_PUBLISHED"
 _EDITION_NAME = re.compile(r"([0-9]{10})-[0-9a-f]{8}")
 
@@ -66,7 +69,11 @@ class Edition:
 
     def tables(self) -> list[str]:
         """The names of this edition's tables."""
-        return [name for name in files.children(self.spark, self.path) if name != _MARKER]
+        return [name for name in files.children(self.spark, self.path) if not name.startswith("_")]
+
+    def remove_if_own(self) -> None:
+        """Delete this edition if this run published it. Its marker goes first, so nobody reads half of it."""
+        files.remove_own(self.spark, self.path, first=_MARKER)
 
 
 @dataclass(frozen=True)
@@ -85,6 +92,16 @@ class Publication:
                 seen.add(match[1])
                 yield Edition(self.spark, f"{self.path}/{name}", int(match[1]))
 
+    def superseded(self, keep: int) -> Iterator[Edition]:
+        """The published editions that the latest `keep` complete versions do not need."""
+        if keep < 1:
+            raise ValueError("keep must be at least 1")
+        for edition in self.editions():
+            if keep:
+                keep -= CHANGES not in edition.tables()
+            else:
+                yield edition
+
     def current(self) -> Edition | None:
         """The edition that readers see, if any has been published."""
         return next(self.editions(), None)
@@ -112,5 +129,6 @@ class Publication:
         number = self.next_number() if number is None else number
         edition = Edition(self.spark, f"{self.path}/{number:010d}-{uuid4().hex[:8]}", number)
         yield edition
-        files.touch(self.spark, f"{edition.path}/{_MARKER}")
+        files.create(self.spark, f"{edition.path}/{_MARKER}")
+        files.claim(edition.path)
         log.info("published %s", edition.path)

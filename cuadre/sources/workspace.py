@@ -62,19 +62,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _written_in_scope.reset(token)
         for path in written:
-            _remove(spark, path)
+            files.remove_own(spark, path)
 
 
-def _remove(spark: SparkSession, scratch_path: str) -> None:
-    store, location = files.locate(spark, scratch_path)
-    store.delete(location, True)
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into a scratch table and read them from there, which cuts their lineage."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a scratch table, which cuts their lineage, and read it in their session or `reader`."""
+    spark = reader or rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path)
+    files.claim(path)
     _written_in_scope.get([]).append(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _scratch_paths[table] = path
@@ -84,7 +80,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def discard(*tables: DataFrame) -> None:
     """Delete scratch tables that nothing will read again. Each must be a result of `materialize` itself."""
     for table in tables:
-        _remove(table.sparkSession, _scratch_paths.pop(table))
+        files.remove_own(table.sparkSession, _scratch_paths.pop(table))
 
 
 def materialize_and_measure(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict]:
