@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALTS_PER_PARTITION = 8
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", null_safe: bool = False
@@ -20,9 +22,9 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     for key in keys:
-        ours, theirs = rows.schema[key].dataType, table.schema[key].dataType
+        ours, theirs = (side.schema[key].dataType.simpleString() for side in (rows, table))
         if ours != theirs:
-            raise TypeError(f"key {key} is {ours.simpleString()} here and {theirs.simpleString()} there")
+            raise TypeError(f"key {key} is {ours} here and {theirs} there")
     renamed = {key: f"_table_{key}" for key in keys}
     seed = F.lit(zlib.crc32(" ".join(rows.columns + table.columns).encode()))
     condition = F.xxhash64(seed, *keys) == F.xxhash64(seed, *renamed.values())
@@ -31,13 +33,28 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt_from: str) -> DataFrame:
+    """An inner join that spreads every key of `rows` over all tasks, even without adaptive execution.
+
+    The salt is a hash of the column `salt_from`. A row of `table` is copied only for the salts that its key really
+    has, so `rows` are read twice.
+    """
+    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_from), F.lit(salts)))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return lookup(salted, copies, [key, "_salt"], "inner").drop("_salt")
+
+
 def with_details(rows: DataFrame, details: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
     """A left join in which the hot key may be on the side of the `details`.
 
     Spark cannot split the optional side of an outer join. So each key without details gets one row of
     nulls, which makes the join an inner one, and that can be split on both sides. If `rows` are costly
     to compute, `keys_from` can be a cheaper table that has at least their non-null keys.
+    None of this is needed for details whose known size lets Spark broadcast them.
     """
+    if _fits_a_broadcast(details):
+        return lookup(rows, details, key)
     present = details.filter(F.col(key).isNotNull())
     wanted = (rows if keys_from is None else keys_from).select(key).union(rows.sparkSession.sql("SELECT NULL"))
     fillers = (
@@ -51,6 +68,11 @@ def with_details(rows: DataFrame, details: DataFrame, key: str, keys_from: DataF
     return lookup(rows, present.unionByName(fillers, allowMissingColumns=True), key, "inner", null_safe=True)
 
 
+def _fits_a_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def with_known_key(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in `known`, however often."""
     return lookup(rows, known.select(key).distinct(), key, "left_semi")

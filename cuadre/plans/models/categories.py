@@ -1,57 +1,96 @@
-"""Learn expense categories from amounts and times, to fill in blank ones and check newer lines."""
+"""Learn expense categories from amounts and times, to fill in blank ones and check newer lines.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+Categories are typed by hand, so there can be any number of them. The model is therefore a table rather than a tree
+with a counter per class: lines are counted in grids of amount, time of day and share without invoice, from one cell
+for everything down to very fine cells. A line gets the leading category of the finest cell around it that has a
+clear leader.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import instant
 from cuadre.functions.documents import line_amount
 from cuadre.functions.money import or_zero
 from cuadre.functions.text import label
-from cuadre.operators.ordering import ascending, descending
+from cuadre.operators.joins import lookup
+from cuadre.operators.ordering import ascending, descending, top_per_key
 from cuadre.parameters import YEAR_START, Day, parse_day
 from cuadre.plans.expenses.lines import read_reported_lines
 from cuadre.sources.publication import Publication
 from cuadre.sources.workspace import job_folder, materialize
 
-# Categories are typed by hand. Only this many of the most frequent spellings are offered as predictions.
-MAX_CATEGORIES = 100
+
+class Grid(NamedTuple):
+    """How many cells a grid has per doubling of the amount, per day, and between no and a full invoice."""
+
+    amount: float
+    time: int
+    share: int
+
+
+GRIDS = (
+    Grid(0, 0, 0),
+    Grid(0, 24, 0),
+    Grid(1, 0, 1),
+    Grid(1, 4, 1),
+    Grid(2, 8, 2),
+    Grid(4, 24, 2),
+    Grid(16, 24, 4),
+    Grid(128, 96, 8),
+)
+# A leader is clear if it is this many standard deviations ahead of the runner-up, or has this many lines anyway.
+CLEAR_LEAD = 1.5
+AMPLE_LINES = 20
 
 _LINE_COLUMNS = ("legalizacion", "fecharealgasto", "valorconfactura", "valorsinfactura", "categoria")
 
 
-def _with_features(lines: DataFrame) -> DataFrame:
-    """Add the amount, the share without invoice and the minute of the day, which is 0 if no time was entered."""
+def _finest_cell() -> Column:
+    """A line's cell in the finest grid. Cells include their upper edge, so lines without a time stay apart."""
     amount = line_amount().cast("double")
-    features = [
-        amount,
-        F.try_divide(F.col("valorsinfactura").cast("double"), amount),
-        F.hour("fecharealgasto") * 60 + F.minute("fecharealgasto"),
-    ]
-    return lines.withColumn("features", array_to_vector(F.array(*(or_zero(part.cast("double")) for part in features))))
-
-
-def fit_category_model(lines: DataFrame) -> PipelineModel | None:
-    """A decision tree that gives `predicted` for lines like these; None if there are no lines to learn from."""
-    frequent = lines.groupBy("categoria").count().orderBy(*descending("count"), *ascending("categoria"))
-    categories = [row.categoria for row in frequent.take(MAX_CATEGORIES)]
-    if not categories:
-        return None
-    index = (F.array_position(F.lit(categories), F.col("categoria")) - 1).cast("double")
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(categories), 2)}}
-    examples = _with_features(lines).select("features", index.alias("label", metadata=classes)).filter("label >= 0")
-    tree = DecisionTreeClassifier(maxDepth=7, minInstancesPerNode=5, seed=0).fit(examples)
-    return PipelineModel([tree, IndexToString(inputCol="prediction", outputCol="predicted", labels=categories)])
-
-
-def predict_categories(model: PipelineModel | None, lines: DataFrame) -> DataFrame:
-    """The lines with their `predicted` category, which is null without a model."""
-    if model is None:
-        return lines.withColumn("predicted", F.lit(None).cast("string"))
-    return model.transform(_with_features(lines)).select(*lines.columns, "predicted")
+    position = Grid(
+        amount=F.signum(amount) * F.log2(1 + F.abs(amount)),
+        time=(F.hour("fecharealgasto") * 60 + F.minute("fecharealgasto")) / (24 * 60),
+        share=F.try_divide(F.col("valorsinfactura").cast("double"), amount),
+    )
+    return F.array(*(F.ceil(or_zero(part) * cells) for part, cells in zip(position, GRIDS[-1])))
+
+
+def _cells_around() -> Column:
+    """One row per `grid`, with the `cell` of it that holds the `finest` one."""
+
+    def cell_in(grid: Grid) -> Column:
+        return F.array(*(F.ceil(F.col("finest")[axis] * grid[axis] / GRIDS[-1][axis]) for axis in range(len(grid))))
+
+    return F.posexplode(F.array(*map(cell_in, GRIDS))).alias("grid", "cell")
+
+
+def fit_category_model(lines: DataFrame) -> DataFrame:
+    """The cells with a clear leader among all these lines: `grid`, `cell` and the category that is `predicted`."""
+    counts = (
+        lines.groupBy(_finest_cell().alias("finest"), "categoria")
+        .count()
+        .select(_cells_around(), "categoria", "count")
+        .groupBy("grid", "cell", "categoria")
+        .agg(F.sum("count").alias("lines"))
+    )
+    two_first = top_per_key(counts, ["grid", "cell"], [*descending("lines"), *ascending("categoria")], 2)
+    cells = two_first.groupBy("grid", "cell").agg(
+        F.min_by("categoria", "place").alias("predicted"), F.max("lines").alias("first"), F.sum("lines").alias("both")
+    )
+    is_clear = (2 * F.col("first") - F.col("both") >= CLEAR_LEAD * F.sqrt("both")) | (F.col("first") >= AMPLE_LINES)
+    return cells.filter(is_clear | (F.col("grid") == 0)).select("grid", "cell", "predicted")
+
+
+def predict_categories(model: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines with their `predicted` category, which is null only if the model learned from no line."""
+    placed = lines.withColumn("finest", _finest_cell())
+    around = lookup(placed.select("finest").distinct().select("finest", _cells_around()), model, ["grid", "cell"], "inner")
+    finest_verdicts = around.groupBy("finest").agg(F.max_by("predicted", "grid").alias("predicted"))
+    return lookup(placed, finest_verdicts, "finest").drop("finest")
 
 
 def accuracy_per_category(predictions: DataFrame) -> DataFrame:
@@ -76,10 +115,7 @@ def expense_category_model(
     is_example = (is_past & F.col("categoria").isNotNull()).eqNullSafe(True)
     lines = materialize(lines.select(*_LINE_COLUMNS, is_example.alias("is_example")), "category-lines")
     with Publication(spark, job_folder(spark, output, "expense_category_model")).replace() as edition:
-        model = fit_category_model(lines.filter("is_example"))
-        if model is not None:
-            model.save(f"{edition.path}/model")
-            model = PipelineModel.load(f"{edition.path}/model")
+        model = edition.write("model", fit_category_model(lines.filter("is_example")))
         others = lines.filter("NOT is_example").drop("is_example")
         predictions = edition.write("rows", predict_categories(model, others))
         edition.write("accuracy", accuracy_per_category(predictions))

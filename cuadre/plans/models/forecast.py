@@ -24,7 +24,6 @@ from cuadre.sources.schemas import ADVANCES
 from cuadre.sources.tables import read_table
 from cuadre.sources.workspace import job_folder, materialize
 
-HISTORY_YEARS = 5
 # The weight of a year in an area's level, relative to the year after it.
 YEAR_DISCOUNT = 0.7
 # Season and growth count half when learned from this many advances, and nearly in full from many more.
@@ -32,6 +31,8 @@ HALF_TRUST_ROWS = 500
 # The share of past growth that is expected to go on, and the range that it is kept within.
 GROWTH_DAMPING = 0.8
 GROWTH_RANGE = (0.7, 1.4)
+# Every past year counts, but growth is compounded over this many years at most.
+GROWTH_YEARS = 10
 
 
 def monthly_advances(advances: DataFrame) -> DataFrame:
@@ -58,7 +59,11 @@ def _growth(amounts: Mapping[tuple[int, int], float], trust: float) -> float:
 def _season(amounts: Mapping[tuple[int, int], float], growth: float, trust: float) -> list[float]:
     """Each calendar month's size relative to the average month; 1 for a month never seen."""
     typical = {
-        month: fmean(max(amount, 0) * growth**age for (age, other), amount in amounts.items() if other == month)
+        month: fmean(
+            max(amount, 0) * growth ** min(age, GROWTH_YEARS)
+            for (age, other), amount in amounts.items()
+            if other == month
+        )
         for month in {month for _, month in amounts}
     }
     average = fmean(typical.values()) if typical else 0
@@ -68,19 +73,21 @@ def _season(amounts: Mapping[tuple[int, int], float], growth: float, trust: floa
 def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
     """Per area with a past and month of the year: the `forecast`, the `flat` one and the `actual` amount."""
     past = monthly.withColumns({"age": year - F.year("month_start"), "month": F.month("month_start")}).filter("age > 0")
-    is_recent = F.col("age") <= HISTORY_YEARS
-    # At most twelve rows per year of history, whatever the size of the table.
-    pooled = past.filter(is_recent).groupBy("age", "month").agg(F.sum("amount"), F.sum("advances")).collect()
+    # One row per calendar month, whatever the size of the table.
+    pooled = past.groupBy("age", "month").agg(F.sum("amount"), F.sum("advances")).collect()
     amounts = {(age, month): float(amount) for age, month, amount, _ in sorted(pooled)}
     rows = sum(row[-1] for row in pooled)
     trust = rows / (rows + HALF_TRUST_ROWS)
     growth = _growth(amounts, trust)
     season = _season(amounts, growth, trust)
 
-    exposure = sum(YEAR_DISCOUNT**age * season[month - 1] for age, month in amounts) or 1.0
-    by_age = [total(amount_if(F.col("age") == age, "amount")).cast("double") for age in range(1, HISTORY_YEARS + 1)]
-    level = sum(amount * (YEAR_DISCOUNT * growth) ** age for age, amount in enumerate(by_age, start=1)) / exposure
-    areas = past.groupBy("area").agg(F.greatest(level, F.lit(0.0)).alias("level"), (by_age[0] / 12).alias("flat"))
+    latest = min((age for age, _ in amounts), default=1)
+    exposure = sum(YEAR_DISCOUNT ** (age - latest) * season[month - 1] for age, month in amounts) or 1.0
+    weight = F.pow(YEAR_DISCOUNT, F.col("age") - latest) * F.pow(growth, F.least("age", F.lit(GROWTH_YEARS)))
+    areas = past.groupBy("area").agg(
+        F.greatest(F.sum(F.col("amount") * weight) / exposure, F.lit(0.0)).alias("level"),
+        (total(amount_if(F.col("age") == 1, "amount")).cast("double") / 12).alias("flat"),
+    )
     months = areas.withColumn("month_start", each_month(F.lit(date(year, 1, 1)), F.lit(date(year, 12, 1))))
     return months.join(monthly, ["area", "month_start"], "left").select(
         "area",

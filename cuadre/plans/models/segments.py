@@ -3,20 +3,20 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cuadre.functions.text import label, trimmed_key
 from cuadre.operators.joins import lookup
-from cuadre.operators.ordering import ascending, descending
+from cuadre.operators.running import accumulate, running_sum
 from cuadre.plans.expenses.lines import read_reported_lines
 from cuadre.sources.publication import Publication
-from cuadre.sources.workspace import job_folder, materialize
+from cuadre.sources.workspace import job_folder, materialize, materialize_and_measure
 
-# Segments are found on this many of the most widely used categories. Means and distances use them all.
-MAX_DIMENSIONS = 256
 # How many small clusters k-means finds for each segment that is wanted.
 CLUSTERS_PER_SEGMENT = 8
 
@@ -45,31 +45,58 @@ def merge_centers(centers: list[np.ndarray], sizes: list[int], wanted: int) -> l
     return [center.tolist() for center, _ in sorted(clusters, key=lambda cluster: -cluster[1])]
 
 
-def _nearest(centers: list[list[float]]) -> Column:
-    def squared_distance(center: list[float]) -> Column:
-        gaps = F.zip_with("profile", F.lit(center), lambda share, mean: share - mean)
-        return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
+def _profiles(shares: DataFrame) -> tuple[DataFrame, int]:
+    """Each employee's `profile` as pairs of a category's `coordinate` and its `share`, and the number of categories."""
+    categories = materialize(shares.select("categoria", F.lit(0).alias("all")).distinct(), "categories")
+    numbered = accumulate(categories, ["all"], ["categoria"], {"number": running_sum(F.lit(1))})
+    pair = F.struct((F.col("number") - 1).cast("int").alias("coordinate"), "share")
+    placed = lookup(shares, numbered, "categoria", "inner")
+    profiles = placed.groupBy("cedula").agg(F.sort_array(F.collect_list(pair)).alias("profile"))
+    return materialize(profiles, "profiles"), categories.count()
 
-    ranked = [F.struct(squared_distance(center), F.lit(index).alias("segment")) for index, center in enumerate(centers)]
-    return F.array_min(F.array(ranked))["segment"]
+
+def _sparse_vector(size: int) -> Column:
+    """The profile as an MLlib vector. Its JSON form is the only way to build a sparse one without Python."""
+    parts = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.col("profile.coordinate").alias("indices"),
+        F.col("profile.share").alias("values"),
+    )
+    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _nearest(profiles: DataFrame, centers: list[list[float]]) -> DataFrame:
+    """Each distinct `profile` with the number of its nearest centre as `segment`."""
+    means = profiles.sparkSession.createDataFrame(
+        pa.table({"coordinate": pa.array(range(len(centers[0])), pa.int32()), "means": list(zip(*centers))})
+    )
+    ranked = [
+        F.struct(float(np.dot(center, center)) - 2 * F.sum(F.col("share") * F.col("means")[index]), F.lit(index))
+        for index, center in enumerate(centers)
+    ]
+    pairs = lookup(profiles.select("member", F.inline("profile")), means, "coordinate", "inner")
+    nearest = pairs.groupBy("member").agg(F.array_min(F.array(ranked))["col2"].alias("segment"))
+    return profiles.join(nearest, "member").select("profile", "segment")
 
 
 def assign_segments(shares: DataFrame, segments: int, seed: int = 0) -> DataFrame:
-    """Each employee's `segment`; the largest is number 0.
+    """Each employee's `segment`, found on all categories; the largest is number 0.
 
     Asked for four clusters outright, k-means often spends one on a few employees with a single line.
     So it finds many small clusters, their centres are merged, and everyone goes to the nearest result.
     """
-    usage = shares.groupBy("categoria").count().orderBy(*descending("count"), *ascending("categoria"))
-    categories = [row.categoria for row in usage.take(MAX_DIMENSIONS)]
+    profiles, categories = _profiles(shares)
     if not categories:
         return shares.select("cedula", F.lit(0).alias("segment"))
-    coordinates = [F.max(F.when(F.col("categoria") == name, F.col("share")).otherwise(0.0)) for name in categories]
-    profiles = materialize(shares.groupBy("cedula").agg(F.array(coordinates).alias("profile")), "profiles")
-    points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    model = KMeans(k=CLUSTERS_PER_SEGMENT * segments, maxIter=5, seed=seed).fit(points)
-    centers = merge_centers(model.clusterCenters(), model.summary.clusterSizes, segments)
-    return profiles.select("cedula", _nearest(centers).alias("segment"))
+    distinct = profiles.groupBy("profile").agg(F.count("*").alias("employees"), F.min("cedula").alias("member"))
+    distinct, found = materialize_and_measure(distinct, "distinct-profiles", profiles=F.count("*"))
+    clusters = max(2, min(CLUSTERS_PER_SEGMENT * segments, found["profiles"]))
+    points = distinct.select(_sparse_vector(categories).alias("features"), "employees")
+    model = KMeans(k=clusters, weightCol="employees", solver="row", seed=seed).fit(points)
+    sizes = dict(model.transform(points).groupBy("prediction").sum("employees").collect())
+    centers = merge_centers(model.clusterCenters(), [sizes.get(cluster, 0) for cluster in range(clusters)], segments)
+    return lookup(profiles, _nearest(distinct, centers), "profile", "inner").drop("profile")
 
 
 def mean_profiles(members: DataFrame) -> DataFrame:

@@ -130,5 +130,47 @@ def test_one_example_is_enough_to_answer(spark, source_of):
     scores = sorted(values(report_rejection_model(spark, source), "codigo", "rejected", "risk"))
     assert scores == [(2, None, pytest.approx(1 / 3)), (3, False, pytest.approx(1 / 3))]
     assert values(expense_category_model(spark, source), "predicted") == ["PEAJES", "PEAJES"]
-    assert values(deposit_demand_forecast(spark, source), "forecast") == [0] * 24
+    forecast = deposit_demand_forecast(spark, source).orderBy("area")
+    assert [amount > 0 for amount in values(forecast, "forecast")] == [False] * 12 + [True] * 12
+    assert all(0 <= amount < 0.01 for amount in values(forecast, "forecast"))
     assert values(traveller_segments(spark, source), "segment", "distance") == [(0, 0), (0, 0)]
+
+
+@pytest.mark.parametrize("distinct_wide_profiles", [False, True])
+def test_segments_use_every_category_however_few_profiles_differ(spark, source_of, distinct_wide_profiles):
+    categories = {person: [f"A{number:03}" for number in range(256)] for person in range(1, 32)}
+    categories = {person: used + ["A000"] * person * distinct_wide_profiles for person, used in categories.items()}
+    categories |= {person: [f"Z{person % 3}"] for person in range(32, 121)}
+    source = source_of(
+        legalizacion=[report(person, empleado=str(person)) for person in categories],
+        linealegalizacion=[line(person, categoria=name) for person, used in categories.items() for name in used],
+    )
+    members = defaultdict(set)
+    for row in traveller_segments(spark, source).collect():
+        members[row.segment].add(categories[int(row.cedula)][0])
+    assert sorted(map(sorted, members.values())) == [["A000"], ["Z0"], ["Z1"], ["Z2"]]
+
+
+def test_the_rarest_of_many_categories_are_learned(spark, source_of):
+    random = np.random.default_rng(0)
+
+    def spent(code, name, amount, hour):
+        return line(code, int(amount), categoria=name, fecharealgasto=f"2025-05-05 {hour:02}:30")
+
+    def rare(code, count):
+        return [spent(code, f"R{n}", 40_000 * n + random.integers(200), 3 * n) for n in (1, 2, 3) for _ in range(count)]
+
+    common = [spent(1, f"C{n % 100}", random.integers(1000, 200_000), random.integers(24)) for n in range(2000)]
+    source = source_of(
+        legalizacion=[report(1, fechaaplicacion="2025-06-01"), report(2)],
+        linealegalizacion=[*common, *rare(1, 8), *rare(2, 200)],
+    )
+    predictions = values(expense_category_model(spark, source), "categoria", "predicted")
+    assert Counter(predictions) == {(name, name): 200 for name in ("R1", "R2", "R3")}
+
+
+@pytest.mark.parametrize("year", [2021, 2020, 1900])
+def test_the_forecast_learns_from_years_long_past(spark, source_of, year):
+    advances = [advance(n, 1000, fechaaplicacion=f"{year}-{n % 12 + 1:02}-15") for n in range(48)]
+    forecasts = values(deposit_demand_forecast(spark, source_of(consignacion=advances)), "forecast")
+    assert forecasts == pytest.approx([4000] * 12)
