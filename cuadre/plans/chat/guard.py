@@ -1,13 +1,23 @@
-"""Run one untrusted statement: read-only, on the allowed tables, with a row cap and a time limit."""
+"""Run one untrusted statement: read-only, on the allowed tables, with a row cap and a time limit.
+
+Statements are Spark SQL, with names in double quotes. Those written for the ERP's PostgreSQL may need changes:
+
+- `x::text` is `x::string`.
+- `TO_CHAR(day, 'TMMonth')` is `date_format(day, 'MMMM')`, which gives English names.
+- A cast to an integer cuts the cents off instead of rounding: write `round(63810.96)::BIGINT`.
+- Null sorts as the least value, not the greatest: write `NULLS LAST` or `NULLS FIRST`.
+"""
 
 import re
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import Future, wait
+from contextvars import copy_context
 from threading import Thread
 from typing import TypeVar
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException, PySparkException
@@ -15,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.plans.chat.screening import ALLOWED_TABLES, objection_to
 from cuadre.sources.tables import read_table
+from cuadre.sources.workspace import materialize
 
 T = TypeVar("T")
 
@@ -23,16 +34,21 @@ TIME_LIMIT_SECONDS = 30.0
 TIME_LIMIT_SETTING = "spark.cuadre.statement.timeLimitSeconds"
 
 # Statements cannot name files or expand variables, quote names as the ERP database does,
-# and have their hot join keys split whatever shape their author gave them.
+# have their hot join keys split whatever shape their author gave them,
+# and cannot exhaust an executor's memory with a huge LIMIT.
 STATEMENT_SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.topKSortFallbackThreshold": str(10 * MAX_ROWS),
 }
 
-# Spark functions that call into the JVM, and the clause that could spell their names out of pieces.
-_CODE_CALL = re.compile(r"(REFLECT|JAVA_METHOD|IDENTIFIER)\b", re.IGNORECASE)
+# The expressions that call into the JVM, and the words without one of which no statement can produce them.
+_CODE_CALLS = {"CallMethodViaReflection", "TryReflect"}
+_CODE_WORD = re.compile("REFLECT|JAVA_METHOD|IDENTIFIER", re.IGNORECASE)
+# Types that Parquet cannot hold. Such result columns come back as text.
+_UNSTORABLE = re.compile(r"\b(void|interval(?! ))\b(?!:)|struct<>")
 # Plan leaves that read no table: constants, and the names of the statement's own WITH clauses.
 _HARMLESS_LEAVES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef"}
 _OTHER_TABLE = f"only these tables may be read: {', '.join(ALLOWED_TABLES)}"
@@ -65,23 +81,34 @@ def guarded_sql(
     max_rows: int = MAX_ROWS,
     time_limit: float | None = None,
 ) -> DataFrame:
-    """Run a user's SELECT over the advances, expense reports and lines, and return its first rows.
+    """Run a user's SELECT, in Spark SQL, over the advances, expense reports and lines, and return its first rows.
 
     The time limit is in seconds; by default it is `spark.cuadre.statement.timeLimitSeconds`, or 30.
     A statement that is refused, fails or takes too long raises a `StatementError`.
     """
+    return run_statement(spark, source, statement, {}, max_rows, time_limit)
+
+
+def run_statement(
+    spark: SparkSession,
+    source: str,
+    statement: str,
+    parameters: Mapping[str, object],
+    max_rows: int = MAX_ROWS,
+    time_limit: float | None = None,
+) -> DataFrame:
+    """Like `guarded_sql`, with values for the statement's `:name` markers. The rows go to the shared folder."""
     if reason := objection_to(statement or ""):
         raise StatementRefused(reason)
-    if call := _CODE_CALL.search(statement):
-        raise StatementRefused(f"the statement contains {call[0].upper()}")
     if time_limit is None:
         time_limit = float(spark.conf.get(TIME_LIMIT_SETTING, str(TIME_LIMIT_SECONDS)))
     session = _session_with_allowed_tables(spark, source)
 
     def fetch() -> DataFrame:
-        result = _analyze(session, statement)
-        numbered = result.limit(max_rows).toDF(*(f"c{index}" for index in range(len(result.columns))))
-        return spark.createDataFrame(numbered.toArrow(), numbered.schema).toDF(*result.columns)
+        result = _analyze(session, statement, parameters)
+        rows = result.limit(max_rows).toDF(*(f"c{index}" for index in range(len(result.columns))))
+        as_text = {name: rows[name].cast("string") for name, kind in rows.dtypes if _UNSTORABLE.search(kind)}
+        return materialize(rows.withColumns(as_text), "statement-result", spark).toDF(*result.columns)
 
     try:
         return _within_time_limit(session, fetch, time_limit)
@@ -100,15 +127,15 @@ def _session_with_allowed_tables(spark: SparkSession, source: str) -> SparkSessi
     return session
 
 
-def _analyze(session: SparkSession, statement: str) -> DataFrame:
+def _analyze(session: SparkSession, statement: str, parameters: Mapping[str, object]) -> DataFrame:
     """Let Spark resolve the statement, and refuse it if the resolved plan reaches beyond the allowed views."""
     try:
-        result = session.sql(statement)
+        result = session.sql(statement, args=dict(parameters) or None)
     except AnalysisException as error:
         if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
             raise StatementRefused(_OTHER_TABLE) from error
         raise
-    pending = [result._jdf.queryExecution().analyzed()]
+    pending, code_word = [result._jdf.queryExecution().analyzed()], _CODE_WORD.search(statement)
     while pending:
         node = pending.pop()
         kind = node.nodeName()
@@ -118,11 +145,20 @@ def _analyze(session: SparkSession, statement: str) -> DataFrame:
             raise StatementRefused("the statement runs a script")
         if kind == "View" or (node.children().isEmpty() and kind not in _HARMLESS_LEAVES):
             raise StatementRefused(_OTHER_TABLE)
-        for plans in (node.children(), node.subqueries()):
-            pending.extend(plans.apply(index) for index in range(plans.size()))
+        if code_word and any(map(_calls_code, _items(node.expressions()))):
+            raise StatementRefused(f"the statement contains {code_word[0].upper()} and calls Java code")
+        pending += _items(node.children()) + _items(node.subqueries())
     return result
 
 
+def _items(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(index) for index in range(sequence.size())]
+
+
+def _calls_code(expression: JavaObject) -> bool:
+    return expression.nodeName() in _CODE_CALLS or any(map(_calls_code, _items(expression.children())))
+
+
 def _within_time_limit(spark: SparkSession, action: Callable[[], T], seconds: float) -> T:
     """Run an action; when time is up, cancel its Spark jobs, also those it starts later, and no others."""
     context, tag, outcome = spark.sparkContext, f"statement-{uuid4().hex}", Future()
@@ -140,7 +176,7 @@ def _within_time_limit(spark: SparkSession, action: Callable[[], T], seconds: fl
             context.cancelJobsWithTag(tag)
             time.sleep(0.1)
 
-    Thread(target=inheritable_thread_target(spark)(work), daemon=True).start()
+    Thread(target=copy_context().run, args=[inheritable_thread_target(spark)(work)], daemon=True).start()
     if wait([outcome], timeout=seconds).done:
         return outcome.result()
     Thread(target=cancel, daemon=True).start()

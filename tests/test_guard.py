@@ -7,6 +7,7 @@ import pytest
 from cuadre.plans.chat.guard import StatementError, StatementRefused, StatementTimedOut, guarded_sql
 from cuadre.plans.chat.screening import objection_to, sql_guard_verdicts
 from cuadre.session import temporary_settings
+from cuadre.sources.workspace import shared_folder
 from tests.tables import values
 
 
@@ -43,6 +44,10 @@ def other_tables(spark, rough_source):
         ("SELECT * FROM range(10)", "only these tables"),
         ("SELECT `try_reflect`('java.lang.System', 'getenv', 'HOME')", "contains REFLECT"),
         ("SELECT identifier('java_' || 'method')('java.lang.Math', 'random')", "contains IDENTIFIER"),
+        ("SELECT java_method /* */ ('java.lang.Math', 'random')", "calls Java code"),
+        ("SELECT transform(array(1), x -> reflect('java.lang.Math', 'abs', x))", "calls Java code"),
+        ("SELECT 1 FROM legalizacion WHERE estado IN (SELECT reflect('java.lang.Math', 'random'))", "calls Java code"),
+        ("SELECT * FROM identifier('sala' || 'ries')", "only these tables"),
         ("SELECT TRANSFORM(codigo) USING 'cat' FROM legalizacion", "runs a script"),
     ],
 )
@@ -59,6 +64,9 @@ def test_refusals_give_their_reason(spark, rough_source, statement, reason):
         "SELECT * FROM legalizacion r JOIN linealegalizacion l ON l.legalizacion = r.codigo",
         "SELECT * FROM (WITH a AS (SELECT codigo FROM consignacion) SELECT * FROM a)",
         "SELECT codigo, NULL AS nothing FROM legalizacion WHERE codigo IN (SELECT * FROM VALUES (1), (2))",
+        "SELECT codigo AS identifier FROM legalizacion",
+        "SELECT codigo FROM legalizacion WHERE estado NOT LIKE '%reflect(%'",
+        "SELECT make_interval(1, 2, 3), INTERVAL 1 DAY, array(NULL)",
         "SELECT '${java:user.home} {braces}'",
     ],
 )
@@ -70,6 +78,7 @@ def test_harmless_statements_run(spark, rough_source, statement):
 def test_the_cap_keeps_the_first_rows_in_order(spark, rough_source):
     rows = guarded_sql(spark, rough_source, statement="SELECT codigo FROM legalizacion ORDER BY 1 DESC", max_rows=3)
     assert values(rows, "codigo") == [60, 59, 58]
+    assert all(shared_folder(spark) in file for file in rows.inputFiles()) and rows.inputFiles()
 
 
 @pytest.mark.parametrize(
