@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.plans.workorders.sheets import PRIMARY_SHEET, SERVICE_SHEET
 from cuadre.sources.csv_grids import read_csv_grids
 from cuadre.sources.publication import Publication
 from cuadre.sources.schemas import CELLS
-from cuadre.sources.workbooks import read_workbook_grids
 from cuadre.sources.workspace import job_folder
 
 # How Spark and Hive spell an empty value in a folder name.
@@ -23,41 +21,25 @@ def _from_path(name: str, value: str) -> Column:
 
     The value is percent-escaped once as part of a URL, and may be once more as a partition folder's name.
     """
-    found = F.regexp_extract(F.substring_index("file", f"/{name}=", -1), rf"\A({value})(?:\.(?i:csv|xls[xm])\z|/)", 1)
+    found = F.regexp_extract(F.substring_index("file", f"/{name}=", -1), rf"\A({value})(?:\.(?i:csv)\z|/)", 1)
     missing = F.raise_error(F.concat(F.lit(f"no {name}= in the path "), "file"))
     is_named = F.col("file").contains(f"/{name}=") & (found != "")
     return F.when(is_named, F.replace(_unescaped(_unescaped(found)), F.lit(EMPTY_VALUE))).otherwise(missing)
 
 
-def _land(grids: DataFrame, sheet: Column, folder: str) -> DataFrame:
-    workbook = _from_path("libro", "-?[0-9]+").cast("bigint")
-    with Publication(grids.sparkSession, folder).replace() as edition:
-        return edition.write("rows", grids.select(workbook.alias("libro"), sheet.alias("hoja"), "row_idx", *CELLS))
-
-
 def sheet_file_landing(
     spark: SparkSession, source: str, output: str | None = None, *, separator: str = ","
 ) -> DataFrame:
     """Land a folder of CSV exports, one file per sheet, as untyped rows that keep their file and position.
 
     A file's path says which sheet it is: `libro=7/hoja=BASE.csv` or `libro=7/hoja=BASE/ANY_NAME`.
+    A record that cannot be landed whole stops the job with its file and row, and the previous table stays in use.
     """
-    grids = read_csv_grids(spark, source, separator)
-    return _land(grids, _from_path("hoja", "[^/]+?"), job_folder(spark, output, "sheet_file_landing"))
-
-
-def workbook_file_landing(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    *,
-    primary_tab: str = PRIMARY_SHEET,
-    service_tab: str = SERVICE_SHEET,
-) -> DataFrame:
-    """Land the primary and after-sales tabs of a folder of Excel workbooks as untyped rows.
-
-    A file's path gives the workbook's number: `libro=7.xlsm` or `libro=7/ANY_NAME.xlsx`.
-    """
-    grids = read_workbook_grids(spark, source, [primary_tab, service_tab])
-    sheet = F.when(F.col("sheet") == primary_tab, PRIMARY_SHEET).otherwise(SERVICE_SHEET)
-    return _land(grids, sheet, job_folder(spark, output, "workbook_file_landing"))
+    rows = read_csv_grids(spark, source, separator).select(
+        _from_path("libro", "-?[0-9]+").cast("bigint").alias("libro"),
+        _from_path("hoja", "[^/]+?").alias("hoja"),
+        "row_idx",
+        *CELLS,
+    )
+    with Publication(spark, job_folder(spark, output, "sheet_file_landing")).replace() as edition:
+        return edition.write("rows", rows)

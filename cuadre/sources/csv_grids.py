@@ -5,6 +5,8 @@ cells may hold line breaks. So the files are read as plain lines, split into blo
 Quotes are doubled inside cells (RFC 4180), so a line starts a record exactly if the number of quotes
 before it is even. Each block counts its record starts for both cases; a running sum over a file's
 blocks then tells each block which case applies and how many records lie before it.
+
+Nothing is cut or merged in silence: misplaced quotes and surplus cells are errors that name file and row.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +17,8 @@ from cuadre.sources.schemas import CELLS
 from cuadre.sources.workspace import materialize
 
 CELL_SCHEMA = ", ".join(f"{cell} string" for cell in CELLS)
+# More than any spreadsheet row can hold. Beyond it, a pair of quotes must have swallowed other records.
+MAX_RECORD_BYTES = 16 << 20
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,18 +55,44 @@ def _block_offsets(counted: DataFrame) -> DataFrame:
     """Per block, whether it begins `in_quotes`, and how many records start `before` it."""
     in_file = Window.partitionBy("file").orderBy("block")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    is_balanced = F.sum("odd").over(in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) % 2 == 0
-    unbalanced = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file"))
     return (
         counted.groupBy("file", "block")
         .agg(F.sum("odd").alias("odd"), F.max("line").alias("line"), F.max("odd_starts").alias("odd_starts"))
-        .withColumn("in_quotes", F.when(is_balanced, or_zero(F.sum("odd").over(earlier)) % 2).otherwise(unbalanced))
+        .withColumn("in_quotes", or_zero(F.sum("odd").over(earlier)) % 2)
         .select("file", "block", "in_quotes", or_zero(F.sum(_records_started()).over(earlier)).alias("before"))
     )
 
 
-def number_records(lines: DataFrame) -> DataFrame:
-    """Join lines into records: `file`, `row_idx` from 0, and the record's `text`. Unpaired quotes are an error.
+def _literal(separator: str) -> str:
+    if len(separator) != 1:
+        raise ValueError("the separator must be one character")
+    return rf"\x{{{ord(separator):x}}}"
+
+
+def _cell_pattern(separator: str) -> str:
+    return f'(?:(?:"[^"]*+")++|[^"{_literal(separator)}]*+)'
+
+
+def _require_sound_records(numbered: DataFrame, separator: str) -> None:
+    """Stop at the first record with faulty quotes. Lines are judged one by one, before any are joined."""
+    begins_quoted = F.col("odd_before") != F.col("in_quotes")
+    ends_quoted = begins_quoted != (F.col("odd") == 1)
+    completed = F.concat_ws("", F.when(begins_quoted, '"'), "text", F.when(ends_quoted, '"'))
+    cell = _cell_pattern(separator)
+    is_sound = completed.rlike(rf"\A{cell}(?:{_literal(separator)}{cell})*+\r*\z")
+    problem = (
+        F.when(~F.every("is_sound"), "a quote is out of place")
+        .when(F.sum("odd") % 2 == 1, "a quote is never closed")
+        .when(F.sum(F.octet_length("text") + 1) > MAX_RECORD_BYTES, "a quoted cell is implausibly long")
+    )
+    doubtful = numbered.withColumn("is_sound", is_sound).filter(begins_quoted | ends_quoted | ~F.col("is_sound"))
+    faults = doubtful.groupBy("file", "row_idx").agg(problem.alias("problem")).dropna()
+    if fault := faults.orderBy("file", "row_idx").first():
+        raise ValueError(f"{fault.problem} in {fault.file}, row_idx {fault.row_idx}")
+
+
+def number_records(lines: DataFrame, separator: str = ",") -> DataFrame:
+    """Join lines into records: `file`, `row_idx` from 0, and the record's `text`. Faulty quotes are an error.
 
     The lines are read only once, because a second reading could be split into other blocks.
     """
@@ -70,6 +100,7 @@ def number_records(lines: DataFrame) -> DataFrame:
     numbered = counted.join(materialize(_block_offsets(counted), "csv-blocks"), ["file", "block"]).withColumn(
         "row_idx", F.col("before") + _records_started() - 1
     )
+    _require_sound_records(numbered, separator)
     is_whole_record = (F.col("odd_before") == F.col("in_quotes")) & (F.col("odd") == 0)
     text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"], "\n")
     joined = numbered.filter(~is_whole_record).groupBy("file", "row_idx").agg(text.alias("text"))
@@ -77,11 +108,17 @@ def number_records(lines: DataFrame) -> DataFrame:
 
 
 def parse_records(records: DataFrame, separator: str = ",") -> DataFrame:
-    """Split records into text cells. Empty and missing cells are null; all others stay verbatim."""
-    cells = F.from_csv(F.rtrim("text", F.lit("\r")), CELL_SCHEMA, {"sep": separator, "escape": '"'})
+    """Split records into text cells. Empty and missing cells are null; all others stay verbatim.
+
+    A record with anything but empty cells beyond the last column is an error.
+    """
+    cell, gap, text = _cell_pattern(separator), _literal(separator), F.rtrim("text", F.lit("\r"))
+    fits = text.rlike(rf'\A{cell}(?:{gap}{cell}){{0,{len(CELLS) - 1}}}+(?:{gap}(?:"")?)*+\z')
+    too_wide = F.raise_error(F.format_string(f"more than {len(CELLS)} cells in %s, row_idx %d", "file", "row_idx"))
+    cells = F.from_csv(F.when(fits, text).otherwise(too_wide), CELL_SCHEMA, {"sep": separator, "escape": '"'})
     return records.select("file", "row_idx", cells.alias("cells")).select("file", "row_idx", "cells.*")
 
 
 def read_csv_grids(spark: SparkSession, folder: str, separator: str = ",") -> DataFrame:
     """Every record of the UTF-8 CSV files under a folder: `file`, `row_idx` and the cells."""
-    return parse_records(number_records(read_lines(spark, folder)), separator)
+    return parse_records(number_records(read_lines(spark, folder), separator), separator)

@@ -1,13 +1,13 @@
 """Spreadsheet files come back cell for cell, however the reading is split."""
 
 import csv
-import zipfile
 from random import Random
 
 import pytest
 
 from cuadre.plans.workorders import landing, loads
 from cuadre.session import temporary_settings
+from cuadre.sources import csv_grids
 from cuadre.sources.schemas import CELLS
 from tests.compare import assert_same_rows
 from tests.tables import values
@@ -37,8 +37,8 @@ def test_csv_cells_and_positions_survive(spark, tmp_path, block_size):
     }
     expected = []
     for (libro, hoja, name), dialect in exports.items():
-        records = [random.choices(AWKWARD, k=random.choice([0, 1, 3, 36, 40])) for _ in range(25)]
-        records += [records[-1], ["long\n" * 200], [], [""] * 36, []]
+        records = [random.choices(AWKWARD, k=random.choice([0, 1, 3, 35, 36])) for _ in range(25)]
+        records += [records[-1], ["long\n" * 200], [], [""] * 36, ["x"] * 36 + [""] * 4, []]
         write_csv(tmp_path / name, records, **dialect)
         expected += [(libro, hoja, index, *padded(record)) for index, record in enumerate(records)]
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": block_size}):
@@ -51,11 +51,25 @@ def test_a_file_whose_path_names_no_workbook_stops_the_landing(spark, tmp_path):
         landing.sheet_file_landing(spark, str(tmp_path))
 
 
-def test_an_unclosed_quote_stops_the_landing(spark, tmp_path):
+@pytest.mark.parametrize("block_size", ["128m", "17"])
+@pytest.mark.parametrize(
+    ("faulty", "problem"),
+    [
+        ('a,"cut off\nb,c', "a quote is never closed"),
+        ('1,tubo 3" x\n2,b\n3,tubo 2" y', "a quote is out of place"),
+        ('"quoted" and more,b', "a quote is out of place"),
+        ('a,"stray\n' + "b,c\n" * 50 + 'stray"', "a quoted cell is implausibly long"),
+        (",".join(map(str, range(40))), "more than 36 cells"),
+        ("," * 36 + '"two\nlines"', "more than 36 cells"),
+    ],
+)
+def test_a_record_that_cannot_land_whole_stops_the_landing(spark, tmp_path, monkeypatch, faulty, problem, block_size):
+    monkeypatch.setattr(csv_grids, "MAX_RECORD_BYTES", 200)
     (tmp_path / "libro=1").mkdir()
-    (tmp_path / "libro=1/hoja=BASE.csv").write_text('a,"cut off\nb,c\n')
-    with pytest.raises(Exception, match="a quote is never closed in .*hoja=BASE.csv"):
-        landing.sheet_file_landing(spark, str(tmp_path))
+    (tmp_path / "libro=1/hoja=BASE.csv").write_text(f'"first\nrecord"\n{faulty}\nlast\n')
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": block_size}):
+        with pytest.raises(Exception, match=f"{problem} in .*hoja=BASE.csv, row_idx 1"):
+            landing.sheet_file_landing(spark, str(tmp_path))
 
 
 def test_landed_files_feed_the_load(spark, tmp_path, source_of, output):
@@ -63,48 +77,3 @@ def test_landed_files_feed_the_load(spark, tmp_path, source_of, output):
     landing.sheet_file_landing(spark, str(tmp_path / "in"), output, separator=";")
     with temporary_settings(spark, {"spark.cuadre.published.hoja_ordenes": f"{output}/sheet_file_landing"}):
         assert values(loads.work_order_primary_load(spark, source_of()), "orden", "vr_contratado") == [("5", 1.5)]
-
-
-MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-WORKBOOK_PARTS = {
-    "xl/workbook.xml": f"""<workbook {MAIN}
-        xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>
-        <sheet name="Notas" r:id="rId1"/><sheet name="Costos" r:id="rId2"/><sheet name="SERVICIO" r:id="rId1"/>
-        </sheets></workbook>""",
-    "xl/_rels/workbook.xml.rels": """<Relationships>
-        <Relationship Id="rId1" Target="/xl/worksheets/sheet1.xml"/>
-        <Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>""",
-    "xl/sharedStrings.xml": f"<sst {MAIN}><si><t>ORDEN</t></si><si><r><t> a</t></r><r><t>ñ </t></r></si></sst>",
-    "xl/styles.xml": f"""<styleSheet {MAIN}><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/>
-        <numFmt numFmtId="165" formatCode="[Red]#,##0&quot; días&quot;"/></numFmts>
-        <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
-        </styleSheet>""",
-    "xl/worksheets/sheet1.xml": f"<worksheet {MAIN}><sheetData><row><c><v>1</v></c></row></sheetData></worksheet>",
-    "xl/worksheets/sheet2.xml": f"""<worksheet {MAIN}><sheetData>
-        <row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c><c r="AK2"><v>9</v></c></row>
-        <row r="3"><c r="A3"><v>1500000.5000000002</v></c><c r="B3" s="3"><v>1E+3</v></c>
-            <c r="C3" t="inlineStr"><is><t>x</t></is></c><c r="AJ3" t="e"><v>#N/A</v></c></row>
-        <row r="4"><c r="A4" s="1"><v>45658</v></c><c r="B4" s="2"><v>45658.75</v></c><c r="C4" s="1"/></row>
-        </sheetData></worksheet>""",
-}
-
-
-def test_workbook_cells_come_back_as_text(spark, tmp_path):
-    with zipfile.ZipFile(tmp_path / "libro=7.xlsm", "w") as archive:
-        for name, content in WORKBOOK_PARTS.items():
-            archive.writestr(name, content)
-    (tmp_path / "~$libro=7.xlsm").write_text("lock")
-    rows = landing.workbook_file_landing(spark, str(tmp_path), primary_tab="Costos")
-    assert sorted(values(rows, "libro", "hoja", "row_idx", "c0", "c1", "c2", "c35")) == [
-        (7, "BASE", 0, None, None, None, None),
-        (7, "BASE", 1, "ORDEN", None, " añ ", None),
-        (7, "BASE", 2, "1500000,5", "1000", "x", "#N/A"),
-        (7, "BASE", 3, "2025-01-01", "2025-01-01 18:00:00", None, None),
-        (7, "SERVICIO", 0, "1", None, None, None),
-    ]
-
-
-def test_a_damaged_workbook_is_named(spark, tmp_path):
-    (tmp_path / "libro=8.xlsx").write_text("made-up content that is no zip archive")
-    with pytest.raises(Exception, match="libro=8.xlsx is not a readable workbook"):
-        landing.workbook_file_landing(spark, str(tmp_path))
