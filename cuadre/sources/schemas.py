@@ -26,6 +26,7 @@ BENEFITS = "beneficio"
 SHEETS = "hoja_ordenes"
 ORDER_MASTER = "basegeneralcostos"
 CHAT_REQUESTS = "consulta_chat"
+CHAT_QUESTIONS = "pregunta_chat"
 
 # A landed spreadsheet row holds its cells in these columns, from left to right.
 CELLS = tuple(f"c{index}" for index in range(36))
@@ -144,6 +145,9 @@ SCHEMAS: dict[str, StructType] = {
         + _columns("usuario", LongType())
         + _columns("pregunta sentencia")
     ),
+    CHAT_QUESTIONS: StructType(
+        _columns("codigo", LongType()) + _columns("recibida", TimestampNTZType()) + _columns("pregunta")
+    ),
 }
 
 

@@ -93,7 +93,7 @@ def _workbook(random: Random, libro: int, hoja: str) -> list[dict]:
 
 def rough_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
-    tables = {table: _rows(random, table) for table in SCHEMAS if table != "hoja_ordenes"}
+    tables = {table: _rows(random, table) for table in SCHEMAS if table not in ("hoja_ordenes", "pregunta_chat")}
     workbooks = [_workbook(random, libro, hoja) for libro in range(12) for hoja in ("BASE", "SERVICIO")]
     tables["hoja_ordenes"] = [row for workbook in workbooks for row in workbook if random.random() > 0.03]
     for rows in tables.values():
