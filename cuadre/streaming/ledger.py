@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cuadre.functions.dates import day_of, month_label
 from cuadre.functions.documents import ADVANCE, EXPENSE, amount_if, area_of, is_type, unusable_reason
 from cuadre.functions.money import money, total
+from cuadre.operators.joins import salted_lookup
 from cuadre.plans.treasury.deposits import levy_columns, posted_advance_names
-from cuadre.sources.workspace import materialize
+from cuadre.sources.workspace import materialize, scratch_scope
 from cuadre.streaming.runtime import StreamJob
 from cuadre.streaming.upserts import UpsertTable, latest_wins
 
@@ -113,24 +114,35 @@ class DepositLevyFeed(StreamJob):
     """Feed treasury each posted advance with its levy as it reaches the ledger.
 
     The advances are taken as they are when the job starts, so every batch of a run sees the same ones.
+    Spark cannot split a hot join key in a stateful stream, so each batch is joined with a salt.
     """
 
     def start(self, entries: DataFrame, advances: DataFrame) -> list[StreamingQuery]:
         names = posted_advance_names(advances).groupBy("numerodocumento").agg(F.max("name").alias("name"))
-        deposits = first_deliveries(entries.filter(is_type(ADVANCE)))
-        feed = deposits.join(materialize(names, "posted-advances"), "numerodocumento").select(
-            "codigo",
-            day_of("fechaaplicacion").alias("fecha"),
-            F.col("empleado").alias("cedula"),
-            F.col("name").alias("empleado"),
-            F.col("numerodocumento").alias("contrato"),
-            *levy_columns(),
-        )
-        return [self.append_to("feed", feed)]
+        names = materialize(names, "posted-advances")
+
+        def apply_batch(deposits: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                named = salted_lookup(materialize(deposits, "deposits", self.spark), names, "numerodocumento", "codigo")
+                feed = named.select(
+                    "codigo",
+                    day_of("fechaaplicacion").alias("fecha"),
+                    F.col("empleado").alias("cedula"),
+                    F.col("name").alias("empleado"),
+                    F.col("numerodocumento").alias("contrato"),
+                    *levy_columns(),
+                )
+                self._table().upsert(feed, batch_id)
+
+        arriving = first_deliveries(entries.filter(is_type(ADVANCE)))
+        return [self.launch("feed", arriving.writeStream.foreachBatch(apply_batch))]
 
     def read(self) -> DataFrame:
-        return self.read_appended(
-            "feed",
+        return self._table().read()
+
+    def _table(self) -> UpsertTable:
+        schema = (
             "codigo bigint, fecha date, cedula string, empleado string, contrato string, "
-            "consignacion bigint, imp_4x1000 bigint, total_consignacion bigint",
+            "consignacion bigint, imp_4x1000 bigint, total_consignacion bigint"
         )
+        return UpsertTable(self.spark, f"{self.folder}/feed", schema, lambda rows: rows, snapshot_every=None)

@@ -1,13 +1,15 @@
-"""A Parquet table that a stream can upsert into at the cost of the changed rows alone."""
+"""Parquet tables that a stream can add to or upsert into at the cost of the changed rows alone."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.operators.ordering import descending, first_per_key
-from cuadre.sources.publication import Publication
+from cuadre.sources import files
+from cuadre.sources.publication import CHANGES, Publication
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -22,7 +24,8 @@ class UpsertTable:
     """Each batch publishes only its changes, and readers merge them with the last full snapshot.
 
     `merge` reduces rows of several batches, numbered in column `batch`, to the table's rows. Every
-    `snapshot_every` batches the merged table is written out, which bounds the work of a reader.
+    `snapshot_every` batches the merged table is written out, which bounds the work of a reader; a table that
+    only grows gains nothing from that and sets it to None.
     A batch that is repeated after a stop is published under the same number and so counts once.
     """
 
@@ -30,14 +33,14 @@ class UpsertTable:
     path: str
     schema: str
     merge: Merge
-    snapshot_every: int = 20
+    snapshot_every: int | None = 20
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch's changes. The signature is the one that `foreachBatch` calls."""
         batch = F.lit(batch_id).cast("bigint")
         with Publication(self.spark, self.path).replace(batch_id) as edition:
-            if (batch_id + 1) % self.snapshot_every:
-                edition.write("changes", changes.withColumn("batch", batch))
+            if not self.snapshot_every or (batch_id + 1) % self.snapshot_every:
+                edition.write(CHANGES, changes.withColumn("batch", batch))
             else:
                 unmerged = self._unmerged(before=batch_id).unionByName(changes.withColumn("batch", batch))
                 edition.write("snapshot", self.merge(unmerged).withColumn("batch", batch))
@@ -59,3 +62,49 @@ class UpsertTable:
                 if table == "snapshot":
                     break
         return paths
+
+
+@dataclass(frozen=True)
+class BlockIndex:
+    """A growing table that is kept in blocks of neighbouring keys, so that a batch reads only the blocks it needs.
+
+    A batch writes one part for each block that it adds to. A block that already has `parts_per_block` parts is
+    rewritten as one on that occasion. Each batch publishes a directory of the live parts, whose size is bounded
+    because block numbers wrap around at `blocks`. A repeated batch starts again from the directory before it.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: str
+    keys_per_block: int = 1 << 20
+    blocks: int = 4096
+    parts_per_block: int = 8
+
+    def block(self) -> Column:
+        """The block of a row's key."""
+        return F.expr(f"pmod({self.key} div {self.keys_per_block}, {self.blocks})")
+
+    def add(self, rows: DataFrame, their_blocks: Collection[int], batch_id: int) -> None:
+        """Store one batch's rows, which lie in exactly these blocks."""
+        directory = self._directory(batch_id - 1)
+        crowded = [block for block in their_blocks if len(directory.get(block, ())) >= self.parts_per_block]
+        written = self._read(directory, crowded).unionByName(rows).withColumn("block", self.block())
+        with Publication(self.spark, self.path).replace(batch_id) as edition:
+            edition.write(CHANGES, written, partition_by=["block"])
+            for block in their_blocks:
+                earlier = [] if block in crowded else directory.get(block, [])
+                directory[block] = [*earlier, edition.path.rpartition("/")[2]]
+            files.create(self.spark, f"{edition.path}/_directory", json.dumps(list(directory.items())).encode())
+
+    def read(self, blocks: Collection[int], batch_id: int) -> DataFrame:
+        """The rows of these blocks as of a batch."""
+        return self._read(self._directory(batch_id), blocks)
+
+    def _read(self, directory: dict[int, list[str]], blocks: Collection[int]) -> DataFrame:
+        parts = [f"{self.path}/{name}/{CHANGES}/block={block}" for block in blocks for name in directory.get(block, ())]
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*parts)
+
+    def _directory(self, batch_id: int) -> dict[int, list[str]]:
+        latest = next((each for each in Publication(self.spark, self.path).editions() if each.number <= batch_id), None)
+        return dict(json.loads(files.read(self.spark, f"{latest.path}/_directory"))) if latest else {}

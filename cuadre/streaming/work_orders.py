@@ -15,7 +15,7 @@ from cuadre.session import run_together
 from cuadre.sources.publication import Publication
 from cuadre.sources.workspace import materialize, scratch_scope
 from cuadre.streaming.runtime import StreamJob
-from cuadre.streaming.upserts import UpsertTable
+from cuadre.streaming.upserts import BlockIndex, UpsertTable
 
 _CHARGES = "codigo bigint, ot_cc string, line_count bigint, aprobado decimal(38,2)"
 _DECISION = "posted boolean, last_report timestamp_ntz"
@@ -34,7 +34,8 @@ class WorkOrderCosts(StreamJob):
 
     A stream-to-stream join without a watermark would hold every line for ever, and all lines of a huge
     report in one task. Here lines are summed per report and cost object on arrival and kept only while
-    their report is missing; of a report, only its number, its date and whether it is posted are kept.
+    their report is missing; of a report, only its number, its date and whether it is posted are kept,
+    in an index of which a batch touches only the blocks around its own report numbers.
     """
 
     def start(self, reports: DataFrame, lines: DataFrame) -> list[StreamingQuery]:
@@ -59,23 +60,28 @@ class WorkOrderCosts(StreamJob):
         if previous:
             charges = charges.unionByName(previous.read("matched", f"{_CHARGES}, {_DECISION}").filter(~is_decided))
         new_reports = arrivals.filter(is_decided).select("codigo", "posted", "last_report")
+        index = self.report_index()
+        keys = charges.select("codigo", "posted").union(new_reports.select("codigo", "posted"))
+        new_blocks, wanted_blocks = keys.agg(
+            *(F.collect_set(F.when(side, index.block())) for side in (is_decided, ~is_decided))
+        ).first()
 
         with matching.replace(batch_id) as edition:
             pending, _ = run_together(
                 self.spark,
                 lambda: edition.write("pending", _sum_charges(charges, "codigo", "ot_cc").drop("last_report")),
-                lambda: self._reports().upsert(new_reports, batch_id),
+                lambda: index.add(new_reports, new_blocks, batch_id),
             )
-            # Narrowing the reports to the pending ones first spares a shuffle of their whole history.
-            wanted = self._reports().read().join(pending.select("codigo").distinct(), "codigo", "left_semi")
+            wanted = index.read(wanted_blocks, batch_id).join(pending.select("codigo").distinct(), "codigo", "left_semi")
             matched = edition.write("matched", lookup(pending, wanted.distinct(), "codigo"))
             self._totals().upsert(_sum_charges(matched.filter("posted"), "ot_cc"), batch_id)
 
     def read(self) -> DataFrame:
         return self._totals().read()
 
-    def _reports(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/reports", f"codigo bigint, {_DECISION}", lambda rows: rows)
+    def report_index(self) -> BlockIndex:
+        """What is kept of the reports seen so far."""
+        return BlockIndex(self.spark, f"{self.folder}/reports", f"codigo bigint, {_DECISION}", "codigo")
 
     def _totals(self) -> UpsertTable:
         schema = "ot_cc string, line_count bigint, aprobado decimal(38,2), last_report timestamp_ntz"

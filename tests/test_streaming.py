@@ -4,6 +4,7 @@ import time
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cuadre.session import temporary_settings
@@ -12,7 +13,7 @@ from cuadre.sources.schemas import ADVANCES, LEDGER, LINES, ORDER_MASTER, REPORT
 from cuadre.streaming import jobs
 from cuadre.streaming.ledger import EmployeeBalances, LedgerLanding
 from cuadre.streaming.runtime import read_arrivals
-from cuadre.streaming.upserts import UpsertTable, latest_wins
+from cuadre.streaming.upserts import BlockIndex, UpsertTable, latest_wins
 from cuadre.streaming.work_orders import NewServiceOrders
 from tests.compare import assert_same_rows
 from tests.tables import advance, entry, line, report, sheet, values, write_table
@@ -97,6 +98,41 @@ def test_levy_feed(spark, arrivals, output):
     assert sorted(values(feed, "codigo", "empleado", "total_consignacion")) == expected
 
 
+def test_a_hot_document_code_of_the_levy_feed_is_spread_over_the_tasks(spark, arrivals, output):
+    arrivals.deliver(ADVANCES, advance(1))
+    arrivals.deliver(LEDGER, *(entry(number, "2026-03-01", "C", 1000) for number in range(2000)))
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with temporary_settings(spark, many_tasks):
+        jobs.stream_deposit_levy(spark, arrivals.path, output)
+    rows_per_task = [pq.read_metadata(file).num_rows for file in Path(output).glob("*/feed/*/changes/*.parquet")]
+    assert sum(rows_per_task) == 2000 and max(rows_per_task) < 500
+
+
+def test_a_small_late_batch_reads_only_its_own_block_of_the_reports(spark, arrivals, output):
+    arrivals.deliver(REPORTS, *(report(block << 20) for block in range(5)))
+    arrivals.deliver(LINES, line(0, 1))
+    jobs.stream_work_order_costs(spark, arrivals.path, output)
+    others = list(Path(output).glob("*/reports/*/changes/block=[!3]/*.parquet"))
+    for file in others:
+        file.write_text("damage made up for the test: reading this file would fail")
+    arrivals.deliver(LINES, line(3 << 20, 10))
+    assert len(others) == 4 and values(jobs.stream_work_order_costs(spark, arrivals.path, output), "aprobado") == [11]
+
+
+def test_an_index_compacts_only_the_blocks_that_a_batch_adds_to(spark, output):
+    index = BlockIndex(spark, output, "id bigint", "id", keys_per_block=10, parts_per_block=2)
+    index.add(spark.range(9, 11), [0, 1], batch_id=0)
+    untouched = index.read([0], 0).inputFiles()
+    for batch_id in (1, 2, 2, 3):
+        index.add(spark.range(10 + batch_id, 11 + batch_id), [1], batch_id)
+    assert sorted(values(index.read([0, 1, 2], 3), "id")) == [9, 10, 11, 12, 13]
+    assert index.read([0], 3).inputFiles() == untouched and len(index.read([1], 3).inputFiles()) == 2
+
+
 def test_costs_with_lines_before_and_after_their_report(spark, arrivals, output):
     def catch_up():
         costs = jobs.stream_work_order_costs(spark, arrivals.path, output)
