@@ -2,8 +2,8 @@
 
 from cuadre.plans.audits import claims, links, reconciliation, staff_numbers
 from cuadre.plans.chat import answers, guard, preview, screening
+from cuadre.plans.closing import cleanup, month_end
 from cuadre.plans.closing import landing as table_landing
-from cuadre.plans.closing import month_end
 from cuadre.plans.expenses import dataloads, lines, sketches
 from cuadre.plans.expenses import summaries as expense_summaries
 from cuadre.plans.ledger import balances, settlement, statements
@@ -68,7 +68,6 @@ _JOBS = (
     organization.manager_balance_rollup,
     organization.employee_record_clusters,
     sheet_landing.sheet_file_landing,
-    sheet_landing.workbook_file_landing,
     loads.work_order_primary_load,
     loads.service_order_mapping,
     loads.work_order_master_load,
@@ -88,8 +87,10 @@ _JOBS = (
     claims.expense_outliers,
     table_landing.erp_table_landing,
     month_end.month_end_close,
+    cleanup.superseded_edition_cleanup,
     answers.ask,
     answers.erp_chat_answer,
+    answers.chat_question_answers,
     guard.guarded_sql,
     screening.sql_guard_verdicts,
     preview.result_json_preview,

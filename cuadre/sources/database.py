@@ -4,6 +4,10 @@ Every setting `spark.cuadre.jdbc.OPTION` is passed on as the JDBC option of that
 so credentials live in the cluster's configuration and never in code.
 """
 
+from contextlib import closing
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.operators.shaping import conform
@@ -39,11 +43,14 @@ def connection_options(spark: SparkSession, url: str) -> dict[str, str]:
     return {**DEFAULT_OPTIONS, **configured, "url": url}
 
 
-def hash_predicates(text_column: str, parts: int) -> list[str]:
-    """Conditions that split a table by a text column; every row meets exactly one of them."""
-    digest = f"md5(coalesce({text_column}, ''))"
-    bounds = [f"{part * 0x10000 // parts:04x}" for part in range(parts)] + ["g"]
-    return [f"{digest} >= '{low}' AND {digest} < '{high}'" for low, high in zip(bounds, bounds[1:])]
+def page_predicates(pages: int, parts: int) -> list[str]:
+    """Conditions that split a PostgreSQL table by its pages, so that all together scan it once.
+
+    Every row meets exactly one of them, even if the table has grown since its pages were counted.
+    """
+    cuts = [f"'({page},0)'" for page in sorted({part * pages // parts for part in range(1, parts)} - {0})]
+    lower, upper = ["true", *(f"ctid >= {cut}" for cut in cuts)], [*(f"ctid < {cut}" for cut in cuts), "true"]
+    return [f"{low} AND {high}" for low, high in zip(lower, upper)]
 
 
 def read_table(spark: SparkSession, url: str, table: str) -> DataFrame:
@@ -58,15 +65,48 @@ def read_table(spark: SparkSession, url: str, table: str) -> DataFrame:
             format="jdbc", dbtable=table, partitionColumn=key, lowerBound=low, upperBound=high, **options
         )
     else:
-        predicates = hash_predicates(schema.names[0], int(options["numPartitions"]))
+        size = f"SELECT pg_relation_size('{table}') / current_setting('block_size')::bigint AS pages"
+        (pages,) = spark.read.load(format="jdbc", query=size, **options).first()
+        predicates = page_predicates(pages, int(options["numPartitions"]))
         rows = spark.read.jdbc(url, table, predicates=predicates, properties=options)
     return conform(rows.select(schema.names), schema)
 
 
 def replace_table(rows: DataFrame, url: str, table: str) -> None:
-    """Replace a database table's rows in batches, keeping its definition and grants.
+    """Replace a database table's rows, keeping its definition and grants.
 
-    Each task commits on its own, so readers can see a partly loaded table while this runs.
+    The tasks load a new staging table, whose rows then replace the old ones in a single transaction.
+    A run that fails or is stopped therefore leaves the table as it was.
     """
-    options = connection_options(rows.sparkSession, url)
-    rows.write.save(format="jdbc", mode="overwrite", dbtable=table, truncate=True, **options)
+    spark, options = rows.sparkSession, connection_options(rows.sparkSession, url)
+    staging, columns = f"{table}_load_{uuid4().hex[:12]}", ", ".join(f'"{name}"' for name in rows.columns)
+    _transact(spark, options, f"CREATE TABLE {staging} AS SELECT {columns} FROM {table} WHERE false")
+    try:
+        rows.write.save(format="jdbc", mode="append", dbtable=staging, **options)
+        # A task that is run again after it has committed loads its rows twice.
+        (loaded,) = spark.read.load(format="jdbc", query=f"SELECT count(*) AS loaded FROM {staging}", **options).first()
+        if loaded != (expected := rows.count()):
+            raise RuntimeError(f"{loaded} rows were staged instead of {expected}; {table} is unchanged")
+        _transact(spark, options, f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT * FROM {staging}")
+    finally:
+        _transact(spark, options, f"DROP TABLE {staging}")
+
+
+def connect(spark: SparkSession, options: dict[str, str]) -> JavaObject:
+    """A JDBC connection, opened as Spark opens its own."""
+    sql = spark._jvm.org.apache.spark.sql
+    settings = spark._jvm.PythonUtils.toScalaMap(options | {"query": "SELECT 1"})
+    dialect = sql.jdbc.JdbcDialects.get(options["url"])
+    return dialect.createConnectionFactory(sql.execution.datasources.jdbc.JDBCOptions(settings)).apply(-1)
+
+
+def _transact(spark: SparkSession, options: dict[str, str], *statements: str) -> None:
+    with closing(connect(spark, options)) as connection:
+        connection.setAutoCommit(False)
+        try:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+        except BaseException:
+            connection.rollback()
+            raise
+        connection.commit()

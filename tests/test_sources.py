@@ -1,18 +1,19 @@
 """Publishing, scratch space and the options for database reads."""
 
-from hashlib import md5
+from contextlib import nullcontext
 from types import SimpleNamespace
 
-import duckdb
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from cuadre.plans.closing.cleanup import superseded_edition_cleanup
 from cuadre.plans.workorders.loads import work_order_master_load
 from cuadre.session import run_together, temporary_settings
 from cuadre.sources import database, files, workspace
 from cuadre.sources.publication import Publication
 from cuadre.sources.schemas import LEDGER, SCHEMAS
 from cuadre.sources.tables import read_table
+from cuadre.streaming.upserts import UpsertTable, latest_wins
 from tests.tables import values
 
 # A made-up database address and user; nothing connects to them.
@@ -78,16 +79,92 @@ def test_database_reads_are_split_by_key_range(spark, rough_source, monkeypatch)
     assert expected.items() <= calls[-1].items()
 
 
-@pytest.mark.parametrize("parts", [1, 3, 16])
-def test_every_row_meets_exactly_one_hash_predicate(parts):
-    met = " + ".join(f"({predicate})::INTEGER" for predicate in database.hash_predicates("name", parts))
-    names = "SELECT nullif(range, 0)::VARCHAR AS name FROM range(100000)"
-    assert any(md5(str(number).encode()).hexdigest().startswith("ffff") for number in range(100000))
-    assert duckdb.sql(f"SELECT DISTINCT {met} FROM ({names})").fetchall() == [(1,)]
-
-
-def test_master_load_can_also_replace_the_database_table(spark, source_of, monkeypatch):
+def test_page_ranges_leave_no_gap_and_are_open_at_both_ends():
+    assert database.page_predicates(0, 16) == database.page_predicates(900, 1) == ["true AND true"]
+    assert database.page_predicates(10, 3) == [
+        "true AND ctid < '(3,0)'",
+        "ctid >= '(3,0)' AND ctid < '(6,0)'",
+        "ctid >= '(6,0)' AND true",
+    ]
+
+
+@pytest.mark.parametrize(
+    ("fault", "steps"),
+    [
+        (None, "load DELETE INSERT commit"),
+        ("load", "load"),
+        ("doubled rows", "load"),
+        ("INSERT", "load DELETE INSERT rollback"),
+    ],
+)
+def test_the_live_table_changes_in_one_transaction_or_not_at_all(spark, source_of, monkeypatch, fault, steps):
     calls = []
-    monkeypatch.setattr(DataFrameWriter, "save", lambda _, **options: calls.append(options))
-    work_order_master_load(spark, source_of(), database_url=URL)
-    assert dict(url=URL, dbtable="basegeneralcostos", mode="overwrite", truncate=True).items() <= calls[0].items()
+
+    def record(call):
+        calls.append(call)
+        if call.split()[0] == fault:
+            raise RuntimeError("a failure made up for the test")
+
+    connection = SimpleNamespace(
+        setAutoCommit=lambda on: on and record("autocommit"),
+        createStatement=lambda: SimpleNamespace(execute=record),
+        commit=lambda: record("commit"),
+        rollback=lambda: record("rollback"),
+        close=lambda: None,
+    )
+    monkeypatch.setattr(database, "connect", lambda *_: connection)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _, **options: record(f"load {options['dbtable']}"))
+    monkeypatch.setattr(DataFrameReader, "load", lambda *_, **__: spark.sql(f"SELECT {int(fault == 'doubled rows')}"))
+    with pytest.raises(RuntimeError) if fault else nullcontext():
+        work_order_master_load(spark, source_of(), database_url=URL)
+    assert " ".join(call.split()[0] for call in calls) == f"CREATE commit {steps} DROP commit"
+    staging = calls[0].split()[2]
+    assert staging != "basegeneralcostos" and {f"load {staging}", f"DROP TABLE {staging}"} <= set(calls)
+
+
+def test_only_a_scratch_table_can_be_discarded(spark, rough_source):
+    table = workspace.materialize(spark.range(1), "numbers")
+    file = table.inputFiles()[0]
+    workspace.discard(table)
+    assert not files.exists(spark, file)
+    with pytest.raises(KeyError):
+        workspace.discard(read_table(spark, rough_source, LEDGER))
+
+
+def publish_amounts(spark, folder, *sizes):
+    for size in sizes:
+        with Publication(spark, folder).replace() as edition:
+            edition.write("rows", spark.range(size).selectExpr("2.5 AS valor"))
+
+
+def test_cleanup_removes_replaced_editions_and_nothing_else(spark, tmp_path):
+    def clean(keep):
+        return sorted(superseded_edition_cleanup(spark, str(tmp_path), keep=keep).collect())
+
+    publish_amounts(spark, str(tmp_path), 1, 0, 3, 4)
+    (tmp_path / "notes.txt").touch()
+    with Publication(spark, str(tmp_path)).replace() as unfinished:
+        unfinished.write("rows", spark.range(5))
+        retained = [(3, "kept", 3, 3, 7.5), (4, "current", 4, 4, 10)]
+        assert clean(keep=2) == [(1, "removed", 1, 0, 0), (2, "removed", 0, 0, 0), *retained]
+        assert clean(keep=2) == retained
+    assert Publication(spark, str(tmp_path)).read().count() == 5 and (tmp_path / "notes.txt").exists()
+    with pytest.raises(ValueError, match="at least 1"):
+        clean(keep=0)
+
+
+def test_cleanup_only_reports_the_editions_of_earlier_runs(spark, output, monkeypatch):
+    publish_amounts(spark, output, 1)
+    monkeypatch.setattr(files, "_made_in_this_run", set())
+    publish_amounts(spark, output, 2, 3)
+    states = sorted(values(superseded_edition_cleanup(spark, output), "edition", "state", "rows_after"))
+    assert states == [(1, "superseded", 1), (2, "removed", 0), (3, "current", 3)]
+
+
+def test_cleanup_keeps_the_batches_that_a_streamed_table_consists_of(spark, output):
+    table = UpsertTable(spark, output, "id bigint", latest_wins("id"), snapshot_every=3)
+    for batch_id in range(5):
+        table.upsert(spark.range(batch_id, batch_id + 1), batch_id)
+    report = superseded_edition_cleanup(spark, output).orderBy("edition")
+    assert values(report, "state") == ["removed", "removed", "kept", "kept", "current"]
+    assert sorted(values(table.read(), "id")) == [0, 1, 2, 3, 4]
