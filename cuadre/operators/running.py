@@ -3,8 +3,8 @@
 A window partitioned by employee sorts each employee's rows in one task, and one account can hold
 a third of the ledger. So the rows are cut into slices of similar size along (key, order):
 
-1. A small random draw of rows supplies the cut points. They only decide how the work is shared,
-   never the result.
+1. A small random draw of rows, made in one pass, supplies the cut points. They only decide how the
+   work is shared, never the result.
 2. The window runs per key and slice.
 3. The few keys that have a cut point inside them get what their earlier slices add up to from a
    table of at most three rows per cut point.
@@ -12,6 +12,9 @@ a third of the ledger. So the rows are cut into slices of similar size along (ke
 The rows themselves are shuffled once, as with a plain window.
 """
 
+import itertools
+import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -24,6 +27,10 @@ from cuadre.functions.columns import ColumnOrName, column, quoted
 # Several slices per task even out their random sizes. The cap bounds what is collected and broadcast.
 SLICES_PER_PARTITION = 8
 MAX_CUTS = 30_000
+# A sorted result is not spread so thin that its tasks have fewer rows than this.
+MIN_TASK_ROWS = 4096
+# Of a partition's n rows, about this many times log(n) take part in the draw.
+ENTRIES_PER_PARTITION = 1024
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -53,17 +60,20 @@ def accumulate(
     measures: Mapping[str, Measure],
     spread_like: DataFrame | None = None,
     sort: bool = False,
+    spread_ties_by: Column | None = None,
 ) -> DataFrame:
     """Add each measure over the key's rows up to and including this row's place in the order.
 
     The result is that of `aggregate OVER (PARTITION BY key ORDER BY order)`: the order is ascending
     with nulls first, null is a key of its own, and rows that tie share one value.
 
-    Choosing the cut points reads the key and order columns twice, right away. If `rows` are costly
+    Choosing the cut points reads the key and order columns once, right away. If `rows` are costly
     to compute, pass a cheaper table with those columns and a similar spread as `spread_like`.
 
     With `sort`, the slices are dealt out by range instead of by hash, so the same shuffle also leaves
     the result sorted by the key, with nulls last, and then by the order.
+
+    A large run of tied rows stays as spread out as it came, unless `spread_ties_by` tells its rows apart.
     """
     cuts = _CutPoints(rows if spread_like is None else spread_like, key, order)
     sliced = cuts.assign_slices(rows)
@@ -72,12 +82,13 @@ def accumulate(
     # Rows that equal a cut point form a slice in which all tie, so its closing value is theirs.
     # They need no window, which lets even a huge run of tied rows stay spread over many tasks.
     on_cut = F.col("_slice") % 2 == 1
-    sliced = sliced.withColumn("_spread", F.when(on_cut, F.spark_partition_id()))
+    spread = F.spark_partition_id() if spread_ties_by is None else spread_ties_by
+    sliced = (cuts.assign_slices(rows, of_all_keys=True) if sort else sliced).withColumn("_spread", F.when(on_cut, spread))
     parts = [*key, "_slice", "_spread"]
     if sort:
-        sliced = sliced.withColumns({f"_no_{name}": F.isnull(name) for name in key})
-        parts = [*(part for name in key for part in (f"_no_{name}", name)), "_slice", "_spread"]
-        sliced = sliced.repartitionByRange(*parts)
+        sliced = sliced.withColumns({"_task": cuts.task(), **{f"_no_{name}": F.isnull(name) for name in key}})
+        parts = ["_task", *(part for name in key for part in (f"_no_{name}", name)), "_slice", "_spread"]
+        sliced = sliced.repartitionById(cuts.tasks, "_task")
     within_slice = Window.partitionBy(*parts).orderBy(*order)
     local = sliced.withColumns(
         {f"_local_{name}": m.aggregate(m.value).over(within_slice) for name, m in measures.items()}
@@ -92,22 +103,38 @@ def accumulate(
     return local.join(F.broadcast(totals), same_slice, "left").select(*rows.columns, *results)
 
 
-def _wanted_cuts(spark: SparkSession) -> int:
-    """How many points to aim for, leaving the random draw room to overshoot below the cap."""
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return min(SLICES_PER_PARTITION * partitions, MAX_CUTS * 9 // 10)
+def _partitions(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def _draw(positions: DataFrame, lots: int) -> DataFrame:
+    """At most `lots` random rows, without knowing how many there are: of each lot, the row with the lowest `ticket`.
+
+    The further into its partition a row lies, the lower a ticket must be to stand any chance, so few rows get past
+    the first filter.
+    """
+    rows_before = F.monotonically_increasing_id() % (1 << 33)
+    entered = positions.withColumn("ticket", F.rand(0)).withColumn("bar", F.col("ticket") * rows_before)
+    lot = F.pmod(F.xxhash64("ticket"), F.lit(lots))
+    winner = F.min_by(F.struct(*positions.columns, "ticket"), "ticket").alias("winner")
+    return entered.filter(F.col("bar") < ENTRIES_PER_PARTITION).groupBy(lot).agg(winner).select("winner.*")
 
 
 class _CutPoints:
     """At most `MAX_CUTS` positions drawn from a table. They are literals of the plan, so retried tasks cut alike."""
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> None:
-        self.position = F.struct(*(column(part).alias(f"p{index}") for index, part in enumerate([*key, *order])))
+        parts = [*(part for name in key for part in (F.isnull(name), name)), *order]
+        self.position = F.struct(*(column(part).alias(f"p{index}") for index, part in enumerate(parts)))
         hashed_key = f"xxhash64({', '.join(map(quoted, key))})"
         positions = rows.select(self.position.alias("position"), F.expr(hashed_key).alias("key_hash"))
-        share = min(1.0, _wanted_cuts(rows.sparkSession) / max(rows.count(), 1))
-        drawn = positions.sample(share, seed=0).orderBy("position").limit(MAX_CUTS)
-        key_hashes = dict(drawn.select(F.to_json("position", _EXACT_TIMES), "key_hash").collect())
+        partitions = _partitions(rows.sparkSession)
+        winners = _draw(positions, min(SLICES_PER_PARTITION * partitions, MAX_CUTS)).orderBy("position").limit(MAX_CUTS)
+        drawn = winners.select(F.to_json("position", _EXACT_TIMES).alias("text"), "key_hash", "ticket").collect()
+        key_hashes = {row.text: row.key_hash for row in drawn}
+        self.draws_below = list(itertools.accumulate(Counter(row.text for row in drawn).values(), initial=0))
+        estimated_rows = len(drawn) ** 2 / sum(row.ticket for row in drawn) if drawn else 1
+        self.tasks = min(partitions, math.ceil(estimated_rows / MIN_TASK_ROWS))
 
         listed = ", ".join(f"{key_hash}L" for key_hash in sorted(set(key_hashes.values())))
         self.key_is_cut = F.expr(f"{hashed_key} IN ({listed})") if listed else F.lit(False)
@@ -122,14 +149,24 @@ class _CutPoints:
         self.levels = [as_array(points[step - 1 :: 2 * step]) for step in steps]
         self.points = as_array(points)
 
-    def assign_slices(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`: twice the number of cut points below the row, plus 1 if it is one; 0 for uncut keys.
+    def task(self) -> Column:
+        """The task of a row's slice, in ascending order. A point that was drawn often gets a range of tasks."""
+        draws_below = F.from_json(F.lit(str(self.draws_below)), "array<bigint>")
+        first, end = (F.get(draws_below, F.shiftright(F.col("_slice") + step, 1)) for step in (0, 1))
+        draw = first + F.when(end > first, F.pmod(F.xxhash64("_spread"), end - first)).otherwise(0)
+        return (draw * self.tasks / (self.draws_below[-1] + 1)).cast("int")
+
+    def assign_slices(self, rows: DataFrame, of_all_keys: bool = False) -> DataFrame:
+        """Add `_slice`: twice the number of cut points below the row, plus 1 if it is one.
+
+        Keys without a cut point get 0, unless `of_all_keys`.
 
         The search takes one projection per level, which keeps it in generated code. Its result passes
         through a one-row generator, or the optimizer would trace it back, inlining every level into the next.
         """
         here, node = F.col("_position"), F.col("_slice")
-        rows = rows.withColumns({"_position": F.when(self.key_is_cut, self.position), "_slice": F.lit(0)})
+        position = self.position if of_all_keys else F.when(self.key_is_cut, self.position)
+        rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
         for level in self.levels:
             rows = rows.withColumn("_slice", 2 * node + F.when(here > F.get(level, node), 1).otherwise(0))
         is_point = F.when(here == F.get(self.points, node), 1).otherwise(0)

@@ -126,7 +126,10 @@ def line_statement(
     described = described.select(
         *entries.columns, *(F.coalesce(f"advance.{text}", f"report.{text}").alias(text) for text in DOCUMENT_TEXTS)
     )
-    return _with_balance(selection.by_name(described), _amounts_by_type(), spread_like=entries)
+    # One entry can turn into most of the rows, so the work is shared out by the multiplied rows themselves.
+    # Once written, their numbers stay the same when a task runs again.
+    numbered = materialize(selection.by_name(described).withColumn("copy", F.monotonically_increasing_id()), "lines")
+    return _with_balance(numbered, _amounts_by_type(), spread_ties_by=F.col("copy"))
 
 
 def status_statement(advances: DataFrame, reports: DataFrame, selection: Selection = Selection()) -> DataFrame:
@@ -172,9 +175,9 @@ def _amounts_by_status() -> dict[str, Column]:
     return {name: amount_if(is_type(kind) & has_status(status)) for name, (kind, status) in STATUS_COLUMNS.items()}
 
 
-def _with_balance(rows: DataFrame, amounts: Mapping[str, Column], spread_like: DataFrame | None = None) -> DataFrame:
+def _with_balance(rows: DataFrame, amounts: Mapping[str, Column], **spreading: DataFrame | Column) -> DataFrame:
     balance = {"saldo": running_sum(signed_amount())}
-    return accumulate(rows, ["empleado"], ["fechaaplicacion", "codigo"], balance, spread_like, sort=True).select(
+    return accumulate(rows, ["empleado"], ["fechaaplicacion", "codigo"], balance, sort=True, **spreading).select(
         "codigo",
         F.col("fechaaplicacion").alias("fecha_aplicacion"),
         F.col("empleado").alias("cedula"),

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from cuadre.plans.ledger import balances, settlement, statements
 from cuadre.session import temporary_settings
@@ -144,3 +145,18 @@ def test_quiet_months_carry_the_balance(spark, settling):
         (-70, 130, 0, 60),
         (60, 0, 0, 60),
     ]
+
+
+@pytest.mark.parametrize("name", [None, "prueba"])
+def test_a_code_on_a_tenth_of_the_documents_fills_no_task_of_the_line_statement(spark, source_of, name):
+    codes = ["HOT-1" if number % 10 == 0 else f"A-{number}" for number in range(2000)]
+    source = source_of(
+        consignacion=[advance(number, code=code) for number, code in enumerate(codes)],
+        legalizacion=[report(number, code=code) for number, code in enumerate(codes)],
+        transaccionviaticos=[entry(n, "2026-01-01", "C", 1, code) for n, code in enumerate(sorted(set(codes)))],
+    )
+    tables = read_tables(spark, source, LEDGER, ADVANCES, REPORTS)
+    statement = statements.line_statement(*tables, statements.Selection(name=name))
+    rows = statement.select("saldo", F.spark_partition_id().alias("task")).toPandas()
+    assert rows.saldo.tolist() == [*range(1, 1801), *[1800 + 200 * 200] * 200 * 200]
+    assert rows.task.value_counts().max() < len(rows) / 4
