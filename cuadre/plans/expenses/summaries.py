@@ -70,17 +70,17 @@ def reports_over_threshold(spark: SparkSession, source: str, *, threshold: Decim
 
 
 def top_expenses_by_category(spark: SparkSession, source: str, *, count: int = 5) -> DataFrame:
-    """The highest expense lines of each category, beside the category's total."""
+    """The highest expense lines of each category, beside the category's total.
+
+    The ranking and the totals need the same three columns, so they share the join's shuffles.
+    """
     lines = read_reported_lines(spark, source).select(
-        label("categoria").alias("categoria"),
-        "codigo",
-        F.col("codigolegalizacion").alias("radicado"),
-        "empleado",
-        line_amount().alias("amount"),
+        label("categoria").alias("categoria"), "codigo", line_amount().alias("amount")
     )
+    reports = read_table(spark, source, REPORTS).select("codigo", F.col("codigolegalizacion").alias("radicado"), "empleado")
     highest = top_per_key(lines, ["categoria"], [*descending("amount"), *ascending("codigo")], count)
     totals = lines.groupBy("categoria").agg(total("amount").alias("category_total"))
-    return lookup(highest, totals, "categoria", "inner", null_safe=True).select(
+    return lookup(highest.join(reports, "codigo"), totals, "categoria", "inner", null_safe=True).select(
         "categoria", "place", "codigo", "radicado", "empleado", money("amount").alias("amount"), "category_total"
     )
 

@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.functions.money import total
+from cuadre.functions.money import money, total
 from cuadre.operators.ordering import ascending, descending, sort_rows
 from cuadre.operators.shaping import project
 from cuadre.sources.publication import Publication
@@ -47,9 +47,9 @@ class Report:
         """Replace the published report and return its rows as read back, under their column names.
 
         The edition holds the table `rows`, one row of `totals` with `captions` in front, and the
-        `invalid_ids`: the rows whose ID is not a number. The last two are taken from what was written,
-        so the report is computed once. Like a filter on a sheet, `shown` narrows the totals and the
-        returned rows, while all rows are kept.
+        `invalid_ids`: the rows whose ID is not a number. The totals are taken while the rows are written
+        and the invalid IDs from the files, so the report is computed once. Like a filter on a sheet,
+        `shown` narrows the totals and the returned rows, while all rows are kept.
         """
         spark, stored = rows.sparkSession, dict(self.headings)
         if self.numeric_id:
@@ -57,22 +57,27 @@ class Report:
             stored[TYPED_ID] = TYPED_ID
         if self.order:
             rows = sort_rows(rows, *(descending if self.newest_first else ascending)(*self.order))
+        sums, annexes = Observation(), {}
+        if self.totals:
+            counted = F.lit(True) if shown is None else shown
+            amounts = (total(F.when(counted, F.col(name))).alias(name) for name in self.totals)
+            rows = rows.observe(sums, F.count(F.when(counted, 1)).alias("FILAS"), *amounts)
         with Publication(spark, job_folder(spark, output, self.name)).replace() as edition:
             written = edition.write("rows", project(rows, stored)).toDF(*stored)
             if shown is not None:
                 written = written.filter(shown)
-            edition.write_all(**self._annexes(written, captions))
+            if self.totals:
+                annexes["totals"] = self._totals_row(spark, sums.get, captions)
+            if self.numeric_id:
+                invalid = written.filter(F.isnull(self.numeric_id))
+                annexes["invalid_ids"] = project(invalid, {TYPED_ID: "CEDULA DIGITADA", **self.headings})
+            edition.write_all(**annexes)
         return written.drop(TYPED_ID)
 
-    def _annexes(self, written: DataFrame, captions: Sequence[Column]) -> dict[str, DataFrame]:
-        annexes = {}
-        if self.totals:
-            sums = [total(name).alias(self.headings[name]) for name in self.totals]
-            annexes["totals"] = written.agg(*captions, F.count("*").alias("FILAS"), *sums)
-        if self.numeric_id:
-            invalid = written.filter(F.isnull(self.numeric_id))
-            annexes["invalid_ids"] = project(invalid, {TYPED_ID: "CEDULA DIGITADA", **self.headings})
-        return annexes
+    def _totals_row(self, spark: SparkSession, sums: Mapping[str, object], captions: Sequence[Column]) -> DataFrame:
+        amounts = (money(F.lit(sums[name])).alias(self.headings[name]) for name in self.totals)
+        count = F.lit(sums["FILAS"]).cast("bigint").alias("FILAS")
+        return spark.range(1, numPartitions=1).select(*captions, count, *amounts)
 
 
 def export_csv(spark: SparkSession, source: str, output: str | None = None, *, table: str = "rows") -> DataFrame:
