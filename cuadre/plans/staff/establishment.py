@@ -63,6 +63,7 @@ def establishment(
 
     Numbers held as text become numbers, or null if they are blank or junk. Active contracts of
     `renewal_company` (of every company if None) show the day on which their renewal letter is due.
+    Placeholder dates give neither a letter nor a first start.
     """
     employee = _shown(
         employees,
@@ -101,7 +102,7 @@ def establishment(
         },
     )
     first_starts = contracts.groupBy(F.trim("establecimiento").alias("person")).agg(
-        F.min("fechainicio").alias("derived_first_start")
+        F.min(real_date("fechainicio")).alias("derived_first_start")
     )
     gets_letter = F.col("contract_estado") == "Activo"
     if renewal_company:
@@ -113,7 +114,7 @@ def establishment(
         {
             **{f"benefit_{name}": yes_no(f"benefit_{name}") for name in BENEFIT_FLAGS},
             "derived_status": staff_status(F.col("benefit_estado"), F.col("contract_estado")),
-            "derived_renewal_letter": F.when(gets_letter, F.date_sub("contract_fechavencimiento", NOTICE_DAYS)),
+            "derived_renewal_letter": F.when(gets_letter, real_date("contract_fechavencimiento") - NOTICE_DAYS),
             "derived_birth_month": F.monthname("employee_fechanacimiento"),
             "derived_age": completed_years("employee_fechanacimiento", as_of),
         }

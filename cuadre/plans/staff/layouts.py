@@ -1,7 +1,8 @@
 """The columns of the wide staff reports.
 
-Each layout maps a heading to the field under it, as `table.column`. Headings are spelled exactly as
-the personnel office's workbooks expect them, slips and trailing spaces included.
+Each layout maps a heading to the field under it, as `table.column`. The establishment's headings are
+spelled as the personnel office's workbooks expect them, slips and trailing spaces included. The history's
+are upper-cased, and some are reworded, so a workbook that reads it by heading may need adjusting.
 """
 
 ESTABLISHMENT_FIELDS = {

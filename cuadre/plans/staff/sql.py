@@ -29,8 +29,8 @@ _COMPUTED_IN_ESTABLISHMENT = {
     "contract.fecharetiro": real_date("contract.fecharetiro"),
     "employee.baseviaticos": "ifnull(employee.baseviaticos, 0)",
     "derived.birth_month": "strftime(employee.fechanacimiento, '%b')",
-    "derived.first_start": "min(contract.fechainicio) OVER (PARTITION BY employee.codigo)",
-    "derived.renewal_letter": "if(contract.estado = 'Activo', contract.fechavencimiento - 35, NULL)",
+    "derived.first_start": f"min({real_date('contract.fechainicio')}) OVER (PARTITION BY employee.codigo)",
+    "derived.renewal_letter": f"if(contract.estado = 'Activo', {real_date('contract.fechavencimiento')} - 35, NULL)",
     "derived.status": """CASE ifnull(benefit.estado, '') WHEN '' THEN if(contract.estado = 'Activo', 'A', 'RET')
                          WHEN 'Activo' THEN 'A' WHEN 'Inactivo' THEN 'RET' ELSE benefit.estado END""",
 }

@@ -56,6 +56,13 @@ def test_establishment_report(spark, source, output):
     assert (rows[3]["FECHA RETIRO"], rows[3]["AUTORIZAN HORAS EXTRAS"]) == (None, "NO")
 
 
+def test_placeholder_dates_give_no_letter_and_no_first_start(spark, source_of, output):
+    held = [contract("K1", "1", "1900-01-01", fechavencimiento="1990-01-01"), contract("K2", "1", "2020-05-05")]
+    establishment.establishment_report(spark, source_of(establecimiento=[dict(nrocedula="1")], contrato=held), output)
+    rows = published(spark, output, "establishment_report")
+    assert [(row["1A FECHA INGRESO"], row["CARTA DE PRORROGA"]) for row in rows] == [(date(2020, 5, 5), None)] * 2
+
+
 def test_history_needs_exact_keys_and_a_benefit(spark, source):
     history = establishment.establishment_history(spark, source, id_search="0")
     assert len(history.columns) == 71
