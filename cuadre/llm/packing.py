@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from cuadre.llm.arrays import cut_bytes, offsets_of
 from cuadre.llm.inputs import document_texts
 from cuadre.llm.scratch import save
+from cuadre.llm.tiles import own_block
 from cuadre.llm.tokens import DocumentEncoder
 from cuadre.llm.workers import Columns, map_batches
 from cuadre.operators.running import accumulate, running_sum
 
+ROW_OVERHEAD_TOKENS = 64
+
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 4096) -> DataFrame:
     """One row per sequence: `sequence_id`, `length`, `doc_id`, `start` in the document, `doc_tokens` and `ids`.
@@ -41,11 +44,15 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, max_l
 
     schema = "length long, doc_id long, start long, doc_tokens long, ids binary"
     pieces = save(map_batches(document_texts(documents), cut_documents, schema), "pieces")
+    corpus = pieces.withColumn("corpus", F.lit(0))
+    # Tasks should get equally many bytes rather than rows, so long pieces are more likely to become cut points.
+    by_size = own_block(F.struct("doc_id", "start"), max_length) < F.col("length") + ROW_OVERHEAD_TOKENS
     numbered = accumulate(
-        pieces.withColumn("corpus", F.lit(0)),
+        corpus,
         ["corpus"],
         [-F.col("length"), "doc_id", "start"],
         {"so_far": running_sum(F.lit(1))},
+        spread_like=corpus.filter(by_size),
         sort=True,
     )
     return numbered.select((F.col("so_far") - 1).alias("sequence_id"), *pieces.columns)

@@ -9,7 +9,7 @@ def block_count(size: Column, block_size: int) -> Column:
     return F.ceil(size / block_size).cast("int")
 
 
-def own_block(key: str, blocks: Column | int) -> Column:
+def own_block(key: Column | str, blocks: Column | int) -> Column:
     """A row's block. It follows from the row's id alone, so a retried task decides alike."""
     return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 

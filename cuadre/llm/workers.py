@@ -39,10 +39,7 @@ def prepare_workers(spark: SparkSession) -> None:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
     path = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-workers.zip"
-    store, location = files.locate(spark, path)
-    stream = store.create(location, False)
-    stream.write(content.getvalue())
-    stream.close()
+    files.create(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)
 
