@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -65,14 +65,18 @@ def top_k_search(
     schema = f"query_id long, shard int, best array<struct<score: {number}, inverted_id: long>>"
     lists = map_groups(asking.unionByName(offered), ["block", "shard"], search_tile, schema)
     while shards > 1:
-        merged = F.slice(F.sort_array(F.flatten(F.collect_list("best")), asc=False), 1, k)
+        merged = _best_first(F.flatten(F.collect_list("best")), k)
         lists = lists.groupBy("query_id", F.floor(F.col("shard") / fan_in).alias("shard")).agg(merged.alias("best"))
         shards = math.ceil(shards / fan_in)
-    return lists.select("query_id", F.posexplode("best").alias("place", "hit")).select(
+    return lists.select("query_id", F.posexplode(_best_first(F.col("best"), k)).alias("place", "hit")).select(
         "query_id", (F.col("place") + 1).alias("rank"), F.bitwise_not("hit.inverted_id").alias("vec_id"), "hit.score"
     )
 
 
+def _best_first(hits: Column, k: int) -> Column:
+    return F.slice(F.sort_array(hits, asc=False), 1, k)
+
+
 def _holds_integers(vectors: DataFrame) -> bool:
     return isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
 

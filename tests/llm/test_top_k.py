@@ -32,7 +32,8 @@ def test_few_candidates_are_all_returned_and_non_finite_ones_take_no_part(spark)
     vectors = {1: [0.5, 2.0], 2: [-1.0, 0.25], 3: [0.0, 0.0]}
     broken = [(4, [float("nan"), 1.0]), (5, [1.0, float("-inf")])]
     rows = spark.createDataFrame([*vectors.items(), *broken], "vec_id long, embedding array<float>")
-    assert sorted(top_k_search(rows, rows, 20, exclude_self=False).collect()) == brute_force(vectors, vectors, 20, False)
+    found = top_k_search(rows, rows, 20, exclude_self=False)
+    assert sorted(found.collect()) == brute_force(vectors, vectors, 20, False)
     assert top_k_search(rows, rows.limit(0), 20).collect() == top_k_search(rows.limit(0), rows, 20).collect() == []
 
 
@@ -43,6 +44,13 @@ def test_large_integer_scores_are_exact_and_stop_at_the_range_of_a_long(spark):
     assert [row.score for row in found.collect()] == [2**63 - 1, (2**30 + 1) ** 2 + 2, -(2**63)]
 
 
+def test_a_single_tile_needs_no_merging(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    vectors = {number: [number] for number in range(1, 6)}
+    rows = spark.createDataFrame(vectors.items(), "vec_id long, embedding array<int>")
+    assert sorted(top_k_search(rows, rows, 2).collect()) == brute_force(vectors, vectors, 2)
+
+
 def test_k_must_be_positive(spark):
     with pytest.raises(ValueError, match="k must be"):
         top_k_search(spark.range(0), spark.range(0), 0)
