@@ -5,7 +5,7 @@ any executor.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -50,15 +50,22 @@ def job_folder(spark: SparkSession, output: str | None, job: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """At the end of the `with` block, delete the tables that `materialize` wrote inside it, and nothing else.
 
-    Results that are still lazy may read those tables, so write or show them within the block.
+    Results that are still lazy may read those tables, so write or show them within the block. The block gets
+    a function that spares one table, which then belongs to the enclosing scope.
     """
     written: list[str] = []
-    token = _written_in_scope.set(written)
+    enclosing, token = _written_in_scope.get([]), _written_in_scope.set(written)
+
+    def keep(table: DataFrame) -> DataFrame:
+        written.remove(_scratch_paths[table])
+        enclosing.append(_scratch_paths[table])
+        return table
+
     try:
-        yield
+        yield keep
     finally:
         _written_in_scope.reset(token)
         for path in written:

@@ -56,6 +56,14 @@ def test_a_scope_removes_only_the_tables_written_inside_it(spark):
     assert result.count() == 1
 
 
+def test_a_kept_table_passes_to_the_enclosing_scope(spark):
+    with workspace.scratch_scope(spark):
+        with workspace.scratch_scope(spark) as keep:
+            file = keep(workspace.materialize(spark.range(1), "numbers")).inputFiles()[0]
+        assert files.exists(spark, file)
+    assert not files.exists(spark, file)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://cluster.invalid:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
