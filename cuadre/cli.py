@@ -8,7 +8,7 @@ import argparse
 import inspect
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal, InvalidOperation
 from typing import get_args
 
@@ -55,13 +55,13 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
         parser.add_argument(flag, type=read, default=option.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="cuadre", description="Travel-advance, staff and work-order jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="cuadre", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--source", help=f"folder or JDBC URL to read (default: {SOURCE_SETTING})")
         command.add_argument("--output", help=f"folder to publish in (default: {OUTPUT_SETTING})")
         command.add_argument("--conf", type=setting, action="append", default=[], metavar="NAME=VALUE")
@@ -71,29 +71,31 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run_job(spark: SparkSession, name: str, source: str | None, output: str | None, /, **options: object) -> DataFrame:
-    """Run a job by name. A job that only computes has its result published here, if there is an output."""
-    job, source = JOBS[name], source_location(spark, source)
+def run_job(
+    spark: SparkSession, job: Callable, source: str | None, output: str | None, /, **options: object
+) -> DataFrame:
+    """Run a job. One that only computes has its result published here, if there is an output."""
+    source = source_location(spark, source)
     if "output" in inspect.signature(job).parameters:
         return job(spark, source, output, **options)
     result = job(spark, source, **options)
     if not (output or spark.conf.get(OUTPUT_SETTING, None)):
         return result
-    with Publication(spark, job_folder(spark, output, name)).replace() as edition:
+    with Publication(spark, job_folder(spark, output, job.__name__)).replace() as edition:
         return edition.write("rows", result)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run the job that the arguments name and return the exit status."""
-    given = build_parser().parse_args(arguments)
+    given = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    options = {option.name: getattr(given, option.name) for option in _job_options(JOBS[given.job])}
+    options = {option.name: getattr(given, option.name) for option in _job_options(jobs[given.job])}
     started = time.monotonic()
     try:
         spark = build_session(f"cuadre {given.job}", settings=dict(given.conf))
         with scratch_scope(spark):
-            result = run_job(spark, given.job, given.source, given.output, **options)
+            result = run_job(spark, jobs[given.job], given.source, given.output, **options)
             if given.show:
                 result.show(given.show, truncate=False, vertical=given.job == "ask")
     except Exception as error:
