@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -38,7 +39,7 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-workers.zip"
+    path = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-{uuid4().hex}.zip"
     files.create(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)
