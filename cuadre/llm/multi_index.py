@@ -31,7 +31,7 @@ def _k_means(vectors: np.ndarray, size: int, random: np.random.Generator) -> np.
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """One codebook for each half of a vector. Cell `i x size + j` pairs word i of the first with word j of the second."""
+    """A codebook for each half of a vector. Cell `i x size + j` pairs word i of one with word j of the other."""
 
     first: np.ndarray
     second: np.ndarray

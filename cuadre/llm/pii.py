@@ -223,7 +223,8 @@ def _mask(text: Column, spans: Column) -> Column:
 
         def between(start: Column, end: Column) -> Column:
             first, last = ((position / _BLOCK).cast("int") for position in (start, end))
-            return F.array_join(F.slice(blocks, first + 1, last - first + 1), "").substr(start % _BLOCK + 1, end - start)
+            covering = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return covering.substr(start % _BLOCK + 1, end - start)
 
         def up_to_tag(span: Column, index: Column) -> Column:
             tag = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))

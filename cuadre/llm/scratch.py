@@ -44,6 +44,6 @@ def most_frequent(counted: DataFrame, count: str, limit: int) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, key: str, count: int, limit: int) -> DataFrame:
-    """At most `limit` of `count` rows, in random order. They follow from the keys alone, so every run draws the same."""
+    """At most `limit` of `count` rows, in random order. The keys alone decide, so every run draws the same."""
     draw = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 53)) / (1 << 53)
     return rows.filter(draw < (1.2 * limit + 100) / max(count, 1)).orderBy(draw, key).limit(limit)

@@ -51,5 +51,6 @@ def test_the_query_digests_both_forms(spark, small_source, small_texts, library)
 
     encoded = {doc_id: library.encode(text) for doc_id, text in sorted(small_texts.items())}
     assert sorted(sentencepiece_round_trip(spark, small_source).collect()) == [
-        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids))) for doc_id, ids in encoded.items()
+        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
+        for doc_id, ids in encoded.items()
     ]

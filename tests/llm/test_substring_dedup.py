@@ -61,7 +61,9 @@ def test_equal_windows_have_equal_anchors_and_runs_cover_all_windows():
 def test_shared_passages_copies_and_periodic_texts(spark, settings):
     rng = random.Random(0)
     passage, line = prose(rng, 80), prose(rng, 12)
-    planted = [f"{prose(rng, 20)}{passage[rng.randint(0, 60) :]}{prose(rng, 9)}{line}{prose(rng, 20)}" for _ in range(30)]
+    planted = [
+        prose(rng, 20) + passage[rng.randint(0, 60) :] + prose(rng, 9) + line + prose(rng, 20) for _ in range(30)
+    ]
     planted += ["ab" * 200, "q" * 100, "w" * 101, line * 5, "1" + passage[:99] + "2", "🙂" * 26, "🙃" + "🙂" * 24 + "🙃"]
     texts = dict(enumerate(planted, 2000)) | varied_texts()
     found = deduplicate_bytes(documents_of(spark, untidy(texts)), 100, **settings)

@@ -21,7 +21,8 @@ BLOCKS = [b"first", b"", b"WARC/1.1\r\n\r\n\x1f\x8b\x08 inside", random.Random(0
 
 def records(compress):
     headers = {"WARC-Type": "resource", "WARC-Date": "2020-01-01T00:00:00Z"}
-    return [format_record(headers | {"WARC-Record-ID": f"<urn:{n}>"}, block, compress) for n, block in enumerate(BLOCKS)]
+    numbered = [(headers | {"WARC-Record-ID": f"<urn:{number}>"}, block) for number, block in enumerate(BLOCKS)]
+    return [format_record(*record, compress) for record in numbered]
 
 
 def salvage(content, max_record_bytes=1 << 20):
