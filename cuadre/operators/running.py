@@ -76,14 +76,13 @@ def accumulate(
     A large run of tied rows stays as spread out as it came, unless `spread_ties_by` tells its rows apart.
     """
     cuts = _CutPoints(rows if spread_like is None else spread_like, key, order)
-    sliced = cuts.assign_slices(rows)
-    totals = _slice_totals(sliced.filter(cuts.key_is_cut), key, measures)
+    totals = _slice_totals(cuts.assign_slices(rows).filter(cuts.key_is_cut), key, measures)
 
     # Rows that equal a cut point form a slice in which all tie, so its closing value is theirs.
     # They need no window, which lets even a huge run of tied rows stay spread over many tasks.
     on_cut = F.col("_slice") % 2 == 1
     spread = F.spark_partition_id() if spread_ties_by is None else spread_ties_by
-    sliced = (cuts.assign_slices(rows, of_all_keys=True) if sort else sliced).withColumn("_spread", F.when(on_cut, spread))
+    sliced = cuts.assign_slices(rows, of_all_keys=sort).withColumn("_spread", F.when(on_cut, spread))
     parts = [*key, "_slice", "_spread"]
     if sort:
         sliced = sliced.withColumns({"_task": cuts.task(), **{f"_no_{name}": F.isnull(name) for name in key}})

@@ -77,7 +77,7 @@ def top_expenses_by_category(spark: SparkSession, source: str, *, count: int = 5
     lines = read_reported_lines(spark, source).select(
         label("categoria").alias("categoria"), "codigo", line_amount().alias("amount")
     )
-    reports = read_table(spark, source, REPORTS).select("codigo", F.col("codigolegalizacion").alias("radicado"), "empleado")
+    reports = read_table(spark, source, REPORTS).withColumnRenamed("codigolegalizacion", "radicado")
     highest = top_per_key(lines, ["categoria"], [*descending("amount"), *ascending("codigo")], count)
     totals = lines.groupBy("categoria").agg(total("amount").alias("category_total"))
     return lookup(highest.join(reports, "codigo"), totals, "categoria", "inner", null_safe=True).select(

@@ -88,7 +88,8 @@ def fit_category_model(lines: DataFrame) -> DataFrame:
 def predict_categories(model: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines with their `predicted` category, which is null only if the model learned from no line."""
     placed = lines.withColumn("finest", _finest_cell())
-    around = lookup(placed.select("finest").distinct().select("finest", _cells_around()), model, ["grid", "cell"], "inner")
+    cells = placed.select("finest").distinct().select("finest", _cells_around())
+    around = lookup(cells, model, ["grid", "cell"], "inner")
     finest_verdicts = around.groupBy("finest").agg(F.max_by("predicted", "grid").alias("predicted"))
     return lookup(placed, finest_verdicts, "finest").drop("finest")
 

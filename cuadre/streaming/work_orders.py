@@ -72,7 +72,8 @@ class WorkOrderCosts(StreamJob):
                 lambda: edition.write("pending", _sum_charges(charges, "codigo", "ot_cc").drop("last_report")),
                 lambda: index.add(new_reports, new_blocks, batch_id),
             )
-            wanted = index.read(wanted_blocks, batch_id).join(pending.select("codigo").distinct(), "codigo", "left_semi")
+            nearby = index.read(wanted_blocks, batch_id)
+            wanted = nearby.join(pending.select("codigo").distinct(), "codigo", "left_semi")
             matched = edition.write("matched", lookup(pending, wanted.distinct(), "codigo"))
             self._totals().upsert(_sum_charges(matched.filter("posted"), "ot_cc"), batch_id)
 

@@ -1,11 +1,11 @@
 """Jobs on a few made-up rows, with the expected results worked out by hand."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 
 from cuadre.catalog import JOBS
-from tests.compare import assert_same_rows
 from tests.tables import advance, entry, line, report, sheet
 
 
@@ -15,12 +15,7 @@ def run(spark, source_of):
 
 
 def expect(result, *rows):
-    assert_same_rows(
-        *(
-            [[float(value) if hasattr(value, "quantize") or type(value) is int else value for value in row] for row in side]
-            for side in (result.collect(), rows)
-        )
-    )
+    assert Counter(map(tuple, result.collect())) == Counter(rows)
 
 
 def contract(number, person="1", estado="Activo", **columns):
@@ -41,7 +36,8 @@ def test_statement_totals(run):
 
 def test_deposit_contract_list(run):
     advances = [*[advance(1, "2.50", estado="ANULADO")] * 2, advance(2, None, "", empleado=" ", nombreempleado=None)]
-    expect(run("deposit_contract_list", consignacion=advances), *[("1", "Ana Prueba", "A-1", 2.5)] * 2, (" ", None, "", None))
+    listed = run("deposit_contract_list", consignacion=advances)
+    expect(listed, *[("1", "Ana Prueba", "A-1", 2.5)] * 2, (" ", None, "", None))
 
 
 def test_deposits_simple(run):
@@ -144,7 +140,7 @@ def test_retired_employees_with_balance(run):
     contracts = [contract("a", " 1", "Terminado", fecharetiro=day) for day in ("1989-05-05", "1990-01-01")]
     contracts += [contract("b", "2"), contract("c", "2", "Terminado"), contract("d", "3", "Terminado")]
     ledger = [*[entry(1, "2026-01-01", "C", 10)] * 2, entry(2, None, "L", 3), entry(3, "2026-02-01", "AJUSTE", 99)]
-    ledger += [entry(4, None, "C", 5, empleado="2"), entry(5, None, "C", 0, empleado="3"), entry(6, None, "C", 5, empleado="4")]
+    ledger += [entry(10 + n, None, "C", amount, empleado=str(n)) for n, amount in [(2, 5), (3, 0), (4, 5)]]
     staff = [dict(codigo=1, nrocedula="1", nombre="Antes"), dict(codigo=2, nrocedula="1 ", nombre="Ahora")]
     expect(
         run("retired_employees_with_balance", contrato=contracts, transaccionviaticos=ledger, establecimiento=staff),
@@ -155,12 +151,14 @@ def test_retired_employees_with_balance(run):
 def test_payroll_cost_by_area(run):
     contracts = [contract("1", empresa="e "), contract(" 1", empresa="E"), contract("2", empresa="E")]
     paid = dict(contrato="1", estado="Activo", moneda="COP", salario=" 100.5", rodamiento="1,5")
-    benefits = [paid, paid, paid | dict(contrato="2", salario="N/A", auxiliovivienda="-7"), paid | dict(estado="activo")]
-    expect(run("payroll_cost_by_area", contrato=contracts, beneficio=benefits), ("E", None, "COP", 2, 100.5, 0, -7, 0, 1))
+    benefits = [paid, paid, paid | dict(contrato="2", salario="N/A", auxiliovivienda="-7")]
+    costs = run("payroll_cost_by_area", contrato=contracts, beneficio=[*benefits, paid | dict(estado="activo")])
+    expect(costs, ("E", None, "COP", 2, 100.5, 0, -7, 0, 1))
 
 
 def test_reporting_chain(run):
-    bosses = [("c", "x"), ("a", "a"), ("b", " a"), ("c", "b"), ("x", "y"), ("y", "x"), ("z", "y"), ("u", "?"), (" ", "a")]
+    bosses = [("c", "x"), ("a", "a"), ("b", " a"), ("c", "b"), ("u", "?"), (" ", "a")]
+    bosses += [("x", "y"), ("y", "x"), ("z", "y")]
     staff = [dict(codigo=number, nrocedula=person, jefe=boss) for number, (person, boss) in enumerate(bosses)]
     expect(
         run("reporting_chain", establecimiento=staff),
@@ -176,12 +174,14 @@ def test_employee_record_clusters(run):
         dict(codigo=3, nrocedula=" ", telefono="5"),
         dict(codigo=4, nrocedula="", telefono="10"),
     ]
-    expect(run("employee_record_clusters", establecimiento=staff), (1, 1, 3, 2), (2, 1, 3, 2), (3, 1, 3, 2), (4, 4, 1, 0))
+    clusters = run("employee_record_clusters", establecimiento=staff)
+    expect(clusters, (1, 1, 3, 2), (2, 1, 3, 2), (3, 1, 3, 2), (4, 4, 1, 0))
 
 
 def test_service_order_mapping(run):
     headings = ["Numero OS", "Subc. Costos", "Valor presupuestado", "NUMERO OS"]
-    rows = sheet(1, "SERVICIO", [], [], headings, ["17000", "020", "$ 1.234,5", "x"], ["17001", "10", "N/A"], [" 1", "20.0"])
+    orders = ["17000", "020", "$ 1.234,5", "x"], ["17001", "10", "N/A"], [" 1", "20.0"]
+    rows = sheet(1, "SERVICIO", [], [], headings, *orders)
     mapped = run("service_order_mapping", hoja_ordenes=rows + sheet(2, "SERVICIO", headings, ["5"]))
     expect(
         mapped.select("row_idx", "orden", "b", "uen", "vr_contratado", "cliente", "fuente"),
@@ -191,8 +191,9 @@ def test_service_order_mapping(run):
     )
 
 
+PRIMARY_ORDERS = [["b", "1", "x"], ["B", "$ 3", "x"], ["a", "5", "X"], []]
 PRIMARY_SHEETS = [
-    *sheet(1, "BASE", ["Informe"], ["ORDEN", "VR. CONTRATADO", "Estado"], ["b", "1", "x"], ["B", "$ 3", "x"], ["a", "5", "X"], []),
+    *sheet(1, "BASE", ["Informe"], ["ORDEN", "VR. CONTRATADO", "Estado"], *PRIMARY_ORDERS),
     *sheet(2, "BASE", ["OP y descripcion"], ["ignored"]),
     *sheet(3, "BASE", ["ORDEN"], ["1"]),
 ]
@@ -235,7 +236,8 @@ def test_work_order_lineage(run):
 
 def test_ledger_document_reconciliation(run):
     advances = [*[advance(1, 5)] * 2, advance(2, 7, "B"), advance(3, 9, "C", estado="PENDIENTE"), advance(4, 9, None)]
-    ledger = [entry(1, None, "C", 10), entry(2, None, "C", None, "B"), entry(3, None, "C", 9, "C"), entry(4, None, "X", 1)]
+    ledger = [entry(1, None, "C", 10), entry(2, None, "C", None, "B"), entry(3, None, "C", 9, "C")]
+    ledger += [entry(4, None, "X", 1)]
     tables = dict(consignacion=advances, legalizacion=[report(1, 4, "A-1")], transaccionviaticos=ledger)
     expect(
         run("ledger_document_reconciliation", **tables),
@@ -260,7 +262,9 @@ def test_staff_number_audit(run):
     benefits = [dict(salario=text) for text in ("N/A", "N/A", "1,5", " 100 ", " ", None)]
     expect(
         run("staff_number_audit", beneficio=benefits, establecimiento=[dict(codigo=1, nrocedula="X9")]),
-        *[("beneficio", "salario", "N/A", 2), ("beneficio", "salario", "1,5", 1), ("establecimiento", "nrocedula", "X9", 1)],
+        ("beneficio", "salario", "N/A", 2),
+        ("beneficio", "salario", "1,5", 1),
+        ("establecimiento", "nrocedula", "X9", 1),
     )
 
 
