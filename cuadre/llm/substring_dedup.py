@@ -14,6 +14,7 @@ same steps once more, with each whole window as its own anchor, which spreads th
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,20 +45,21 @@ def repeated_spans(
     """
     if length < 1:
         raise ValueError("length must be at least 1")
-    texts = document_texts(documents).select("doc_id", F.lit(0).alias("base"), F.col("text").cast("binary").alias("data"))
-    runs = _shared_runs(texts, length, gram=math.ceil(length / 3))
-    crowded = F.col("sharers") > crowded_runs
-    cleared = [_earliest_windows(texts, runs.filter(~crowded), length, bucket_bytes)]
-    suspected, scratch = [runs], [runs, *cleared]
-
-    if not runs.filter(crowded).isEmpty():
-        distinct = _earliest_copies(_pieces(texts, runs.filter(crowded), length))
-        pieces = save(distinct.withColumnRenamed("start", "base"), "crowded-pieces")
-        windows = _shared_runs(pieces, length, gram=length)
-        earliest = _earliest_windows(pieces, windows, length, bucket_bytes)
-        handed_on = pieces.withColumns({"start": F.col("base"), "windows": F.length("data") - length + 1})
-        suspected, cleared = [runs, windows], [*cleared, handed_on, earliest]
-        scratch += [pieces, windows, earliest]
+    data = F.col("text").cast("binary").alias("data")
+    texts = document_texts(documents).select("doc_id", F.lit(0).alias("base"), data)
+    suspected, cleared, scratch = [], [], []
+    for gram, is_crowded in (math.ceil(length / 3), F.col("sharers") > crowded_runs), (length, F.lit(False)):
+        runs = _shared_runs(texts, length, gram)
+        pieces = _distinct_pieces(texts, runs.withColumn("crowded", is_crowded), length)
+        size, crowded = totals(pieces, F.sum("size"), F.count_if("crowded"))
+        earliest = _earliest_windows(pieces.filter("NOT crowded"), length, buckets=size // bucket_bytes + 1)
+        handed_on = pieces.filter("crowded").withColumn("windows", F.col("size") - length + 1)
+        suspected.append(runs)
+        cleared += [earliest, handed_on]
+        scratch += [runs, pieces, earliest]
+        if not crowded:
+            break
+        texts = handed_on.select("doc_id", F.col("start").alias("base"), "data")
 
     spans = save(_covered_spans(suspected, cleared, length), "repeated-spans")
     discard(*scratch)
@@ -116,38 +118,40 @@ def _shared_runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
     return shared
 
 
-def _pieces(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """The bytes of each run: `anchor`, `doc_id`, `start` and `data`."""
+def _distinct_pieces(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """The bytes (`data`, `size`) of the runs. Of identical pieces, only the earliest can hold an earliest window."""
 
     def cut_pieces(batch: pa.RecordBatch) -> Columns:
-        owners, (anchors, starts, windows) = batch["runs"].value_parent_indices(), batch["runs"].flatten().flatten()
+        anchors, crowded, starts, windows = batch["runs"].flatten().flatten()
+        owners, sources = batch["runs"].value_parent_indices(), batch["data"].to_pylist()
         begins = starts.to_numpy() - batch["base"].take(owners).to_numpy()
-        ends, sources = begins + windows.to_numpy() + length - 1, batch["data"].to_pylist()
-        bounds = zip(owners.to_numpy().tolist(), begins.tolist(), ends.tolist())
-        return anchors, batch["doc_id"].take(owners), starts, [sources[row][begin:end] for row, begin, end in bounds]
-
-    per_text = runs.groupBy("doc_id", "base").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("runs"))
-    schema = "anchor long, doc_id long, start int, data binary"
-    return map_batches(texts.join(per_text, ["doc_id", "base"]), cut_pieces, schema)
-
-
-def _earliest_copies(pieces: DataFrame) -> DataFrame:
-    earliest = pieces.groupBy("anchor", "data").agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
-    return earliest.select("anchor", "earliest.*", "data")
-
-
-def _earliest_windows(texts: DataFrame, runs: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
-    """The windows of these runs that no equal window precedes, again as runs: `doc_id`, `start` and `windows`."""
-    (size,) = totals(runs, F.sum(F.col("windows") + length))
-    dealt = _earliest_copies(_pieces(texts, runs, length)).withColumns(
-        {"bucket": own_block("anchor", size // bucket_bytes + 1), "shard": own_block("data", SHARDS_PER_BUCKET)}
+        bounds = zip(owners.to_numpy().tolist(), begins.tolist(), (begins + windows.to_numpy() + length - 1).tolist())
+        pieces = [sources[row][begin:end] for row, begin, end in bounds]
+        return anchors, crowded, batch["doc_id"].take(owners), starts, pieces
+
+    run = F.struct("anchor", "crowded", "start", "windows")
+    per_text = runs.groupBy("doc_id", "base").agg(F.collect_list(run).alias("runs"))
+    schema = "anchor long, crowded boolean, doc_id long, start int, data binary"
+    pieces = map_batches(texts.join(per_text, ["doc_id", "base"]), cut_pieces, schema)
+    distinct = pieces.groupBy("anchor", "crowded", "data").agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
+    return save(distinct.select("anchor", "crowded", "earliest.*", "data", F.length("data").alias("size")), "pieces")
+
+
+def _earliest_windows(pieces: DataFrame, length: int, buckets: int) -> DataFrame:
+    """The windows of these pieces that no equal window precedes, as runs: `doc_id`, `start` and `windows`."""
+    dealt = pieces.select(
+        own_block("anchor", buckets).alias("bucket"),
+        own_block("data", SHARDS_PER_BUCKET).alias("shard"),
+        "doc_id",
+        "start",
+        "data",
     )
 
     def merge_bucket(shards: pa.RecordBatch) -> Columns:
         return _earliest_of_intervals(shards, length)
 
     schema = "bucket int, bwt binary, whole_rows array<int>, lengths array<int>, doc_ids array<long>, starts array<int>"
-    transforms = map_groups(dealt.drop("anchor"), ["bucket", "shard"], _transform_shard, schema)
+    transforms = map_groups(dealt, ["bucket", "shard"], _transform_shard, schema)
     return save(map_groups(transforms, ["bucket"], merge_bucket, "doc_id long, start int, windows int"), "earliest")
 
 
@@ -180,13 +184,11 @@ def _earliest_of_intervals(shards: pa.RecordBatch, length: int) -> Columns:
 
 def _covered_spans(suspected: list[DataFrame], cleared: list[DataFrame], length: int) -> DataFrame:
     """Per document, the bytes covered by windows that were suspected more often than they were cleared."""
-    first, *others = (
+    weighted = (
         runs.select("doc_id", F.struct("start", "windows", F.lit(weight).alias("weight")).alias("mark"))
         for weight, tables in ((1, suspected), (-1, cleared))
         for runs in tables
     )
-    for other in others:
-        first = first.union(other)
 
     def cover(batch: pa.RecordBatch) -> Columns:
         # Documents are laid out 2^32 bytes apart on one line, so that a single sweep serves the whole batch.
@@ -201,7 +203,7 @@ def _covered_spans(suspected: list[DataFrame], cleared: list[DataFrame], length:
         spans = pa.StructArray.from_arrays([begins.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
         return batch["doc_id"].take(rows), nest(spans, offsets_of(counts))
 
-    marks = first.groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
+    marks = reduce(DataFrame.union, weighted).groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
     return map_batches(marks, cover, "doc_id long, spans array<struct<start: int, end: int>>")
 
 
