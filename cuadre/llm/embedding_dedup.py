@@ -24,7 +24,7 @@ from cuadre.llm.vectors import as_matrix, is_finite, unit_rows
 from cuadre.llm.workers import Columns, map_batches, map_groups
 from cuadre.operators.components import connected_components
 from cuadre.operators.joins import lookup
-from cuadre.sources.workspace import discard
+from cuadre.sources.workspace import discard, scratch_scope
 
 _VISITORS_AT_ONCE = 256
 _log = logging.getLogger(__name__)
@@ -58,27 +58,29 @@ def embedding_duplicate_groups(
     rows = one_per_id(vectors, "vec_id", "embedding", "label")
     usable = rows.filter(F.col("label").isNotNull() & is_finite("embedding") & F.exists("embedding", lambda x: x != 0))
     distinct = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    distinct = save(distinct, "distinct-vectors")
-    index, indexed = build_index(distinct, min_cosine, settings)
+    with scratch_scope(vectors.sparkSession) as keep:
+        linked = _with_links(save(distinct, "distinct-vectors"), min_cosine, settings)
+        groups = lookup(rows, linked, ["label", "embedding"]).select(
+            "vec_id",
+            (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
+            F.coalesce("component", "node", "vec_id").alias("component_id"),
+        )
+        return keep(save(groups.withColumn("kept", F.col("vec_id") == F.col("component_id")), "vector-groups"))
+
+
+def _with_links(distinct: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
+    """Distinct vectors with their `links` to different ones and their `component`; null where there is none."""
 
     def verify(tile: pa.RecordBatch) -> Columns:
         return _links_in_tile(tile.sort_by("node"), min_cosine)
 
+    index, indexed = build_index(distinct, min_cosine, settings)
     tiles = _tiles(indexed, index.size, settings.block_rows)
     keys = ["label", "grid_row", "resident_block", "visitor_block"]
     found = save(map_groups(tiles, keys, verify, "node long, links long, root long"), "vector-links")
     edges = found.filter("node != root").select(F.col("node").alias("high"), F.col("root").alias("low"))
-    per_node = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(
-        connected_components(edges), "node", "left"
-    )
-    groups = lookup(rows, per_node, ["label", "embedding"]).select(
-        "vec_id",
-        (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
-        F.coalesce("component", "node", "vec_id").alias("component_id"),
-    )
-    groups = save(groups.withColumn("kept", F.col("vec_id") == F.col("component_id")), "vector-groups")
-    discard(distinct, indexed, found)
-    return groups
+    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+    return distinct.join(counts, "node", "left").join(connected_components(edges), "node", "left")
 
 
 def build_index(vectors: DataFrame, min_cosine: float, settings: IndexSettings) -> tuple[MultiIndex, DataFrame]:
