@@ -61,6 +61,7 @@ def accumulate(
     spread_like: DataFrame | None = None,
     sort: bool = False,
     spread_ties_by: Column | None = None,
+    compute_once: bool = False,
 ) -> DataFrame:
     """Add each measure over the key's rows up to and including this row's place in the order.
 
@@ -71,12 +72,12 @@ def accumulate(
     to compute, pass a cheaper table with those columns and a similar spread as `spread_like`.
 
     With `sort`, the slices are dealt out by range instead of by hash, so the same shuffle also leaves
-    the result sorted by the key, with nulls last, and then by the order.
+    the result sorted by the key, with nulls last, and then by the order. With `compute_once` as well,
+    the slices' totals are taken from that shuffle, instead of from a narrow second reading of `rows`.
 
     A large run of tied rows stays as spread out as it came, unless `spread_ties_by` tells its rows apart.
     """
     cuts = _CutPoints(rows if spread_like is None else spread_like, key, order)
-    totals = _slice_totals(cuts.assign_slices(rows).filter(cuts.key_is_cut), key, measures)
 
     # Rows that equal a cut point form a slice in which all tie, so its closing value is theirs.
     # They need no window, which lets even a huge run of tied rows stay spread over many tasks.
@@ -88,6 +89,12 @@ def accumulate(
         sliced = sliced.withColumns({"_task": cuts.task(), **{f"_no_{name}": F.isnull(name) for name in key}})
         parts = ["_task", *(part for name in key for part in (f"_no_{name}", name)), "_slice", "_spread"]
         sliced = sliced.repartitionById(cuts.tasks, "_task")
+    if sort and compute_once:
+        # Behind a generator, neither reader can prune the shuffle for itself, so Spark shares it between them.
+        summed = sliced = sliced.select("_task", F.inline(F.array(F.struct(*sliced.drop("_task").columns))))
+    else:
+        summed = cuts.assign_slices(rows)
+    totals = _slice_totals(summed.filter(cuts.key_is_cut), key, measures)
     within_slice = Window.partitionBy(*parts).orderBy(*order)
     local = sliced.withColumns(
         {f"_local_{name}": m.aggregate(m.value).over(within_slice) for name, m in measures.items()}

@@ -110,7 +110,7 @@ def document_statement(
     related = selection.documents_behind(entries, documents(advances, reports))
     merged = entries.groupBy(*DOCUMENT_KEY).agg(F.min("codigo").alias("codigo"), money(F.sum("valor")).alias("valor"))
     described = lookup(merged, _descriptions(related), "numerodocumento")
-    return _with_balance(selection.by_name(described), _amounts_by_type(), spread_like=entries)
+    return _with_balance(selection.by_name(described), _amounts_by_type(), spread_like=entries, compute_once=True)
 
 
 def line_statement(
@@ -135,7 +135,7 @@ def line_statement(
 def status_statement(advances: DataFrame, reports: DataFrame, selection: Selection = Selection()) -> DataFrame:
     """Every document, its amount in the column of its status. Statuses without a column still move the balance."""
     selected = selection.by_name(selection.by_account_and_days(documents(advances, reports)))
-    return _with_balance(selected, _amounts_by_status())
+    return _with_balance(selected, _amounts_by_status(), compute_once=True)
 
 
 def posted_statement(advances: DataFrame, reports: DataFrame, selection: Selection = Selection()) -> DataFrame:
@@ -147,7 +147,7 @@ def posted_statement(advances: DataFrame, reports: DataFrame, selection: Selecti
         F.max("nombreempleado").alias("nombreempleado"),
         F.max("observaciones").alias("observaciones"),
     )
-    return _with_balance(selection.by_name(merged), _amounts_by_type(), spread_like=posted)
+    return _with_balance(selection.by_name(merged), _amounts_by_type(), spread_like=posted, compute_once=True)
 
 
 def status_totals(advances: DataFrame, reports: DataFrame, selection: Selection = Selection()) -> DataFrame:
@@ -175,9 +175,9 @@ def _amounts_by_status() -> dict[str, Column]:
     return {name: amount_if(is_type(kind) & has_status(status)) for name, (kind, status) in STATUS_COLUMNS.items()}
 
 
-def _with_balance(rows: DataFrame, amounts: Mapping[str, Column], **spreading: DataFrame | Column) -> DataFrame:
+def _with_balance(rows: DataFrame, amounts: Mapping[str, Column], **how: DataFrame | Column | bool) -> DataFrame:
     balance = {"saldo": running_sum(signed_amount())}
-    return accumulate(rows, ["empleado"], ["fechaaplicacion", "codigo"], balance, sort=True, **spreading).select(
+    return accumulate(rows, ["empleado"], ["fechaaplicacion", "codigo"], balance, sort=True, **how).select(
         "codigo",
         F.col("fechaaplicacion").alias("fecha_aplicacion"),
         F.col("empleado").alias("cedula"),

@@ -160,3 +160,19 @@ def test_a_code_on_a_tenth_of_the_documents_fills_no_task_of_the_line_statement(
     rows = statement.select("saldo", F.spark_partition_id().alias("task")).toPandas()
     assert rows.saldo.tolist() == [*range(1, 1801), *[1800 + 200 * 200] * 200 * 200]
     assert rows.task.value_counts().max() < len(rows) / 4
+
+
+@pytest.mark.parametrize(
+    ("statement", "tables"),
+    [
+        (statements.document_statement, (LEDGER, ADVANCES, REPORTS)),
+        (statements.status_statement, (ADVANCES, REPORTS)),
+        (statements.posted_statement, (ADVANCES, REPORTS)),
+    ],
+)
+def test_after_the_draw_of_cut_points_a_statement_scans_each_table_once(spark, rough_source, capsys, statement, tables):
+    rows = statement(*read_tables(spark, rough_source, *tables))
+    rows.collect()
+    rows.explain()
+    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == len(tables)
