@@ -49,15 +49,11 @@ def claim(path: str) -> None:
     _made_in_this_run.add(path)
 
 
-def is_own(path: str) -> bool:
-    """Whether this run made the folder and has not removed it."""
-    return path in _made_in_this_run
-
-
-def remove_own(spark: SparkSession, path: str, first: str | None = None) -> None:
-    """Delete a folder if this run made it, beginning with its file `first`."""
-    if is_own(path):
-        for part in [f"{path}/{first}", path] if first else [path]:
+def remove_own(spark: SparkSession, path: str, last: str | None = None) -> None:
+    """Delete a folder if this run made it. Its file `last` stays until all else in it is gone."""
+    if path in _made_in_this_run:
+        contents = [f"{path}/{name}" for name in children(spark, path) if name != last] if last else []
+        for part in [*contents, path]:
             store, location = locate(spark, part)
             store.delete(location, True)
         _made_in_this_run.discard(path)

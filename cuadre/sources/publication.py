@@ -72,8 +72,8 @@ class Edition:
         return [name for name in files.children(self.spark, self.path) if not name.startswith("_")]
 
     def remove_if_own(self) -> None:
-        """Delete this edition if this run published it. Its marker goes first, so nobody reads half of it."""
-        files.remove_own(self.spark, self.path, first=_MARKER)
+        """Delete this edition if this run published it. Its marker goes last, so a stopped removal can go on."""
+        files.remove_own(self.spark, self.path, last=_MARKER)
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from cuadre.plans.ledger import sql as ledger
 from cuadre.plans.staff import sql as staff
 from cuadre.plans.treasury import sql as treasury
 from cuadre.plans.workorders import sql as workorders
+from cuadre.session import temporary_settings
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -46,3 +47,9 @@ def comparisons(request, spark, tables, sample_tables, rough_source, source_of):
 def test_job_matches_its_sql(tables, comparisons, job):
     row_count = comparisons[job].result()
     assert row_count > 0 or tables == "empty", "these tables give the job nothing to get wrong"
+
+
+@pytest.mark.parametrize("job", ["account_statement_by_line", "expense_lines_report", "establishment_report"])
+def test_jobs_with_details_too_large_to_broadcast_match_their_sql(spark, rough_source, job):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert assert_matches_sql(JOBS[job](spark, rough_source), STATEMENTS[job], rough_source)

@@ -135,8 +135,10 @@ def test_key_lists_with_nulls_and_repeats(spark):
     listed = frame(spark, "key string", [("a",), ("a",), ("z",), (None,)])
     assert values(with_known_key(rows, listed, "key"), "key") == ["a", "a"]
     assert values(with_new_key(rows, listed, "key"), "key") == ["b"]
-    detailed = with_details(rows, listed.withColumn("detail", F.lit(1)), "key").collect()
-    assert_same_rows(detailed, [("a", 1)] * 4 + [("b", None), (None, None)])
+    for broadcast_limit in ("-1", "10m"):
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            detailed = with_details(rows, listed.withColumn("detail", F.lit(1)), "key").collect()
+        assert_same_rows(detailed, [("a", 1)] * 4 + [("b", None), (None, None)])
     marked = mark_selected(rows, listed, "key", "mark").collect()
     assert_same_rows(marked, [("a", 1), ("a", 1), ("b", None), (None, None)])
 
