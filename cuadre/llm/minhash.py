@@ -29,7 +29,7 @@ from cuadre.llm.tiles import block_count, every_block, own_block
 from cuadre.llm.workers import Columns, map_batches, map_small_groups
 from cuadre.operators.components import connected_components
 from cuadre.operators.joins import lookup
-from cuadre.sources.workspace import discard
+from cuadre.sources.workspace import scratch_scope
 
 # A block is filled by the size of its documents' sets, counting a short document as this many shingles.
 LEAST_WEIGHT = 2048
@@ -43,31 +43,20 @@ def near_duplicate_groups(
     """Every document: `doc_id`, `n_shingles`, `component_id` (the least id reachable by links) and `kept`.
 
     Words are separated by ASCII white space, and only A to Z are lower-cased. A text with fewer words than a shingle
-    is one shingle. One that is null or has no words links with nothing. Rows without a `doc_id` are left out, a repeated
-    id counts once, and an empty table gives no rows. `block_documents` only shapes the work.
+    is one shingle. One that is null or has no words links with nothing. Rows without a `doc_id` are left out, a
+    repeated id counts once, and an empty table gives no rows. `block_documents` only shapes the work.
     """
-    texts, block_weight = document_texts(documents), block_documents * LEAST_WEIGHT
-    signed = save(_sign(texts, scheme), "signatures")
-    distinct = save(
-        signed.filter("n_shingles > 0").groupBy("digest", "n_shingles", "signature").agg(F.min("doc_id").alias("doc_id")),
-        "distinct-sets",
-    )
-    members = save(_bucket_members(distinct, scheme), "bucket-members")
-
-    links = save(_confirm(_stars(members, distinct, scheme, block_weight), texts, scheme), "star-links")
-    components = connected_components(links)
-    suspects = save(_suspects(_open_tiles(members, distinct, components, block_weight), scheme), "suspects")
-    if not suspects.isEmpty():
-        known = components.select(F.col("node").alias("high"), F.col("component").alias("low"))
-        components = connected_components(known.union(save(_confirm(suspects, texts, scheme), "tile-links")))
-
-    component_of_set = _with_component(distinct, components).select("digest", "component")
-    groups = lookup(signed.drop("signature"), component_of_set, "digest").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
-    )
-    groups = save(groups.withColumn("kept", F.col("doc_id") == F.col("component_id")), "near-duplicates")
-    discard(signed, distinct, members, links, suspects)
-    return groups
+    texts = document_texts(documents)
+    with scratch_scope(documents.sparkSession) as keep:
+        signed = save(_sign(texts, scheme), "signatures")
+        equal_sets = signed.filter("n_shingles > 0").groupBy("digest", "n_shingles", "signature")
+        distinct = save(equal_sets.agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
+        components = _components(distinct, texts, scheme, block_documents * LEAST_WEIGHT)
+        component_of_set = _with_component(distinct, components).select("digest", "component")
+        groups = lookup(signed.drop("signature"), component_of_set, "digest").select(
+            "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
+        )
+        return keep(save(groups.withColumn("kept", F.col("doc_id") == F.col("component_id")), "near-duplicates"))
 
 
 def drop_near_duplicates(documents: DataFrame, scheme: MinHashScheme = MinHashScheme()) -> DataFrame:
@@ -87,6 +76,19 @@ def _sign(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
     return map_batches(texts, sign, "doc_id long, n_shingles long, digest binary, signature array<short>")
 
 
+def _components(distinct: DataFrame, texts: DataFrame, scheme: MinHashScheme, block_weight: int) -> DataFrame:
+    """The `component` of each `node` that is not the least of its own. The corpus is joined only once."""
+    members = save(_bucket_members(distinct, scheme), "bucket-members")
+    texts = save(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "member-texts")
+    star_links = save(_confirm(_stars(members, distinct, scheme, block_weight), texts, scheme), "star-links")
+    components = connected_components(star_links)
+    suspects = save(_suspects(_open_tiles(members, distinct, components, block_weight), scheme), "suspects")
+    if suspects.isEmpty():
+        return components
+    known = components.select(F.col("node").alias("high"), F.col("component").alias("low"))
+    return connected_components(known.union(save(_confirm(suspects, texts, scheme), "tile-links")))
+
+
 def _weight() -> Column:
     return F.greatest("n_shingles", F.lit(LEAST_WEIGHT))
 
@@ -163,10 +165,11 @@ def _open_tiles(members: DataFrame, distinct: DataFrame, components: DataFrame,
         )
     )
     in_largest, others, largest = F.col("component") == F.col("largest"), F.col("other_blocks"), F.col("largest_blocks")
+    block = F.when(in_largest, others + own_block("doc_id", largest)).otherwise(own_block("doc_id", others))
     placed = (
         lookup(members.drop("first"), buckets, "key", "inner")
         .join(labelled, "doc_id")
-        .withColumn("block", F.when(in_largest, others + own_block("doc_id", largest)).otherwise(own_block("doc_id", others)))
+        .withColumn("block", block)
         .withColumn("partner", every_block(F.when(in_largest, others).otherwise(others + largest)))
     )
     return placed.select(
