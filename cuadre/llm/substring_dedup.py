@@ -4,8 +4,8 @@ A window is a string of `length` bytes within one document. It is a repeat if it
 
 1. Equal windows share an anchor (see `minimizers`), so the suffixes can be split into buckets by anchor, and no
    repeat crosses buckets. Runs of windows whose anchor occurs nowhere else cannot repeat and need no index.
-2. The other runs are cut out of their texts as pieces. Every bucket's pieces are dealt to shards, where identical
-   ones are reduced to the earliest, and each shard gets its transform.
+2. The other runs are cut out of their texts as pieces. Identical pieces are reduced to the earliest,
+   every bucket's pieces are dealt to shards, and each shard gets its transform.
 3. A bucket's transforms are merged (see `bwt`). Neighbouring suffixes whose common prefix reaches `length` form an
    interval of equal windows. The earliest window of each interval stays, and all other windows of step 2 are repeats.
 
@@ -132,9 +132,12 @@ def _distinct_pieces(texts: DataFrame, runs: DataFrame, length: int) -> DataFram
     run = F.struct("anchor", "crowded", "start", "windows")
     per_text = runs.groupBy("doc_id", "base").agg(F.collect_list(run).alias("runs"))
     schema = "anchor long, crowded boolean, doc_id long, start int, data binary"
-    pieces = map_batches(texts.join(per_text, ["doc_id", "base"]), cut_pieces, schema)
-    distinct = pieces.groupBy("anchor", "crowded", "data").agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
-    return save(distinct.select("anchor", "crowded", "earliest.*", "data", F.length("data").alias("size")), "pieces")
+    # Neighbouring pieces overlap, so they take little room as a table, which frees the shuffle of the texts early.
+    pieces = save(map_batches(texts.join(per_text, ["doc_id", "base"]), cut_pieces, schema), "pieces")
+    earliest = pieces.groupBy("anchor", "crowded", "data").agg(F.min(F.struct("doc_id", "start")).alias("at"))
+    distinct = save(earliest.select("anchor", "crowded", "at.*", "data", F.length("data").alias("size")), "pieces")
+    discard(pieces)
+    return distinct
 
 
 def _earliest_windows(pieces: DataFrame, length: int, buckets: int) -> DataFrame:
