@@ -1,10 +1,10 @@
 """Burrows-Wheeler transforms of sets of strings, and their merge by interleave refinement.
 
 The interleave says, for each row of the merged transform, which shard it comes from. Each shard's rows are in order
-already, so it is found by merging and never by sorting again: the first pass interleaves the shards by one symbol,
-and every further pass refines the blocks of rows that still tie. See Holt and McMillan, "Merging of multi-string
-BWTs with applications" (2014), and Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap algorithm" (2017).
-Here a pass doubles the number of symbols compared, instead of adding one.
+already, so it is found by merging and never by sorting again: the first pass interleaves the shards by their
+leading symbols, and every further pass refines the blocks of rows that still tie. See Holt and McMillan, "Merging of
+multi-string BWTs with applications" (2014), and Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap
+algorithm" (2017). Here a pass doubles the number of symbols compared, instead of adding one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,6 +15,9 @@ import numpy as np
 from cuadre.llm.arrays import changes, offsets_of
 
 _END = 0
+# A symbol is a byte plus 1, or the end mark. The first pass compares as many as fit into a 64-bit integer.
+_SYMBOL_BITS = 9
+_LEADING_SYMBOLS = 7
 
 
 class Transform(NamedTuple):
@@ -29,29 +32,25 @@ def transform(strings: Sequence[bytes]) -> Transform:
     """The transform of one shard. Each string has an end mark of its own, which sorts before all bytes."""
     lengths = np.array([len(string) for string in strings])
     text = np.insert(np.frombuffer(b"".join(strings), np.uint8) + np.uint16(1), np.cumsum(lengths), _END)
-    rows = _first_blocks(text)
-    for _ in _refine(rows, np.flatnonzero(text), int(lengths.max()) + 1, presorted=False):
-        pass
+    *_, (_, rows) = _refine(text, np.arange(len(text)), int(lengths.max()) + 1, presorted=False)
     last_column = np.empty_like(text)
     last_column[rows] = np.roll(text, 1)
     return Transform((last_column - 1).astype(np.uint8).tobytes(), np.flatnonzero(last_column == _END), lengths)
 
 
 class MergedTransform:
-    """The suffixes of several shards, ordered by their first `depth` bytes.
+    """The suffixes of several shards, ordered by their first `depth` bytes at least.
 
     A suffix is named by its position in all strings laid end to end, each followed by its end mark.
     """
 
     def __init__(self, shards: Sequence[Transform], depth: int) -> None:
         texts, orders = zip(*map(_invert, shards))
-        text = np.concatenate(texts)
-        by_shard = np.concatenate([order + base for order, base in zip(orders, offsets_of(list(map(len, texts))))])
-        self.depth, self.blocks = depth, _first_blocks(text)
-        self._passes = {1: self.blocks.astype(np.int32)}
-        for compared in _refine(self.blocks, by_shard[text[by_shard] != _END], depth, presorted=True):
-            self._passes[compared] = self.blocks.astype(np.int32)
-        self._by_shard = by_shard
+        bases = offsets_of(list(map(len, texts)))
+        self.depth, self._text = depth, np.concatenate(texts)
+        self._by_shard = np.concatenate([order + base for order, base in zip(orders, bases)])
+        self._passes = list(_refine(self._text, self._by_shard, depth, presorted=True))
+        _, self.blocks = self._passes[-1]
 
     def in_order(self, wanted: np.ndarray) -> np.ndarray:
         """The positions at which `wanted` is true, as the finished interleave orders their suffixes."""
@@ -61,19 +60,14 @@ class MergedTransform:
     def common_prefixes(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How many bytes, up to `depth`, pairs of different suffixes share: read off the passes in which they tied."""
         shared = np.zeros(len(left), np.int64)
-        for compared, blocks in reversed(self._passes.items()):
+        for compared, blocks in reversed(self._passes):
             shared += compared * (blocks[left + shared] == blocks[right + shared])
+        for _ in range(_LEADING_SYMBOLS - 1):
+            following = self._text[left + shared]
+            shared += (following == self._text[right + shared]) & (following != _END)
         return np.minimum(shared, self.depth)
 
 
-def _first_blocks(text: np.ndarray) -> np.ndarray:
-    """For each suffix, the first row of those that begin with the same symbol."""
-    blocks = offsets_of(np.bincount(text))[text]
-    ends = np.flatnonzero(text == _END)
-    blocks[ends] = np.arange(len(ends))
-    return blocks
-
-
 def _invert(shard: Transform) -> tuple[np.ndarray, np.ndarray]:
     """A shard's text and each row's position in it, by walking the last-to-first mapping back from every end."""
     last_column = np.frombuffer(shard.last_column, np.uint8) + np.uint16(1)
@@ -91,23 +85,43 @@ def _invert(shard: Transform) -> tuple[np.ndarray, np.ndarray]:
     return text, order
 
 
-def _refine(blocks: np.ndarray, tied: np.ndarray, depth: int, presorted: bool) -> Iterator[int]:
-    """Split `blocks` in place, pass by pass, and yield the number of symbols compared after each.
-
-    Suffixes that tie on h symbols are told apart by the block of the suffix up to h places further on. If `tied` lists
-    one sorted shard after another, their keys form one ascending run per shard, and the stable sort merely merges
-    these runs. A suffix that is alone in its block takes no part in later passes.
+def _first_pass(text: np.ndarray, suffixes: np.ndarray, presorted: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks of suffixes with equal leading symbols, and the suffixes that are not alone in theirs."""
+    padded, symbols, keys = np.pad(text, (0, _LEADING_SYMBOLS)), text, text.astype(np.int64)
+    for ahead in range(1, _LEADING_SYMBOLS):
+        symbols = padded[ahead : ahead + len(text)] * (symbols != _END)
+        keys <<= _SYMBOL_BITS
+        keys |= symbols
+    order = suffixes[np.argsort(keys[suffixes], kind="stable" if presorted else "quicksort")]
+    # Suffixes that end this early never tie: their end marks put them in the order of their strings.
+    ended = symbols[order] == _END
+    short = np.sort(order[ended])
+    order[ended] = short[np.argsort(keys[short], kind="stable")]
+    opens = np.append(changes(keys[order]) | ended, True)
+    blocks, is_alone = np.empty(len(text), np.int32), np.empty(len(text), bool)
+    blocks[order] = np.maximum.accumulate(np.arange(len(text), dtype=np.int32) * opens[:-1])
+    is_alone[order] = opens[:-1] & opens[1:]
+    return blocks, suffixes[~is_alone[suffixes]]
+
+
+def _refine(text: np.ndarray, suffixes: np.ndarray, depth: int, presorted: bool) -> Iterator[tuple[int, np.ndarray]]:
+    """After each pass, the number of symbols compared and each suffix's block: the first row of those it ties with.
+
+    Suffixes that tie on h symbols are told apart by the block of the suffix up to h places further on. If `suffixes`
+    lists one sorted shard after another, their keys form one ascending run per shard, and the stable sort merely
+    merges these runs. A suffix that is alone in its block takes no part in later passes.
     """
-    compared = 1
+    compared, (blocks, tied) = _LEADING_SYMBOLS, _first_pass(text, suffixes, presorted)
+    yield compared, blocks
     while compared < depth and len(tied):
         step = min(compared, depth - compared)
-        keys = blocks[tied] << 32 | blocks[step:][tied]
+        keys = blocks[tied].astype(np.int64) << 32 | blocks[step:][tied]
         interleave = np.argsort(keys, kind="stable" if presorted else "quicksort")
         keys = keys[interleave]
         firsts = np.flatnonzero(changes(keys))
         sizes, parents = np.diff(firsts, append=len(keys)), keys[firsts] >> 32
         parent_firsts = np.maximum.accumulate(firsts * changes(parents))
+        compared, blocks = compared + step, blocks.copy()
         blocks[tied[interleave]] = np.repeat(parents + firsts - parent_firsts, sizes)
         tied = np.delete(tied, interleave[firsts[sizes == 1]])
-        compared += step
-        yield compared
+        yield compared, blocks
