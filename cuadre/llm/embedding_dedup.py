@@ -1,9 +1,9 @@
 """Near-duplicate embeddings within each label, through an inverted multi-index.
 
 Every vector lives in its nearest cell of the product grid and visits its nearest cells. The number of visits is set
-for a target recall and then checked against brute force. Visitors meet residents in tiles of bounded size, one row of
-the grid at a time, where cosines are verified in double precision. A tile returns link counts and a spanning forest,
-so even a huge group of near copies is never written out as pairs.
+for a target recall and then checked against brute force. Visitors meet residents in tiles of bounded size, one zone of
+neighbouring cells at a time, where cosines are verified in double precision. A tile returns link counts and a spanning
+forest, so even a huge group of near copies is never written out as pairs.
 """
 
 import logging
@@ -12,21 +12,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.arrays import find_sorted, nest, numbers, unite
+from cuadre.llm.arrays import changes, find_sorted, nest, numbers, unite
 from cuadre.llm.inputs import one_per_id
 from cuadre.llm.multi_index import MultiIndex
 from cuadre.llm.scratch import bounded_sample, save, totals
-from cuadre.llm.tiles import block_count, every_block, own_block
+from cuadre.llm.tiles import block_count, own_block
 from cuadre.llm.vectors import as_matrix, is_finite, unit_rows
 from cuadre.llm.workers import Columns, map_batches, map_groups
 from cuadre.operators.components import connected_components
 from cuadre.operators.joins import lookup
 from cuadre.sources.workspace import discard, scratch_scope
 
-_VISITORS_AT_ONCE = 256
+# Zones are planned to fill this share of a block, so that chance alone seldom makes one overflow.
+ZONE_FILL = 0.75
+
+_COSINES_AT_ONCE = 1 << 20
 _log = logging.getLogger(__name__)
 
 
@@ -35,6 +38,7 @@ class IndexSettings(NamedTuple):
 
     The codebooks are learned from at most `sample_rows` vectors and sized for `cell_rows` vectors of the largest label
     per cell. Recall is measured for at most `recall_queries` vectors against all rows. Every row is indexed.
+    A tile has two blocks, each of about `block_rows` vectors or `block_numbers` components and cells at most.
     """
 
     target_recall: float = 0.99
@@ -42,7 +46,8 @@ class IndexSettings(NamedTuple):
     recall_queries: int = 1024
     cell_rows: int = 16
     max_code_words: int = 2048
-    block_rows: int = 4096
+    block_rows: int = 16_384
+    block_numbers: int = 1 << 22
 
 
 def embedding_duplicate_groups(
@@ -59,28 +64,33 @@ def embedding_duplicate_groups(
     usable = rows.filter(F.col("label").isNotNull() & is_finite("embedding") & F.exists("embedding", lambda x: x != 0))
     distinct = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     with scratch_scope(vectors.sparkSession) as keep:
-        linked = _with_links(save(distinct, "distinct-vectors"), min_cosine, settings)
-        groups = lookup(rows, linked, ["label", "embedding"]).select(
+        distinct = save(distinct, "distinct-vectors")
+        members = lookup(rows, distinct.filter("copies > 1"), ["label", "embedding"]).select(
+            "vec_id", "copies", F.coalesce("node", "vec_id").alias("node")
+        )
+        groups = lookup(members, _links(distinct, min_cosine, settings), "node").select(
             "vec_id",
             (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
-            F.coalesce("component", "node", "vec_id").alias("component_id"),
+            F.coalesce("component", "node").alias("component_id"),
         )
         return keep(save(groups.withColumn("kept", F.col("vec_id") == F.col("component_id")), "vector-groups"))
 
 
-def _with_links(distinct: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
-    """Distinct vectors with their `links` to different ones and their `component`; null where there is none."""
+def _links(distinct: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
+    """Each `node` that has `links` to different vectors, with its `component` unless it is the least of it."""
 
     def verify(tile: pa.RecordBatch) -> Columns:
         return _links_in_tile(tile.sort_by("node"), min_cosine)
 
     index, indexed = build_index(distinct, min_cosine, settings)
-    tiles = _tiles(indexed, index.size, settings.block_rows)
-    keys = ["label", "grid_row", "resident_block", "visitor_block"]
+    (row_numbers,) = totals(indexed, F.max(F.size("cells")) + index.width)
+    block_rows = min(settings.block_rows, settings.block_numbers // max(row_numbers, 1) + 1)
+    tiles = tile_vectors(indexed, index.size**2, block_rows)
+    keys = ["label", "zone", "resident_block", "visitor_block"]
     found = save(map_groups(tiles, keys, verify, "node long, links long, root long"), "vector-links")
     edges = found.filter("node != root").select(F.col("node").alias("high"), F.col("root").alias("low"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    return distinct.join(counts, "node", "left").join(connected_components(edges), "node", "left")
+    return counts.join(connected_components(edges), "node", "left")
 
 
 def build_index(vectors: DataFrame, min_cosine: float, settings: IndexSettings) -> tuple[MultiIndex, DataFrame]:
@@ -122,9 +132,9 @@ def _links_found(indexed: DataFrame, queries: pa.Table, index: MultiIndex, probe
     visits = np.sort((np.arange(len(units))[:, None] * index.size**2 + index.nearest_cells(units, probes)).ravel())
 
     def count_links(batch: pa.RecordBatch) -> Columns:
-        found, true = [], []
-        for first in range(0, batch.num_rows, _VISITORS_AT_ONCE):
-            rows = batch.slice(first, _VISITORS_AT_ONCE)
+        found, true, step = [], [], _COSINES_AT_ONCE // len(units) + 1
+        for first in range(0, batch.num_rows, step):
+            rows = batch.slice(first, step)
             ours, theirs = np.nonzero(units @ unit_rows(as_matrix(rows["embedding"], index.width)).T >= min_cosine)
             row_nodes, row_labels = numbers(rows, "node", "label")
             linked = (labels[ours] == row_labels[theirs]) & (nodes[ours] != row_nodes[theirs])
@@ -136,27 +146,38 @@ def _links_found(indexed: DataFrame, queries: pa.Table, index: MultiIndex, probe
     return totals(map_batches(indexed, count_links, "found long, true_links long"), F.sum("found"), F.sum("true_links"))
 
 
-def _tiles(indexed: DataFrame, grid_size: int, block_rows: int) -> DataFrame:
-    """Each vector as a resident of its home's row of the grid, and as a visitor of every row that it has cells in."""
-    grid_rows = F.transform("cells", lambda cell: F.floor(cell / grid_size))
-    stays = indexed.select("*", F.posexplode(F.array_distinct(grid_rows)).alias("stay", "grid_row"))
-    sizes = stays.groupBy("label", "grid_row").agg(
-        block_count(F.count_if(F.col("stay") == 0), block_rows).alias("resident_blocks"),
+def tile_vectors(indexed: DataFrame, grid_cells: int, block_rows: int) -> DataFrame:
+    """Each vector once for every tile in which it `resides`, `visits` or does both.
+
+    A label's grid is cut into as many zones as its vectors fill blocks. So a small label is a single tile, and in a
+    large one a visitor travels only to the zones of its cells. A crowded zone is cut into blocks on both sides.
+    The counts per label and zone are saved, which lets Spark broadcast them if their size allows.
+    """
+    zone_count = F.least(block_count(F.count("*") / ZONE_FILL, block_rows), F.lit(grid_cells)).cast("long")
+    zoned = lookup(indexed, save(indexed.groupBy("label").agg(zone_count.alias("zones")), "zones"), "label", "inner")
+    zones = F.transform("cells", lambda cell: F.floor(cell * F.col("zones") / grid_cells))
+    stays, at_home = zoned.select("*", F.posexplode(F.array_distinct(zones)).alias("stay", "zone")), F.col("stay") == 0
+    sizes = stays.groupBy("label", "zone").agg(
+        block_count(F.count_if(at_home), block_rows).alias("resident_blocks"),
         block_count(F.count("*"), block_rows).alias("visitor_blocks"),
     )
-    placed = lookup(stays, sizes.filter("resident_blocks > 0"), ["label", "grid_row"], "inner")
-    resides, resident_blocks, visitor_blocks = F.col("resides"), F.col("resident_blocks"), F.col("visitor_blocks")
-    roles = F.when(F.col("stay") == 0, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
-    return (
-        placed.withColumn("resides", F.explode(roles))
-        .withColumn("other", every_block(F.when(resides, visitor_blocks).otherwise(resident_blocks)))
-        .select(
-            *indexed.columns,
-            "grid_row",
-            "resides",
-            F.when(resides, own_block("node", resident_blocks)).otherwise(F.col("other")).alias("resident_block"),
-            F.when(resides, F.col("other")).otherwise(own_block("node", visitor_blocks)).alias("visitor_block"),
-        )
+    placed = lookup(stays, save(sizes.filter("resident_blocks > 0"), "zone-sizes"), ["label", "zone"], "inner")
+
+    def tile(resident_block: Column, visitor_block: Column) -> Column:
+        return F.struct(resident_block.alias("resident_block"), visitor_block.alias("visitor_block"))
+
+    counts = F.col("resident_blocks"), F.col("visitor_blocks")
+    as_resident, as_visitor = (own_block("node", blocks) for blocks in counts)
+    all_residents, all_visitors = (F.sequence(F.lit(0), blocks - 1) for blocks in counts)
+    visited = F.transform(all_residents, lambda block: tile(block, as_visitor))
+    hosted = F.transform(F.array_remove(all_visitors, as_visitor), lambda block: tile(as_resident, block))
+    return placed.select("*", F.inline(F.when(at_home, F.concat(visited, hosted)).otherwise(visited))).select(
+        *indexed.columns,
+        "zone",
+        "resident_block",
+        "visitor_block",
+        (at_home & (F.col("resident_block") == as_resident)).alias("resides"),
+        (F.col("visitor_block") == as_visitor).alias("visits"),
     )
 
 
@@ -165,23 +186,25 @@ def _links_in_tile(tile: pa.RecordBatch, min_cosine: float) -> Columns:
 
     If two vectors visit each other's homes, their link counts only where the lesser one is the visitor.
     """
-    nodes, copies, resides = numbers(tile, "node", "copies", "resides")
-    units, cells = unit_rows(as_matrix(tile["embedding"])), as_matrix(tile["cells"])
-    homes, stride = cells[:, 0], int(cells.max()) + 1
-    visits = (np.arange(len(nodes))[:, None] * stride + np.sort(cells, axis=1)).ravel()
-    distinct_nodes, places = np.unique(nodes, return_inverse=True)
-    links, roots = np.zeros(len(distinct_nodes), np.int64), np.arange(len(distinct_nodes))
-    for cell in np.unique(homes[resides]):
-        residents = np.flatnonzero(resides & (homes == cell))
-        visitors, resident_units = np.flatnonzero(~resides & (cells == cell).any(axis=1)), units[residents].T
-        for first in range(0, len(visitors), _VISITORS_AT_ONCE):
-            some = visitors[first : first + _VISITORS_AT_ONCE]
+    nodes, copies, resides, visits = numbers(tile, "node", "copies", "resides", "visits")
+    units, size = unit_rows(as_matrix(tile["embedding"])), tile.num_rows
+    # An entry of the inverted lists is cell x size + row, so that one sorted array holds the lists of all cells.
+    list_starts = as_matrix(tile["cells"]).astype(np.int64) * size
+    homes, entries = list_starts[:, 0], np.sort(list_starts + np.arange(size)[:, None], axis=None)
+    by_home = np.flatnonzero(resides)[np.argsort(homes[resides])]
+    links, roots = np.zeros(size, np.int64), np.arange(size)
+    for residents in np.split(by_home, np.flatnonzero(changes(homes[by_home])))[1:]:
+        home, resident_units, step = homes[residents[0]], units[residents].T, _COSINES_AT_ONCE // len(residents) + 1
+        listed = entries[entries.searchsorted(home) : entries.searchsorted(home + size)] - home
+        visitors = listed[visits[listed]]
+        for first in range(0, len(visitors), step):
+            some = visitors[first : first + step]
             near = np.nonzero(units[some] @ resident_units >= min_cosine)
             guests, hosts = some[near[0]], residents[near[1]]
-            counted = (nodes[guests] < nodes[hosts]) | ~find_sorted(visits, hosts * stride + homes[guests])[1]
+            counted = (guests < hosts) | ~find_sorted(entries, homes[guests] + hosts)[1]
             guests, hosts = guests[counted], hosts[counted]
-            np.add.at(links, places[guests], copies[hosts])
-            np.add.at(links, places[hosts], copies[guests])
-            unite(roots, places[guests], places[hosts])
+            np.add.at(links, guests, copies[hosts])
+            np.add.at(links, hosts, copies[guests])
+            unite(roots, guests, hosts)
     linked = links > 0
-    return distinct_nodes[linked], links[linked], distinct_nodes[roots[linked]]
+    return nodes[linked], links[linked], nodes[roots[linked]]

@@ -1,9 +1,11 @@
 """The multi-index and near-duplicate embeddings against brute force."""
 
+from collections import Counter, defaultdict
+
 import numpy as np
 
 from cuadre.llm.arrays import unite
-from cuadre.llm.embedding_dedup import IndexSettings, embedding_duplicate_groups
+from cuadre.llm.embedding_dedup import IndexSettings, embedding_duplicate_groups, tile_vectors
 from cuadre.llm.multi_index import MultiIndex
 from cuadre.llm.queries import embedding_near_duplicates
 from cuadre.llm.vectors import unit_rows
@@ -61,6 +63,35 @@ def test_a_crowd_in_small_tiles_counts_each_link_once(spark):
     assert np.array_equal(found, brute_force(vectors, labels))
 
 
+def tiles_of(spark, cell_lists, grid_cells, block_rows):
+    rows = [(0, node, cells) for node, cells in enumerate(cell_lists)]
+    indexed, tiles = spark.createDataFrame(rows, "label int, node long, cells array<int>"), defaultdict(list)
+    for row in tile_vectors(indexed, grid_cells, block_rows).collect():
+        tiles[row.zone, row.resident_block, row.visitor_block].append(row)
+    return list(tiles.values())
+
+
+def test_a_label_that_fits_a_block_is_sent_once(spark):
+    rng = np.random.default_rng(3)
+    (tile,) = tiles_of(spark, [rng.permutation(400)[:30].tolist() for _ in range(60)], 400, block_rows=100)
+    assert sorted(row.node for row in tile) == list(range(60))
+
+
+def test_visitors_meet_each_resident_once_in_bounded_tiles(spark):
+    rng = np.random.default_rng(4)
+    cell_lists = [rng.permutation(400)[:3].tolist() for _ in range(400)] + [[7, 8, 399]] * 200
+    tiles = tiles_of(spark, cell_lists, 400, block_rows=20)
+    met = Counter(
+        (guest.node, host.node)
+        for tile in tiles
+        for guest in tile
+        for host in tile
+        if guest.visits and host.resides and host.cells[0] in guest.cells
+    )
+    due = [(guest, host) for guest in range(600) for host in range(600) if cell_lists[host][0] in cell_lists[guest]]
+    assert met == Counter(due) and max(map(len, tiles)) <= 70
+
+
 def test_odd_vectors_link_with_nothing(spark):
     linked = [(1, [1.0, 0.0], 7), (2, [1e300, 1e299], 7), (3, [1e-300], 7)]
     odd = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 0.0], [float("inf"), 0.0]]
