@@ -29,7 +29,7 @@ from cuadre.llm.tiles import block_count, every_block, own_block
 from cuadre.llm.workers import Columns, map_batches, map_small_groups
 from cuadre.operators.components import connected_components
 from cuadre.operators.joins import lookup
-from cuadre.sources.workspace import scratch_scope
+from cuadre.sources.workspace import discard, scratch_scope
 
 # A block is filled by the size of its documents' sets, counting a short document as this many shingles.
 LEAST_WEIGHT = 2048
@@ -61,7 +61,10 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(documents: DataFrame, scheme: MinHashScheme = MinHashScheme()) -> DataFrame:
     """The document with the least id of each group of `near_duplicate_groups`, with all its columns."""
-    surplus = near_duplicate_groups(documents, scheme).filter("NOT kept").select("doc_id")
+    groups = near_duplicate_groups(documents, scheme)
+    # As a table of their own the ids have a known size, so Spark shuffles the corpus only if they outgrow a broadcast.
+    surplus = save(groups.filter("NOT kept").select("doc_id"), "surplus")
+    discard(groups)
     rows = whole_documents(documents)
     return rows.join(surplus, rows["doc_id"] == surplus["doc_id"], "left_anti")
 
