@@ -71,6 +71,7 @@ class BlockIndex:
     A batch writes one part for each block that it adds to. A block that already has `parts_per_block` parts is
     rewritten as one on that occasion. Each batch publishes a directory of the live parts, whose size is bounded
     because block numbers wrap around at `blocks`. A repeated batch starts again from the directory before it.
+    Parts that a rewrite has replaced are freed one batch later, if this run wrote them.
     """
 
     spark: SparkSession
@@ -88,6 +89,9 @@ class BlockIndex:
     def add(self, rows: DataFrame, their_blocks: Collection[int], batch_id: int) -> None:
         """Store one batch's rows, which lie in exactly these blocks."""
         directory = self._directory(batch_id - 1)
+        older = self._directory(batch_id - 2)
+        for replaced in set(self._parts(older, older)) - set(self._parts(directory, older)):
+            files.remove_own(self.spark, replaced)
         crowded = [block for block in their_blocks if len(directory.get(block, ())) >= self.parts_per_block]
         written = self._read(directory, crowded).unionByName(rows).withColumn("block", self.block())
         with Publication(self.spark, self.path).replace(batch_id) as edition:
@@ -95,14 +99,18 @@ class BlockIndex:
             for block in their_blocks:
                 earlier = [] if block in crowded else directory.get(block, [])
                 directory[block] = [*earlier, edition.path.rpartition("/")[2]]
+                files.claim(self._parts(directory, [block])[-1])
             files.create(self.spark, f"{edition.path}/_directory", json.dumps(list(directory.items())).encode())
 
     def read(self, blocks: Collection[int], batch_id: int) -> DataFrame:
-        """The rows of these blocks as of a batch."""
+        """The rows of these blocks as of the latest batch or the one before it."""
         return self._read(self._directory(batch_id), blocks)
 
+    def _parts(self, directory: dict[int, list[str]], blocks: Collection[int]) -> list[str]:
+        return [f"{self.path}/{name}/{CHANGES}/block={block}" for block in blocks for name in directory.get(block, ())]
+
     def _read(self, directory: dict[int, list[str]], blocks: Collection[int]) -> DataFrame:
-        parts = [f"{self.path}/{name}/{CHANGES}/block={block}" for block in blocks for name in directory.get(block, ())]
+        parts = self._parts(directory, blocks)
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*parts)
 
     def _directory(self, batch_id: int) -> dict[int, list[str]]:

@@ -56,7 +56,10 @@ class WorkOrderCosts(StreamJob):
         is_decided = F.col("posted").isNotNull()
         matching = Publication(self.spark, f"{self.folder}/matching")
         charges = arrivals.filter(~is_decided)
-        previous = next((edition for edition in matching.editions() if edition.number < batch_id), None)
+        earlier = (edition for edition in matching.editions() if edition.number < batch_id)
+        previous, spent = next(earlier, None), next(earlier, None)
+        if spent:
+            spent.remove_if_own()
         if previous:
             charges = charges.unionByName(previous.read("matched", f"{_CHARGES}, {_DECISION}").filter(~is_decided))
         new_reports = arrivals.filter(is_decided).select("codigo", "posted", "last_report")

@@ -133,6 +133,15 @@ def test_an_index_compacts_only_the_blocks_that_a_batch_adds_to(spark, output):
     assert index.read([0], 3).inputFiles() == untouched and len(index.read([1], 3).inputFiles()) == 2
 
 
+def test_an_index_frees_replaced_parts_once_no_batch_can_need_them(spark, output):
+    index, stored_parts = BlockIndex(spark, output, "id bigint", "id", parts_per_block=2), []
+    for batch_id in range(6):
+        index.add(spark.range(batch_id, batch_id + 1), [0], batch_id)
+        stored_parts.append(len(list(Path(output).rglob("block=0"))))
+        assert sorted(values(index.read([0], batch_id - 1), "id")) == list(range(batch_id))
+    assert stored_parts == [1, 2, 3, 2, 3, 2]
+
+
 def test_costs_with_lines_before_and_after_their_report(spark, arrivals, output):
     def catch_up():
         costs = jobs.stream_work_order_costs(spark, arrivals.path, output)
