@@ -14,7 +14,7 @@ from cuadre.llm.queries import is_held_out, packed_sequences
 from cuadre.llm.scratch import save
 from cuadre.llm.substring_dedup import remove_repeats
 from cuadre.llm.toxicity import drop_toxic, fit_toxicity_model
-from cuadre.sources.workspace import discard
+from cuadre.sources.workspace import discard, scratch_scope
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +57,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder and read again by the next."""
+    """Apply all stages to `documents`. Each result is written to the shared folder and read again by the next.
+
+    A stage's input and working tables are cleared once its result is written, so only the last result stays.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES):
-        earlier, docs = docs, save(stage(spark, docs, sf_dir), name)
+        with scratch_scope(spark) as keep:
+            earlier, docs = docs, keep(save(stage(spark, docs, sf_dir), name))
         if number:
             discard(earlier)
     return docs

@@ -69,6 +69,7 @@ def fit_toxicity_model(
     examples = save(texts.join(F.broadcast(drawn), "doc_id"), "examples")
     toxic, clean = totals(examples, F.sum("label"), F.sum(1 - F.col("label")))
     if not toxic:
+        discard(examples)
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -float(np.log(clean + 2)))
 
     features, in_toxic = _toxic_features(examples.filter("label = 1"), max_features)

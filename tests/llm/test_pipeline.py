@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 
 import corpus_pipeline
+from cuadre.sources import workspace
 from tests.llm.corpus import prose, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -43,5 +44,14 @@ def test_every_stage_takes_effect(spark, tmp_path, document_ids):
     assert packed == {doc_id: document_ids(text) for doc_id, text in final.items()}
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path, monkeypatch, document_ids):
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: str(tmp_path / "shared"))
+    text = prose(random.Random(1), 60)
+    packed = corpus_pipeline.run(spark, write_source(spark, tmp_path, [(1, text), (2, text)], []))
+    tables = {file.parent.name for file in (tmp_path / "shared").rglob("*.parquet")}
+    assert [name.rpartition("-")[0] for name in tables] == ["packing"]
+    assert packed.groupBy("doc_id").sum("length").collect() == [(1, len(document_ids(text)))]
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, [], [])).collect() == []
