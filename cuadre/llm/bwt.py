@@ -1,13 +1,14 @@
 """Burrows-Wheeler transforms of sets of strings, and their merge by interleave refinement.
 
-The interleave says, for each row of the merged transform, which shard it comes from. Each shard's rows are in order
-already, so it is found by merging and never by sorting again: the first pass interleaves the shards by their
-leading symbols, and every further pass refines the blocks of rows that still tie. See Holt and McMillan, "Merging of
-multi-string BWTs with applications" (2014), and Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap
-algorithm" (2017). Here a pass doubles the number of symbols compared, instead of adding one.
+Only a shard's own suffixes are ever sorted. The merge reads nothing but the shards' last columns. Its interleave says
+which shard row stands at each row of the merged transform. If that is right for the first h symbols of all suffixes,
+dealing the rows out by the symbol before them makes it right for h + 1 (Holt and McMillan, "Merging of multi-string
+BWTs with applications", 2014). The pass in which two neighbours stop tying is the length of their common prefix, and
+blocks of rows that cannot change are skipped (Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap
+algorithm", 2017).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ import numpy as np
 from cuadre.llm.arrays import changes, offsets_of
 
 _END = 0
-# A symbol is a byte plus 1, or the end mark. The first pass compares as many as fit into a 64-bit integer.
+# A symbol is a byte plus 1, or the end mark. Sorting begins with as many as fit into a 64-bit integer.
 _SYMBOL_BITS = 9
 _LEADING_SYMBOLS = 7
 
@@ -27,101 +28,131 @@ class Transform(NamedTuple):
     whole_rows: np.ndarray
     lengths: np.ndarray
 
+    def symbols(self) -> np.ndarray:
+        """The last column, with the end mark before each whole string."""
+        symbols = np.frombuffer(self.last_column, np.uint8) + np.uint16(1)
+        symbols[self.whole_rows] = _END
+        return symbols
+
+
+class MergedRows(NamedTuple):
+    """The rows of a merged transform.
+
+    `interleave` numbers each row's origin among all shards' rows laid end to end. `common_prefixes` counts the bytes
+    that its suffix shares with the one above. `positions` places the suffix in all strings laid end to end, each
+    followed by its end mark.
+    """
+
+    interleave: np.ndarray
+    common_prefixes: np.ndarray
+    positions: np.ndarray
+
 
 def transform(strings: Sequence[bytes]) -> Transform:
     """The transform of one shard. Each string has an end mark of its own, which sorts before all bytes."""
     lengths = np.array([len(string) for string in strings])
     text = np.insert(np.frombuffer(b"".join(strings), np.uint8) + np.uint16(1), np.cumsum(lengths), _END)
-    *_, (_, rows) = _refine(text, np.arange(len(text)), int(lengths.max()) + 1, presorted=False)
     last_column = np.empty_like(text)
-    last_column[rows] = np.roll(text, 1)
+    last_column[_suffix_ranks(text)] = np.roll(text, 1)
     return Transform((last_column - 1).astype(np.uint8).tobytes(), np.flatnonzero(last_column == _END), lengths)
 
 
-class MergedTransform:
-    """The suffixes of several shards, ordered by their first `depth` bytes at least.
+def merge(shards: Sequence[Transform], depth: int) -> MergedRows:
+    """Interleave shards by the first `depth` bytes of their suffixes. Common prefixes are counted up to `depth`."""
+    columns = [shard.symbols() for shard in shards]
+    bases = offsets_of(list(map(len, columns)))
+    last_column = np.concatenate(columns)
+    longer = np.concatenate([_last_to_first(column) + base for column, base in zip(columns, bases)])
+    end_rows = np.concatenate([np.arange(len(shard.lengths)) + base for shard, base in zip(shards, bases)])
+    end_positions = np.cumsum(np.concatenate([shard.lengths for shard in shards]) + 1) - 1
+    positions = _locate(last_column, longer, end_rows, end_positions)
+    interleave, common_prefixes = _refine_interleave(last_column, longer, depth)
+    return MergedRows(interleave, common_prefixes, positions[interleave])
+
+
+def _last_to_first(last_column: np.ndarray) -> np.ndarray:
+    """For each row of a shard, the row of the suffix that is one symbol longer."""
+    longer = np.empty(len(last_column), np.int64)
+    longer[np.argsort(last_column, kind="stable")] = np.arange(len(last_column))
+    return longer
 
-    A suffix is named by its position in all strings laid end to end, each followed by its end mark.
-    """
 
-    def __init__(self, shards: Sequence[Transform], depth: int) -> None:
-        texts, orders = zip(*map(_invert, shards))
-        bases = offsets_of(list(map(len, texts)))
-        self.depth, self._text = depth, np.concatenate(texts)
-        self._by_shard = np.concatenate([order + base for order, base in zip(orders, bases)])
-        self._passes = list(_refine(self._text, self._by_shard, depth, presorted=True))
-        _, self.blocks = self._passes[-1]
-
-    def in_order(self, wanted: np.ndarray) -> np.ndarray:
-        """The positions at which `wanted` is true, as the finished interleave orders their suffixes."""
-        positions = self._by_shard[wanted[self._by_shard]]
-        return positions[np.argsort(self.blocks[positions], kind="stable")]
-
-    def common_prefixes(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """How many bytes, up to `depth`, pairs of different suffixes share: read off the passes in which they tied."""
-        shared = np.zeros(len(left), np.int64)
-        for compared, blocks in reversed(self._passes):
-            shared += compared * (blocks[left + shared] == blocks[right + shared])
-        for _ in range(_LEADING_SYMBOLS - 1):
-            following = self._text[left + shared]
-            shared += (following == self._text[right + shared]) & (following != _END)
-        return np.minimum(shared, self.depth)
-
-
-def _invert(shard: Transform) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's text and each row's position in it, by walking the last-to-first mapping back from every end."""
-    last_column = np.frombuffer(shard.last_column, np.uint8) + np.uint16(1)
-    last_column[shard.whole_rows] = _END
-    last_to_first = np.empty(len(last_column), np.int64)
-    last_to_first[np.argsort(last_column, kind="stable")] = np.arange(len(last_column))
-    order = np.empty_like(last_to_first)
-    rows, positions = np.arange(len(shard.lengths)), np.cumsum(shard.lengths + 1) - 1
+def _locate(last_column: np.ndarray, longer: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Each row's position, by walking back through every string from the row and place of its end mark."""
+    positions = np.empty_like(longer)
     while len(rows):
-        order[rows] = positions
+        positions[rows] = places
         inside = last_column[rows] != _END
-        rows, positions = last_to_first[rows[inside]], positions[inside] - 1
-    text = np.empty_like(last_column)
-    text[order - 1] = last_column
-    return text, order
+        rows, places = longer[rows[inside]], places[inside] - 1
+    return positions
+
+
+def _refine_interleave(last_column: np.ndarray, longer: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The interleave and the common prefixes. A block is a run of rows that tie so far, named by its first place.
+
+    The block of a prefix cW can only split one pass after that of W did. So each pass deals out just the rows of the
+    blocks that the last one split, and a long repeat costs nothing between the places where its copies differ.
+    """
+    by_symbol = np.argsort(last_column, kind="stable")
+    interleave, first_column = longer[by_symbol], last_column[by_symbol]
+    opens = changes(first_column) | (first_column == _END)
+    common_prefixes, blocks = np.where(opens, 0, depth), np.empty(len(longer), np.int32)
+    rows, places = interleave, np.arange(len(longer), dtype=np.int32)
+    for compared in range(1, depth):
+        if not len(rows):
+            break
+        blocks[rows] = sources = np.maximum.accumulate(places * opens)
+        symbols = last_column[rows]
+        dealt = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == _END) :]
+        rows = longer[rows[dealt]]
+        splitting, places, opens, parts = _split_blocks(blocks[rows], sources[dealt])
+        interleave[places] = rows = rows[splitting]
+        common_prefixes[places[parts]] = compared
+    return interleave, common_prefixes
+
+
+def _split_blocks(targets: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Of rows dealt in order to target blocks, those whose target receives rows of several source blocks.
+
+    Returns their indices, their new places, whether each opens a block now, and whether it did not do so before.
+    """
+    firsts = np.flatnonzero(changes(targets))
+    sizes = np.diff(firsts, append=len(targets))
+    splits = sources[firsts] != sources[firsts + sizes - 1]
+    firsts, sizes = firsts[splits], sizes[splits]
+    within = np.arange(sizes.sum()) - np.repeat(offsets_of(sizes)[:-1], sizes)
+    splitting = np.repeat(firsts, sizes) + within
+    opened, differs = within == 0, changes(sources[splitting])
+    return splitting, (targets[splitting] + within).astype(np.int32), opened | differs, differs & ~opened
+
+
+def _suffix_ranks(text: np.ndarray) -> np.ndarray:
+    """Each suffix's row in its shard. Suffixes that tie on h symbols are told apart by the rank h places further on."""
+    compared, (ranks, tied) = _LEADING_SYMBOLS, _leading_ranks(text)
+    while len(tied):
+        keys = ranks[tied].astype(np.int64) << 32 | ranks[compared:][tied]
+        order = np.argsort(keys)
+        keys, tied = keys[order], tied[order]
+        firsts = np.flatnonzero(changes(keys))
+        sizes, parents = np.diff(firsts, append=len(keys)), keys[firsts] >> 32
+        ranks[tied] = np.repeat(parents + firsts - np.maximum.accumulate(firsts * changes(parents)), sizes)
+        compared, tied = 2 * compared, tied[np.repeat(sizes > 1, sizes)]
+    return ranks
 
 
-def _first_pass(text: np.ndarray, suffixes: np.ndarray, presorted: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The blocks of suffixes with equal leading symbols, and the suffixes that are not alone in theirs."""
+def _leading_ranks(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each suffix's rank by its leading symbols, and the suffixes that share theirs."""
     padded, symbols, keys = np.pad(text, (0, _LEADING_SYMBOLS)), text, text.astype(np.int64)
     for ahead in range(1, _LEADING_SYMBOLS):
         symbols = padded[ahead : ahead + len(text)] * (symbols != _END)
         keys <<= _SYMBOL_BITS
         keys |= symbols
-    order = suffixes[np.argsort(keys[suffixes], kind="stable" if presorted else "quicksort")]
+    order = np.argsort(keys)
     # Suffixes that end this early never tie: their end marks put them in the order of their strings.
     ended = symbols[order] == _END
     short = np.sort(order[ended])
     order[ended] = short[np.argsort(keys[short], kind="stable")]
     opens = np.append(changes(keys[order]) | ended, True)
-    blocks, is_alone = np.empty(len(text), np.int32), np.empty(len(text), bool)
-    blocks[order] = np.maximum.accumulate(np.arange(len(text), dtype=np.int32) * opens[:-1])
-    is_alone[order] = opens[:-1] & opens[1:]
-    return blocks, suffixes[~is_alone[suffixes]]
-
-
-def _refine(text: np.ndarray, suffixes: np.ndarray, depth: int, presorted: bool) -> Iterator[tuple[int, np.ndarray]]:
-    """After each pass, the number of symbols compared and each suffix's block: the first row of those it ties with.
-
-    Suffixes that tie on h symbols are told apart by the block of the suffix up to h places further on. If `suffixes`
-    lists one sorted shard after another, their keys form one ascending run per shard, and the stable sort merely
-    merges these runs. A suffix that is alone in its block takes no part in later passes.
-    """
-    compared, (blocks, tied) = _LEADING_SYMBOLS, _first_pass(text, suffixes, presorted)
-    yield compared, blocks
-    while compared < depth and len(tied):
-        step = min(compared, depth - compared)
-        keys = blocks[tied].astype(np.int64) << 32 | blocks[step:][tied]
-        interleave = np.argsort(keys, kind="stable" if presorted else "quicksort")
-        keys = keys[interleave]
-        firsts = np.flatnonzero(changes(keys))
-        sizes, parents = np.diff(firsts, append=len(keys)), keys[firsts] >> 32
-        parent_firsts = np.maximum.accumulate(firsts * changes(parents))
-        compared, blocks = compared + step, blocks.copy()
-        blocks[tied[interleave]] = np.repeat(parents + firsts - parent_firsts, sizes)
-        tied = np.delete(tied, interleave[firsts[sizes == 1]])
-        yield compared, blocks
+    ranks = np.empty(len(text), np.int32)
+    ranks[order] = np.maximum.accumulate(np.arange(len(text), dtype=np.int32) * opens[:-1])
+    return ranks, order[~(opens[:-1] & opens[1:])]

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm.arrays import nest, numbers, offsets_of, unnest
-from cuadre.llm.bwt import MergedTransform, Transform, transform
+from cuadre.llm.bwt import Transform, merge, transform
 from cuadre.llm.inputs import document_texts, whole_documents
 from cuadre.llm.minimizers import anchor_runs
 from cuadre.llm.scratch import save, totals
@@ -165,7 +165,7 @@ def _transform_shard(pieces: pa.RecordBatch) -> Columns:
 
 def _earliest_of_intervals(shards: pa.RecordBatch, length: int) -> Columns:
     parts = zip(shards["bwt"].to_pylist(), *numbers(shards, "whole_rows", "lengths"))
-    merged = MergedTransform([Transform(*part) for part in parts], length)
+    merged = merge([Transform(*part) for part in parts], length)
     lengths, doc_ids, starts = (unnest(shards[name])[0] for name in ("lengths", "doc_ids", "starts"))
     begins, windows = offsets_of(lengths + 1), lengths - length + 1
 
@@ -176,9 +176,10 @@ def _earliest_of_intervals(shards: pa.RecordBatch, length: int) -> Columns:
     seniority = np.full(begins[-1], -1)
     seniority[begins[pieces] + within] = np.arange(len(pieces))
 
-    suffixes = merged.in_order(seniority >= 0)
-    opens_interval = np.append(True, merged.common_prefixes(suffixes[:-1], suffixes[1:]) < length)
-    earliest = np.sort(np.minimum.reduceat(seniority[suffixes], np.flatnonzero(opens_interval)))
+    by_row = seniority[merged.positions]
+    is_window = by_row >= 0
+    opens_interval = merged.common_prefixes[is_window] < length
+    earliest = np.sort(np.minimum.reduceat(by_row[is_window], np.flatnonzero(opens_interval)))
 
     opens_run = np.flatnonzero((np.diff(earliest, prepend=-2) > 1) | (within[earliest] == 0))
     first = earliest[opens_run]

@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from cuadre.llm.bwt import MergedTransform, transform
+from cuadre.llm.bwt import merge, transform
 from cuadre.llm.minimizers import anchor_runs
 from cuadre.llm.queries import repeated_substrings
 from cuadre.llm.substring_dedup import deduplicate_bytes, remove_repeats
@@ -40,11 +40,21 @@ def test_merging_orders_all_suffixes_and_knows_their_common_prefixes(depth):
     rng = random.Random(depth)
     shards = [[bytes(rng.choices(b"\0\0\0\xff", k=rng.randint(0, 30))) for _ in range(20)] for _ in range(3)]
     suffixes = [string[at:][:depth] for shard in shards for string in shard for at in range(len(string) + 1)]
-    merged = MergedTransform([transform(shard) for shard in shards], depth)
-    order = merged.in_order(np.ones(len(suffixes), bool))
-    assert [suffixes[position] for position in order] == sorted(suffixes)
+    merged = merge([transform(shard) for shard in shards], depth)
+    assert [suffixes[position] for position in merged.positions] == sorted(suffixes)
     shared = [len(os.path.commonprefix(pair)) for pair in pairwise(sorted(suffixes))]
-    assert merged.common_prefixes(order[:-1], order[1:]).tolist() == shared
+    assert merged.common_prefixes.tolist() == [0, *shared]
+
+
+@pytest.mark.parametrize("alphabet", [b"a", b"ab", bytes(range(256))], ids=len)
+def test_the_interleaved_shards_are_the_transform_of_all_their_strings(alphabet):
+    rng = random.Random(0)
+    for _ in range(100):
+        sizes = rng.choices(range(1, 5), k=rng.randint(1, 4))
+        shards = [[bytes(rng.choices(alphabet, k=rng.randint(0, 20))) for _ in range(size)] for size in sizes]
+        parts, whole = list(map(transform, shards)), transform([string for shard in shards for string in shard])
+        last_columns = np.concatenate([part.symbols() for part in parts])
+        assert np.array_equal(last_columns[merge(parts, depth=21).interleave], whole.symbols())
 
 
 def test_equal_windows_have_equal_anchors_and_runs_cover_all_windows():
