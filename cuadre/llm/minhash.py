@@ -9,7 +9,9 @@ The result is that of checking all pairs of every bucket, but pairs are never li
 1. Documents with equal sets are reduced to one.
 2. Each document is compared with the first documents of its buckets. That joins a large group of near copies in
    linear time.
-3. In buckets that still span several components, all pairs from different components are compared, in tiles of two
+3. A passage that very many unrelated documents share crowds them into the same buckets. Those with too many shingles
+   of their own to link with any other of that crowd leave these buckets, which also takes linear time.
+4. In buckets that still span several components, all pairs from different components are compared, in tiles of two
    bounded blocks. Pairs within a bucket's largest component are not even visited.
 """
 
@@ -85,7 +87,9 @@ def _components(distinct: DataFrame, texts: DataFrame, scheme: MinHashScheme, bl
     texts = save(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "member-texts")
     star_links = save(_confirm(_stars(members, distinct, scheme, block_weight), texts, scheme), "star-links")
     components = connected_components(star_links)
-    suspects = save(_suspects(_open_tiles(members, distinct, components, block_weight), scheme), "suspects")
+    labelled = save(_with_component(distinct.drop("digest"), components), "labelled-sets")
+    unsettled = _unsettled_members(members.drop("first"), labelled, texts, scheme, block_weight)
+    suspects = save(_suspects(_open_tiles(unsettled, labelled, block_weight), scheme), "suspects")
     if suspects.isEmpty():
         return components
     known = components.select(F.col("node").alias("high"), F.col("component").alias("low"))
@@ -146,16 +150,11 @@ def _stars(members: DataFrame, distinct: DataFrame, scheme: MinHashScheme, block
     return tiled.distinct().withColumn("component", F.col("doc_id"))
 
 
-def _open_tiles(members: DataFrame, distinct: DataFrame, components: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles that cover every pair of a bucket except those within its largest component.
-
-    The blocks of the other documents come first, then those of the largest component. Tile (i, j) joins block i of the
-    others with any block j from i on.
-    """
-    labelled = save(_with_component(distinct.drop("digest"), components), "labelled-sets")
-    labelled_members = members.drop("first").join(labelled.drop("signature"), "doc_id")
-    buckets = (
-        labelled_members.groupBy("key", "component")
+def _open_buckets(members: DataFrame, labelled: DataFrame, block_weight: int) -> DataFrame:
+    """The buckets that span several components: the `largest` one, and how many blocks it and the others fill."""
+    return (
+        members.join(labelled.drop("signature"), "doc_id")
+        .groupBy("key", "component")
         .agg(F.sum(_weight()).alias("weight"))
         .groupBy("key")
         .agg(F.max(F.struct("weight", "component")).alias("largest"), F.sum("weight").alias("weight"))
@@ -167,10 +166,50 @@ def _open_tiles(members: DataFrame, distinct: DataFrame, components: DataFrame,
             block_count(F.col("weight") - F.col("largest.weight"), block_weight).alias("other_blocks"),
         )
     )
+
+
+def _unsettled_members(
+    members: DataFrame, labelled: DataFrame, texts: DataFrame, scheme: MinHashScheme, block_weight: int
+) -> DataFrame:
+    """The rows of `members` whose document may yet link with one of another component in that bucket."""
+    buckets = _open_buckets(members, labelled, block_weight).select("key", (F.col("other_blocks") > 1).alias("crowded"))
+    still_open = save(lookup(members, buckets, "key", "inner"), "open-members")
+    crowd, others = (still_open.filter(F.col("crowded") == crowded).drop("crowded") for crowded in (True, False))
+    if crowd.isEmpty():
+        return others
+    in_crowd = save(labelled.select("doc_id", "component").join(crowd, "doc_id", "left_semi"), "crowd")
+    linkable = _mostly_shared(texts.join(in_crowd, "doc_id"), scheme)
+    return others.unionByName(crowd.join(linkable, "doc_id", "left_semi"))
+
+
+def _mostly_shared(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """The ids of the texts of whose shingles other components hold `min_percent` or more. No other text can link."""
+
+    def list_shingles(batch: pa.RecordBatch) -> Columns:
+        sets = [scheme.shingles(text) for text in batch["text"].cast(pa.binary()).to_pylist()]
+        owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+        return np.concatenate(sets).view(np.int64), batch["doc_id"].take(owners), batch["component"].take(owners)
+
+    shingles = save(map_batches(texts, list_shingles, "shingle long, doc_id long, component long"), "crowd-shingles")
+    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
+    shared = save(spread.filter("shared"), "shared-shingles")
+    enough = 100 * F.count("shared") >= scheme.min_percent * F.count("*")
+    judged = lookup(shingles.drop("component"), shared, "shingle").groupBy("doc_id").agg(enough.alias("enough"))
+    linkable = save(judged.filter("enough").select("doc_id"), "linkable")
+    discard(shingles, shared)
+    return linkable
+
+
+def _open_tiles(members: DataFrame, labelled: DataFrame, block_weight: int) -> DataFrame:
+    """Tiles that cover every pair of a bucket except those within its largest component.
+
+    The blocks of the other documents come first, then those of the largest component. Tile (i, j) joins block i of the
+    others with any block j from i on.
+    """
     in_largest, others, largest = F.col("component") == F.col("largest"), F.col("other_blocks"), F.col("largest_blocks")
     block = F.when(in_largest, others + own_block("doc_id", largest)).otherwise(own_block("doc_id", others))
     placed = (
-        lookup(members.drop("first"), buckets, "key", "inner")
+        lookup(members, _open_buckets(members, labelled, block_weight), "key", "inner")
         .join(labelled, "doc_id")
         .withColumn("block", block)
         .withColumn("partner", every_block(F.when(in_largest, others).otherwise(others + largest)))

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from cuadre.llm import minhash
 from cuadre.llm.minhash import drop_near_duplicates, near_duplicate_groups
 from cuadre.llm.queries import minhash_near_duplicates
 from cuadre.llm.signatures import MinHashScheme
@@ -48,6 +49,33 @@ def test_crowds_around_the_threshold_chains_and_odd_rows(spark, block_documents)
     assert sorted(found.collect()) == brute_force(texts)
 
 
+def test_documents_that_only_share_a_passage_are_not_compared_pairwise(spark, monkeypatch):
+    rng, tiled_rows, compare = random.Random(0), [], minhash._suspects
+    passage = prose(rng, 64)
+    texts = [f"{passage} {prose(rng, 25)}" for _ in range(300)]
+    # Ten words of their own leave two of these with a similarity of exactly 75%.
+    texts += [f"{passage} {prose(rng, words)}" for words in (10, 10, 11, 11)]
+    texts = dict(enumerate(texts))
+
+    def count_and_compare(tiles, scheme):
+        tiled_rows.append(tiles.count())
+        return compare(tiles, scheme)
+
+    monkeypatch.setattr(minhash, "_suspects", count_and_compare)
+    found = sorted(near_duplicate_groups(documents_of(spark, texts.items()), block_documents=4).collect())
+    assert found == brute_force(texts) and [row.doc_id for row in found if not row.kept] == [301]
+    assert tiled_rows[0] < 2 * len(texts)
+
+
+def test_a_text_stays_in_a_crowd_if_other_components_hold_just_enough_of_it(spark):
+    rng = random.Random(1)
+    passage, own = prose(rng, 64), prose(rng, 40)
+    rows = [(1, 1, passage), (2, 2, f"{passage} {prose(rng, 20)}"), (3, 3, f"{passage} {prose(rng, 21)}")]
+    rows += [(4, 4, f"{passage} {own}"), (5, 4, f"{passage} {own} more")]
+    texts = spark.createDataFrame(rows, "doc_id long, component long, text string")
+    assert sorted(minhash._mostly_shared(texts, MinHashScheme()).collect()) == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("scheme", [MinHashScheme(), MinHashScheme(chunks=8, chunk_symbols=7, chunk_errors=2)])
 def test_signatures_within_the_radius_always_share_a_key(scheme):
     rng = np.random.default_rng(0)
