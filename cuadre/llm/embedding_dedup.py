@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.arrays import changes, find_sorted, nest, numbers, unite
+from cuadre.llm.arrays import changes, find_sorted, nest, numbers, unite, unnest
 from cuadre.llm.inputs import one_per_id
 from cuadre.llm.multi_index import MultiIndex
 from cuadre.llm.scratch import bounded_sample, save, totals
@@ -155,8 +155,7 @@ def tile_vectors(indexed: DataFrame, grid_cells: int, block_rows: int) -> DataFr
     """
     zone_count = F.least(block_count(F.count("*") / ZONE_FILL, block_rows), F.lit(grid_cells)).cast("long")
     zoned = lookup(indexed, save(indexed.groupBy("label").agg(zone_count.alias("zones")), "zones"), "label", "inner")
-    zones = F.transform("cells", lambda cell: F.floor(cell * F.col("zones") / grid_cells))
-    stays, at_home = zoned.select("*", F.posexplode(F.array_distinct(zones)).alias("stay", "zone")), F.col("stay") == 0
+    stays, at_home = _stays(zoned, grid_cells), F.col("at_home")
     sizes = stays.groupBy("label", "zone").agg(
         block_count(F.count_if(at_home), block_rows).alias("resident_blocks"),
         block_count(F.count("*"), block_rows).alias("visitor_blocks"),
@@ -181,6 +180,33 @@ def tile_vectors(indexed: DataFrame, grid_cells: int, block_rows: int) -> DataFr
     )
 
 
+def _stays(zoned: DataFrame, grid_cells: int) -> DataFrame:
+    """Each vector once per `zone` it visits. Unless it is `at_home`, its `cells` are just its home and those there.
+
+    A whole list in every zone would grow with the square of the number of visits.
+    """
+
+    def zone_of(cell: Column) -> Column:
+        return F.floor(cell * F.col("zones") / grid_cells)
+
+    route, turns, home = F.col("route"), F.col("turns"), F.col("cells")[0]
+
+    def stay(first: Column, number: Column) -> Column:
+        zone, visited = zone_of(route[first]), F.slice(route, first + 1, turns[number + 1] - first)
+        at_home = zone == zone_of(home)
+        cells = F.when(at_home, F.col("cells")).otherwise(F.concat(F.array(home), visited))
+        return F.struct(zone.alias("zone"), at_home.alias("at_home"), cells.alias("cells"))
+
+    def changes_zone(place: Column) -> Column:
+        return ~zone_of(F.get(route, place)).eqNullSafe(zone_of(F.get(route, place - 1)))
+
+    return (
+        zoned.withColumn("route", F.sort_array("cells"))
+        .withColumn("turns", F.filter(F.sequence(F.lit(0), F.size(route)), changes_zone))
+        .select(*zoned.drop("cells").columns, F.inline(F.transform(F.slice(turns, 1, F.size(turns) - 1), stay)))
+    )
+
+
 def _links_in_tile(tile: pa.RecordBatch, min_cosine: float) -> Columns:
     """For the vectors that link here: their node, the number of vectors linked, and the least node joined to them.
 
@@ -189,8 +215,9 @@ def _links_in_tile(tile: pa.RecordBatch, min_cosine: float) -> Columns:
     nodes, copies, resides, visits = numbers(tile, "node", "copies", "resides", "visits")
     units, size = unit_rows(as_matrix(tile["embedding"])), tile.num_rows
     # An entry of the inverted lists is cell x size + row, so that one sorted array holds the lists of all cells.
-    list_starts = as_matrix(tile["cells"]).astype(np.int64) * size
-    homes, entries = list_starts[:, 0], np.sort(list_starts + np.arange(size)[:, None], axis=None)
+    cells, offsets = unnest(tile["cells"])
+    list_starts = cells.astype(np.int64) * size
+    homes, entries = list_starts[offsets[:-1]], np.sort(list_starts + np.repeat(np.arange(size), np.diff(offsets)))
     by_home = np.flatnonzero(resides)[np.argsort(homes[resides])]
     links, roots = np.zeros(size, np.int64), np.arange(size)
     for residents in np.split(by_home, np.flatnonzero(changes(homes[by_home])))[1:]:

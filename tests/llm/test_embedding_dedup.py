@@ -92,6 +92,19 @@ def test_visitors_meet_each_resident_once_in_bounded_tiles(spark):
     assert met == Counter(due) and max(map(len, tiles)) <= 70
 
 
+def test_a_visitor_takes_only_its_home_and_a_zones_own_cells_there(spark):
+    rng = np.random.default_rng(5)
+    cell_lists = [rng.permutation(400)[:100].tolist() for _ in range(300)]
+    sent = defaultdict(dict)
+    for tile in tiles_of(spark, cell_lists, 400, block_rows=20):
+        for row in tile:
+            sent[row.node][row.zone] = row.cells
+    for node, (home, *others) in enumerate(cell_lists):
+        zones = {cell // 20 for cell in others}
+        abroad = {zone: [home, *sorted(cell for cell in others if cell // 20 == zone)] for zone in zones}
+        assert sent[node] == abroad | {home // 20: [home, *others]}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     linked = [(1, [1.0, 0.0], 7), (2, [1e300, 1e299], 7), (3, [1e-300], 7)]
     odd = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 0.0], [float("inf"), 0.0]]
