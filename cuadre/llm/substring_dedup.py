@@ -4,8 +4,8 @@ A window is a string of `length` bytes within one document. It is a repeat if it
 
 1. Equal windows share an anchor (see `minimizers`), so the suffixes can be split into buckets by anchor, and no
    repeat crosses buckets. Runs of windows whose anchor occurs nowhere else cannot repeat and need no index.
-2. The other runs are cut out of their texts as pieces. Identical pieces are reduced to the earliest,
-   every bucket's pieces are dealt to shards, and each shard gets its transform.
+2. The other runs are cut out of their texts as pieces, and identical pieces are reduced to the earliest. Those whose
+   anchor still occurs more than once are dealt to the shards of its bucket, and each shard gets its transform.
 3. A bucket's transforms are merged (see `bwt`). Neighbouring suffixes whose common prefix reaches `length` form an
    interval of equal windows. The earliest window of each interval stays, and all other windows of step 2 are repeats.
 
@@ -50,16 +50,16 @@ def repeated_spans(
     suspected, cleared, scratch = [], [], []
     for gram, is_crowded in (math.ceil(length / 3), F.col("sharers") > crowded_runs), (length, F.lit(False)):
         runs = _shared_runs(texts, length, gram)
-        pieces = _distinct_pieces(texts, runs.withColumn("crowded", is_crowded), length)
-        size, crowded = totals(pieces, F.sum("size"), F.count_if("crowded"))
-        earliest = _earliest_windows(pieces.filter("NOT crowded"), length, buckets=size // bucket_bytes + 1)
-        handed_on = pieces.filter("crowded").withColumn("windows", F.col("size") - length + 1)
+        pieces = _distinct_pieces(texts, runs, length)
+        indexed, handed_on = F.col("contested") & ~is_crowded, F.col("contested") & is_crowded
+        size, crowded = totals(pieces, F.sum(F.when(indexed, F.col("size"))), F.count_if(handed_on))
+        earliest = _earliest_windows(pieces.filter(indexed), length, buckets=size // bucket_bytes + 1)
         suspected.append(runs)
-        cleared += [earliest, handed_on]
+        cleared += [earliest, pieces.filter(~indexed).withColumn("windows", F.col("size") - length + 1)]
         scratch += [runs, pieces, earliest]
         if not crowded:
             break
-        texts = handed_on.select("doc_id", F.col("start").alias("base"), "data")
+        texts = pieces.filter(handed_on).select("doc_id", F.col("start").alias("base"), "data")
 
     spans = save(_covered_spans(suspected, cleared, length), "repeated-spans")
     discard(*scratch)
@@ -119,23 +119,29 @@ def _shared_runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
 
 
 def _distinct_pieces(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """The bytes (`data`, `size`) of the runs. Of identical pieces, only the earliest can hold an earliest window."""
+    """The bytes (`data`, `size`) of the runs. Of identical pieces, only the earliest can hold an earliest window.
+
+    A piece is `contested` if its anchor occurs in a different piece too, or twice in itself.
+    """
 
     def cut_pieces(batch: pa.RecordBatch) -> Columns:
-        anchors, crowded, starts, windows = batch["runs"].flatten().flatten()
+        anchors, sharers, starts, windows = batch["runs"].flatten().flatten()
         owners, sources = batch["runs"].value_parent_indices(), batch["data"].to_pylist()
         begins = starts.to_numpy() - batch["base"].take(owners).to_numpy()
         bounds = zip(owners.to_numpy().tolist(), begins.tolist(), (begins + windows.to_numpy() + length - 1).tolist())
         pieces = [sources[row][begin:end] for row, begin, end in bounds]
-        return anchors, crowded, batch["doc_id"].take(owners), starts, pieces
+        return anchors, sharers, batch["doc_id"].take(owners), starts, pieces
 
-    run = F.struct("anchor", "crowded", "start", "windows")
+    run = F.struct("anchor", "sharers", "start", "windows")
     per_text = runs.groupBy("doc_id", "base").agg(F.collect_list(run).alias("runs"))
-    schema = "anchor long, crowded boolean, doc_id long, start int, data binary"
+    schema = "anchor long, sharers long, doc_id long, start int, data binary"
     # Neighbouring pieces overlap, so they take little room as a table, which frees the shuffle of the texts early.
     pieces = save(map_batches(texts.join(per_text, ["doc_id", "base"]), cut_pieces, schema), "pieces")
-    earliest = pieces.groupBy("anchor", "crowded", "data").agg(F.min(F.struct("doc_id", "start")).alias("at"))
-    distinct = save(earliest.select("anchor", "crowded", "at.*", "data", F.length("data").alias("size")), "pieces")
+    earliest = pieces.groupBy("anchor", "sharers", "data").agg(
+        F.min(F.struct("doc_id", "start")).alias("at"), (F.count("*") < F.col("sharers")).alias("contested")
+    )
+    size = F.length("data").alias("size")
+    distinct = save(earliest.select("anchor", "sharers", "contested", "at.*", "data", size), "pieces")
     discard(pieces)
     return distinct
 
