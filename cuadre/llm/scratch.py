@@ -1,22 +1,9 @@
 """Intermediate tables of the corpus operators, which are too large to leave their shuffle files behind."""
 
-from contextlib import AbstractContextManager
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.session import temporary_settings
-from cuadre.sources.workspace import materialize
-
-_SPARING_DISK = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
-
-
-def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, Spark frees an action's shuffle files as soon as the action ends."""
-    return temporary_settings(spark, _SPARING_DISK)
+from cuadre.sources.workspace import materialize, sparing_disk
 
 
 def save(rows: DataFrame, purpose: str) -> DataFrame:

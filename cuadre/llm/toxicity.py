@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from cuadre.llm.arrays import find_sorted
 from cuadre.llm.ftrl import Ftrl, probability
 from cuadre.llm.inputs import document_texts, one_per_id
-from cuadre.llm.scratch import bounded_sample, most_frequent, save, sparing_disk, totals
+from cuadre.llm.scratch import bounded_sample, most_frequent, save, totals
 from cuadre.llm.text_features import is_pair, text_features
 from cuadre.llm.workers import Batches, Columns, map_batches, map_partitions, prepare_workers
-from cuadre.sources.workspace import discard
+from cuadre.sources.workspace import discard, sparing_disk
 
 MIN_PAIR_EXAMPLES = 3
 MIN_LOG_RATIO = 1.0

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from cuadre.llm import storage
 from cuadre.llm.inputs import one_per_id
-from cuadre.llm.scratch import sparing_disk
 from cuadre.llm.warc_records import Gap, Record, SalvageReader, base32_sha1, format_record
 from cuadre.llm.workers import BATCH_BYTES, Batches, Columns, map_partitions
 from cuadre.operators.joins import lookup
 from cuadre.sources import files
+from cuadre.sources.workspace import sparing_disk
 
 # The WARC 1.1 profile of a revisit whose payload equals an earlier record's.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
