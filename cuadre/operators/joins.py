@@ -103,3 +103,12 @@ def with_new_key(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
 def mark_selected(rows: DataFrame, selected: DataFrame, key: str, mark: str) -> DataFrame:
     """All rows, with column `mark` as 1 where the key is among the selected ones and null elsewhere."""
     return lookup(rows, selected.select(key).distinct().withColumn(mark, F.lit(1)), key)
+
+
+def merged_unless_small(table: DataFrame) -> DataFrame:
+    """The table, marked for a sort-merge join unless it fits a broadcast with all its columns.
+
+    Spark judges a table by the share of its files that the joined columns seem to take. Millions of keys pass for a few
+    megabytes that way, and then take hundreds as a hash table that cannot spill.
+    """
+    return table if _fits_a_broadcast(table) else table.hint("merge")

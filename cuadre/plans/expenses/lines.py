@@ -7,7 +7,7 @@ from cuadre.functions.dates import day_of, month_name
 from cuadre.functions.documents import area_of, cost_object, line_amount
 from cuadre.functions.money import money, or_zero, total, whole_pesos
 from cuadre.functions.text import id_number
-from cuadre.operators.joins import lookup, with_details
+from cuadre.operators.joins import lookup, merged_unless_small, with_details
 from cuadre.operators.ordering import descending, sort_rows
 from cuadre.sources.reports import TYPED_ID, Report
 from cuadre.sources.schemas import KNOWN_ORDERS, LINES, REPORTS
@@ -44,7 +44,8 @@ EXPENSE_LINES = Report(
 
 def reported_lines(lines: DataFrame, reports: DataFrame) -> DataFrame:
     """Each line that has a report, with the report's columns. `centrocosto` is the line's own."""
-    joined = lookup(lines.withColumnRenamed("legalizacion", "codigo"), reports.drop("centrocosto"), "codigo", "inner")
+    headers = merged_unless_small(reports).drop("centrocosto")
+    joined = lookup(lines.withColumnRenamed("legalizacion", "codigo"), headers, "codigo", "inner")
     return joined.withColumn("legalizacion", F.col("codigo"))
 
 

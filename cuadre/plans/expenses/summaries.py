@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.dates import SPANISH_MONTHS, first_of_month, month_name
@@ -114,15 +114,24 @@ def cost_center_subtotals(spark: SparkSession, source: str) -> DataFrame:
         F.sum("valorsinfactura").alias("without_invoice"),
     )
     posted = reported_lines(per_report, reports.filter(has_status(POSTED)))
+    # A report counts in one row of each centre and in one row of all, so the rollup need not remember the reports.
+    of_report = Window.partitionBy("codigo").orderBy("centrocosto")
+    place = F.row_number().over(of_report)
+    marked = posted.withColumns({"opens_center": place == F.rank().over(of_report), "opens_report": place == 1})
     # A rollup of no rows has no grand total, so one row of nulls goes in, and the groups of it alone come out.
-    padded = posted.unionByName(spark.range(1, numPartitions=1), allowMissingColumns=True)
+    padded = marked.unionByName(spark.range(1, numPartitions=1), allowMissingColumns=True)
     tier = F.when(F.grouping_id() == 0, "subcenter").when(F.grouping_id() == 1, "center").otherwise("all")
+    report_count = (
+        F.when(F.grouping_id() == 0, F.count("codigo"))
+        .when(F.grouping_id() == 1, F.count_if("opens_center"))
+        .otherwise(F.count_if("opens_report"))
+    )
     return (
         padded.rollup("centrocosto", "subcentrocosto")
         .agg(
             tier.alias("tier"),
             or_zero(F.sum("line_count")).alias("line_count"),
-            F.count_distinct("codigo").alias("reports"),
+            report_count.alias("reports"),
             total("with_invoice").alias("with_invoice"),
             total("without_invoice").alias("without_invoice"),
         )

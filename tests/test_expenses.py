@@ -1,8 +1,11 @@
 """Expense listings and accounting loads on hand-worked cases."""
 
 from decimal import Decimal
+from pathlib import Path
 
 from cuadre.plans.expenses import dataloads, lines, summaries
+from cuadre.session import temporary_settings
+from tests.shuffles import largest_shuffle
 from tests.tables import line, published, report, values
 
 
@@ -74,3 +77,23 @@ def test_months_trends_and_thresholds(spark, source_of):
     trend = summaries.expense_report_trend(spark, source, today="2026-01-20")
     assert values(trend, "reports", "reports_change", "amount_change") == [(0, -1, -10), (0, 0, 0), (1, 1, 10)]
     assert values(summaries.reports_over_threshold(spark, source, threshold=Decimal(50)), "codigo") == [2]
+
+
+def test_subtotals_do_not_carry_each_report_through_every_tier(spark, source_of):
+    places = [("X", "1"), ("X", "2"), (None, "1"), (None, None)]
+    source = source_of(
+        legalizacion=[report(number) for number in range(100)],
+        linealegalizacion=[line(n, 1, centrocosto=c, subcentrocosto=s) for n in range(100) for c, s in places],
+    )
+    subtotals = summaries.cost_center_subtotals(spark, source)
+    counts = sorted((row.tier, row.line_count, row.reports) for row in subtotals.collect())
+    assert counts == [("all", 400, 100), *[("center", 200, 100)] * 2, *[("subcenter", 100, 100)] * 4]
+    assert largest_shuffle(subtotals) <= 400
+
+
+def test_reports_beyond_the_broadcast_limit_are_not_broadcast_for_their_keys(spark, source_of, capsys):
+    source = source_of(legalizacion=[report(number) for number in range(100)], linealegalizacion=[line(1)])
+    limit = Path(source, "legalizacion.parquet").stat().st_size // 2
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+        lines.read_reported_lines(spark, source).select("codigo", "categoria").explain()
+    assert "Broadcast" not in capsys.readouterr().out
