@@ -10,12 +10,13 @@ from cuadre.functions.documents import POSTED, amount_if, area_of, has_status, l
 from cuadre.functions.money import money, or_zero, total
 from cuadre.functions.text import label, trimmed_key
 from cuadre.operators.filters import within_days
-from cuadre.operators.joins import lookup
-from cuadre.operators.ordering import ascending, descending, top_per_key
+from cuadre.operators.joins import lookup, sift
+from cuadre.operators.ordering import ascending, descending, leading_magnitudes, magnitude, top_per_key
 from cuadre.parameters import TODAY, Day, month_start, parse_day
 from cuadre.plans.expenses.lines import read_reported_lines, reported_lines, totals_per_report
 from cuadre.sources.schemas import LINES, ORDER_MASTER, REPORTS
 from cuadre.sources.tables import read_table, read_tables
+from cuadre.sources.workspace import materialize
 
 
 def reports_per_month(spark: SparkSession, source: str, *, chronological: bool = False) -> DataFrame:
@@ -72,15 +73,18 @@ def reports_over_threshold(spark: SparkSession, source: str, *, threshold: Decim
 def top_expenses_by_category(spark: SparkSession, source: str, *, count: int = 5) -> DataFrame:
     """The highest expense lines of each category, beside the category's total.
 
-    The ranking and the totals need the same three columns, so they share the join's shuffles.
+    The pass that takes the totals also counts the lines of each magnitude, so only the few highest are sorted.
     """
-    lines = read_reported_lines(spark, source).select(
-        label("categoria").alias("categoria"), "codigo", line_amount().alias("amount")
-    )
-    reports = read_table(spark, source, REPORTS).withColumnRenamed("codigolegalizacion", "radicado")
-    highest = top_per_key(lines, ["categoria"], [*descending("amount"), *ascending("codigo")], count)
-    totals = lines.groupBy("categoria").agg(total("amount").alias("category_total"))
-    return lookup(highest.join(reports, "codigo"), totals, "categoria", "inner", null_safe=True).select(
+    lines, reports = read_tables(spark, source, LINES, REPORTS)
+    key, amount = ["categoria", "magnitude"], line_amount()
+    lines = lines.withColumns({"categoria": label("categoria"), "amount": amount, "magnitude": magnitude(amount)})
+    sums = reported_lines(lines, reports).groupBy(key).agg(F.count("*").alias("rows"), total("amount").alias("sum"))
+    sums = materialize(sums, "category-sums")
+    high, _ = sift(lines, leading_magnitudes(sums, ["categoria"], count), key)
+    contenders = reported_lines(high, reports).withColumnRenamed("codigolegalizacion", "radicado")
+    highest = top_per_key(contenders, ["categoria"], [*descending("amount"), *ascending("codigo")], count)
+    totals = sums.groupBy("categoria").agg(total("sum").alias("category_total"))
+    return lookup(highest, totals, "categoria", "inner", null_safe=True).select(
         "categoria", "place", "codigo", "radicado", "empleado", money("amount").alias("amount"), "category_total"
     )
 

@@ -3,6 +3,7 @@
 from decimal import Decimal
 from pathlib import Path
 
+from cuadre.operators.ordering import top_per_key
 from cuadre.plans.expenses import dataloads, lines, summaries
 from cuadre.session import temporary_settings
 from tests.shuffles import largest_shuffle
@@ -97,3 +98,23 @@ def test_reports_beyond_the_broadcast_limit_are_not_broadcast_for_their_keys(spa
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
         lines.read_reported_lines(spark, source).select("codigo", "categoria").explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_only_the_highest_expenses_are_sorted(spark, source_of, monkeypatch):
+    ranked = []
+
+    def counted(rows, *arguments):
+        ranked.append(rows.count())
+        return top_per_key(rows, *arguments)
+
+    monkeypatch.setattr(summaries, "top_per_key", counted)
+    spent = [line(1, amount, categoria="A") for amount in (*range(500), 2000, 9000, 9000)]
+    refunded = [line(1, -amount) for amount in range(500)]
+    unreported = [line(2, 10**6, categoria="A")] * 5
+    source = source_of(legalizacion=[report(1)], linealegalizacion=spent + refunded + unreported)
+    top = summaries.top_expenses_by_category(spark, source, count=3).orderBy("categoria", "place")
+    assert values(top, "amount", "category_total") == [
+        *((amount, -124_750) for amount in (0, -1, -2)),
+        *((amount, 144_750) for amount in (9000, 9000, 2000)),
+    ]
+    assert ranked == [6]
