@@ -28,7 +28,7 @@ from cuadre.llm.minimizers import anchor_runs
 from cuadre.llm.scratch import save, totals
 from cuadre.llm.tiles import own_block
 from cuadre.llm.workers import Columns, map_batches, map_groups
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import lookup, sift
 from cuadre.sources.workspace import discard
 
 SHARDS_PER_BUCKET = 4
@@ -70,15 +70,11 @@ def deduplicate_bytes(documents: DataFrame, length: int = 100, **work_sizes: int
     """Every document: `doc_id`, `n_bytes`, the `spans` of `repeated_spans`, and the `kept` bytes around them."""
     spans = repeated_spans(documents, length, **work_sizes)
     data = F.col("text").cast("binary")
-    return (
-        document_texts(documents)
-        .join(spans, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.length(data).cast("long").alias("n_bytes"),
-            F.coalesce("spans", F.array()).alias("spans"),
-            _without_spans(data, F.col("spans"), whole_characters=False).alias("kept"),
-        )
+    return _with_spans(document_texts(documents), spans).select(
+        "doc_id",
+        F.length(data).cast("long").alias("n_bytes"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        _without_spans(data, F.col("spans"), whole_characters=False).alias("kept"),
     )
 
 
@@ -88,12 +84,18 @@ def remove_repeats(documents: DataFrame, length: int = 100, **work_sizes: int) -
     A character that a span covers in part goes as a whole. A text that only repeats others becomes empty, and a null
     one stays null.
     """
-    rows = whole_documents(documents).alias("document")
-    found = repeated_spans(documents, length, **work_sizes).alias("found")
+    rows = whole_documents(documents).select("doc_id", F.struct("*").alias("document"))
+    spans = repeated_spans(documents, length, **work_sizes)
     text = F.col("document.text")
-    cleared = _without_spans(text.cast("binary"), F.col("found.spans"), whole_characters=True).cast("string")
-    row = F.struct("document.*").withField("text", F.when(text.isNotNull(), cleared))
-    return rows.join(found, F.col("document.doc_id") == F.col("found.doc_id"), "left").select(F.inline(F.array(row)))
+    cleared = _without_spans(text.cast("binary"), F.col("spans"), whole_characters=True).cast("string")
+    row = F.col("document").withField("text", F.when(text.isNotNull(), cleared))
+    return _with_spans(rows, spans).select(F.inline(F.array(row)))
+
+
+def _with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    """Every document with its `spans`, or null. Those that surely have none go around the join and its shuffle."""
+    suspected, clean = sift(documents, spans, ["doc_id"])
+    return suspected.join(spans, "doc_id", "left").unionByName(clean, allowMissingColumns=True)
 
 
 def _shared_runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
@@ -112,9 +114,10 @@ def _shared_runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
 
     schema = "anchor long, doc_id long, base int, start int, windows int, places int"
     runs = save(map_batches(texts, find_runs, schema), "anchors")
-    counts = runs.groupBy("anchor").agg(F.sum("places").alias("sharers")).filter("sharers > 1")
+    # Counting and joining each shuffle all runs. With the counts saved first, only one of the two is on disk at a time.
+    counts = save(runs.groupBy("anchor").agg(F.sum("places").alias("sharers")).filter("sharers > 1"), "anchor-counts")
     shared = save(lookup(runs.drop("places"), counts, "anchor", "inner"), "shared-anchors")
-    discard(runs)
+    discard(runs, counts)
     return shared
 
 

@@ -13,7 +13,9 @@ from cuadre.llm.bwt import merge, transform
 from cuadre.llm.minimizers import anchor_runs
 from cuadre.llm.queries import repeated_substrings
 from cuadre.llm.substring_dedup import deduplicate_bytes, remove_repeats
+from cuadre.session import temporary_settings
 from tests.llm.corpus import documents_of, prose, untidy, varied_texts
+from tests.shuffles import largest_shuffle
 
 
 def brute_force(texts, length):
@@ -97,6 +99,16 @@ def test_cleared_texts_keep_their_columns_and_whole_characters(spark):
     ]
 
 
+def test_texts_without_repeats_are_not_shuffled_to_meet_the_spans(spark):
+    rng = random.Random(0)
+    texts = {number: rng.randbytes(60).hex() for number in range(300)}
+    texts[300] = texts[0]
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = deduplicate_bytes(documents_of(spark, texts.items()))
+        assert sorted(found.collect()) == brute_force(texts, 100)
+    assert largest_shuffle(found) < 10
+
+
 def test_an_empty_table(spark):
     assert deduplicate_bytes(documents_of(spark, [])).collect() == []
 
